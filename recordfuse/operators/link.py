@@ -13,7 +13,8 @@ null pattern of the compared fields: for a left row with pattern p and a right r
 pattern q, the rule holds exactly when the two rows agree on the fields present in both
 (p AND q). Each left row is therefore emitted once per possible right pattern q, keyed on
 (key, p, q, its values on p AND q), and each right row once per possible left pattern p,
-keyed the same way. An equi-join on that key returns exactly the pairs that satisfy the
+keyed the same way. Only the patterns the other side actually has on the same key are
+emitted, so most rows produce a single probe. An equi-join on that key returns exactly the pairs that satisfy the
 field rules, each once, so the work grows with the number of linked pairs, and hot keys are
 split by value rather than tested pairwise. Either-or groups are applied as a residual
 filter on those candidates.
@@ -81,20 +82,23 @@ def _pattern(cols: list[str]) -> Column:
     return p
 
 
-def _probes(df: DataFrame, id_col: str, key: str, fields: list[str], extra: list[str], side: str) -> DataFrame:
-    """Emit one probe row per pattern the other side may have, keyed on the values of the
-    fields present in both patterns."""
-    k = len(fields)
-    all_patterns = F.array(*[F.lit(p) for p in range(1 << k)])
-    base = df.where(F.col(key).isNotNull()).select(
+def _base(df: DataFrame, id_col: str, key: str, fields: list[str], extra: list[str], side: str) -> DataFrame:
+    return df.where(F.col(key).isNotNull()).select(
         F.col(id_col).alias(f"{side}_id"),
         F.col(key).alias("_key"),
         _pattern(fields).alias(f"_{side}p"),
         *[F.col(c).alias(f"_{side}v{i}") for i, c in enumerate(fields)],
         *[F.col(c) for c in extra],
     )
+
+
+def _probes(base: DataFrame, patterns: DataFrame, k: int, extra: list[str], side: str) -> DataFrame:
+    """Emit one probe row per null pattern the other side has on the same key, keyed on the
+    values of the fields present in both patterns."""
     other = "r" if side == "l" else "l"
-    exploded = base.withColumn(f"_{other}p", F.explode(all_patterns))
+    exploded = base.join(patterns, "_key", "inner").select(
+        "*", F.explode(F.col(f"_{other}_patterns")).alias(f"_{other}p")
+    )
     masked = [
         F.when((F.col(f"_{other}p").bitwiseAND(F.lit(1 << i))) != 0, F.col(f"_{side}v{i}")).alias(f"_m{i}")
         for i in range(k)
@@ -102,6 +106,14 @@ def _probes(df: DataFrame, id_col: str, key: str, fields: list[str], extra: list
     return exploded.select(f"{side}_id", "_key", "_lp", "_rp", *masked, *extra)
 
 
+def key_patterns(lbase: DataFrame, rbase: DataFrame) -> DataFrame:
+    """Per key present on both sides, the distinct null patterns of each side (at most 2^k
+    values each). Built with partial aggregation, so a hot key costs one small row."""
+    lp = lbase.groupBy("_key").agg(F.collect_set("_lp").alias("_l_patterns"))
+    rp = rbase.groupBy("_key").agg(F.collect_set("_rp").alias("_r_patterns"))
+    return lp.join(rp, "_key", "inner")
+
+
 def link_pairs(
     left: DataFrame,
     right: DataFrame,
@@ -110,19 +122,26 @@ def link_pairs(
     right_id: str,
 ) -> DataFrame:
     """All (left_id, right_id) pairs that satisfy `rules`, found by a null-pattern keyed
-    equi-join (see the module notes). Ids must be unique within each table."""
+    equi-join (see the module notes). Ids must be unique within each table.
+
+    Each row is emitted once per null pattern that the other side actually has on the same
+    key, so a key carried by one row on each side costs one probe per side, while a hot key
+    costs at most 2^k probes per row, each keyed by value.
+    """
     lfields = [a for a, _ in rules.fields]
     rfields = [b for _, b in rules.fields]
     lextra = sorted({a for g in rules.either for a, _ in g})
     rextra = sorted({b for g in rules.either for _, b in g})
-    lp = _probes(left, left_id, rules.key[0], lfields, lextra, "l")
-    rp = _probes(right, right_id, rules.key[1], rfields, rextra, "r")
-    lp = lp.alias("l")
-    rp = rp.alias("r")
+    lbase = _base(left, left_id, rules.key[0], lfields, lextra, "l")
+    rbase = _base(right, right_id, rules.key[1], rfields, rextra, "r")
+    patterns = key_patterns(lbase, rbase)
+    k = len(lfields)
+    lp = _probes(lbase, patterns.select("_key", "_r_patterns"), k, lextra, "l").alias("l")
+    rp = _probes(rbase, patterns.select("_key", "_l_patterns"), k, rextra, "r").alias("r")
     cond = (F.col("l._key") == F.col("r._key")) & (F.col("l._lp") == F.col("r._lp")) & (
         F.col("l._rp") == F.col("r._rp")
     )
-    for i in range(len(lfields)):
+    for i in range(k):
         cond = cond & F.col(f"l._m{i}").eqNullSafe(F.col(f"r._m{i}"))
     joined = lp.join(rp, cond, "inner")
     if rules.either:

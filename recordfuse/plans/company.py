@@ -32,6 +32,7 @@ from recordfuse.operators.fuse import survive, winner
 from recordfuse.operators.link import LinkRules, link_pairs
 from recordfuse.operators.multiplicity import collapse, content_id, expand
 from recordfuse.operators.normalize import FOLD, TRIM, normalize, prefixed
+from recordfuse.session import materialize
 from recordfuse.sources.files import read_table
 
 # Source table names.
@@ -202,11 +203,10 @@ class Collapsed:
 
 
 def collapsed_sources(sources: Sources, opts: CompanyOptions = DEFAULT) -> Collapsed:
-    d_norm = normalized_directory(sources.directory, opts).where(has_dot("domain"))
-    d = drop_ambiguous(collapse(prefixed(d_norm, "d_"), "d_id", "d_n"), "d_domain", "d_name", "d_n")
+    d = collapse(prefixed(cleaned_directory(normalized_directory(sources.directory, opts)), "d_"), "d_id", "d_n")
     s = collapse(prefixed(cleaned_social(normalized_social(sources.social, opts)), "s_"), "s_id", "s_n")
     w = collapse(prefixed(cleaned_website(normalized_website(sources.website, opts)), "w_"), "w_id", "w_n")
-    return Collapsed(d, s, w)
+    return Collapsed(materialize(d), materialize(s), materialize(w))
 
 
 # ---------------------------------------------------------------- link
@@ -230,7 +230,7 @@ def _unmatched(table: DataFrame, id_col: str, pairs: DataFrame) -> DataFrame:
 def directory_social_ids(c: Collapsed, opts: CompanyOptions = DEFAULT) -> DataFrame:
     """Ids of the directory-social full outer link: linked pairs, then directory rows and
     social rows that link to nothing (the other id NULL)."""
-    pairs = link_pairs(c.directory, c.social, directory_social_rules(opts), "d_id", "s_id")
+    pairs = materialize(link_pairs(c.directory, c.social, directory_social_rules(opts), "d_id", "s_id"))
     null_id = F.lit(None).cast(c.directory.schema["d_id"].dataType)
     d_alone = _unmatched(c.directory.select("d_id"), "d_id", pairs).select("d_id", null_id.alias("s_id"))
     s_alone = _unmatched(c.social.select("s_id"), "s_id", pairs).select(null_id.alias("d_id"), "s_id")
@@ -259,8 +259,8 @@ def linked_rows(c: Collapsed, opts: CompanyOptions = DEFAULT) -> DataFrame:
     """Three-source linked rows, one per distinct combination: d_*, s_*, w_* (NULL for an
     absent side) and `_n`, the number of output rows the combination stands for."""
     ds = directory_social_rows(c, opts)
-    ds = ds.withColumn("l_id", content_id(["d_id", "s_id"])).select("*", *_anchor(opts))
-    pairs = link_pairs(ds, c.website, website_rules(opts), "l_id", "w_id")
+    ds = materialize(ds.withColumn("l_id", content_id(["d_id", "s_id"])).select("*", *_anchor(opts)))
+    pairs = materialize(link_pairs(ds, c.website, website_rules(opts), "l_id", "w_id"))
     with_w = _attach(_attach(ds, pairs, "l_id"), c.website, "w_id")
     w_alone = _unmatched(c.website, "w_id", pairs)
     rows = with_w.unionByName(w_alone, allowMissingColumns=True)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that let adaptive execution split skewed join partitions and size shuffles at
 # run time; hot domains are expected in every source.
@@ -38,3 +40,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="recordfuse-ckpt-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` as a Parquet table under the session's checkpoint folder and continue
+    from the stored copy.
+
+    Used at stage boundaries of multi-stage jobs: a table that later stages read several
+    times is computed once, a lost executor only costs the work after the last boundary
+    (the lineage is cut there), and the optimizer sees the stored table's real size when it
+    plans the next joins.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "recordfuse-stages", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
