@@ -55,3 +55,16 @@ def materialize(df: DataFrame) -> DataFrame:
     path = os.path.join(checkpoint_dir(spark), "recordfuse-stages", uuid.uuid4().hex)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the path's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new, unused folder name under the checkpoint folder for a job's own outputs."""
+    return os.path.join(checkpoint_dir(spark), name, uuid.uuid4().hex)
