@@ -257,7 +257,8 @@ def _anchor(opts: CompanyOptions):
 
 def linked_rows(c: Collapsed, opts: CompanyOptions = DEFAULT) -> DataFrame:
     """Three-source linked rows, one per distinct combination: d_*, s_*, w_* (NULL for an
-    absent side) and `_n`, the number of output rows the combination stands for."""
+    absent side), the sides' ids and `_n`, the number of output rows the combination
+    stands for."""
     ds = directory_social_rows(c, opts)
     ds = materialize(ds.withColumn("l_id", content_id(["d_id", "s_id"])).select("*", *_anchor(opts)))
     pairs = materialize(link_pairs(ds, c.website, website_rules(opts), "l_id", "w_id"))
@@ -265,7 +266,7 @@ def linked_rows(c: Collapsed, opts: CompanyOptions = DEFAULT) -> DataFrame:
     w_alone = _unmatched(c.website, "w_id", pairs)
     rows = with_w.unionByName(w_alone, allowMissingColumns=True)
     n = F.coalesce(F.col(COUNT), F.lit(1)) * F.coalesce(F.col("w_n"), F.lit(1))
-    return rows.select(*D_COLS, *S_COLS, *W_COLS, n.cast("long").alias(COUNT))
+    return rows.select(*D_COLS, *S_COLS, *W_COLS, "d_id", "s_id", "w_id", n.cast("long").alias(COUNT))
 
 
 # ---------------------------------------------------------------- fuse

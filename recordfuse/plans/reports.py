@@ -87,7 +87,7 @@ def directory_social_links(spark: SparkSession, folder: str) -> DataFrame:
 def three_source_links(spark: SparkSession, folder: str) -> DataFrame:
     """The directory-social link joined with website profiles, anchored on the directory."""
     linked = C.linked_rows(C.collapsed_sources(_sources(spark, folder)))
-    return expand(linked, COUNT)
+    return expand(linked.select(*C.D_COLS, *C.S_COLS, *C.W_COLS, COUNT), COUNT)
 
 
 def directory_social_domain_links(spark: SparkSession, folder: str) -> DataFrame:
