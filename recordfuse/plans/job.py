@@ -81,6 +81,17 @@ def run_company_job(
 
 
 def read_export(spark: SparkSession, output: str) -> DataFrame:
-    """Read a written export back with every column as a string (empty quoted fields are
-    empty strings, empty unquoted fields NULL)."""
-    return spark.read.csv(output, header=True, sep=",", quote='"', escape="\\", inferSchema=False)
+    """Read a written export back exactly: every column a string, a quoted empty field an
+    empty string and an unquoted empty field NULL, outer spaces and line breaks kept."""
+    return spark.read.csv(
+        output,
+        header=True,
+        sep=",",
+        quote='"',
+        escape="\\",
+        inferSchema=False,
+        multiLine=True,
+        nullValue="\u0000",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
