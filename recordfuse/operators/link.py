@@ -108,10 +108,15 @@ def _probes(base: DataFrame, patterns: DataFrame, k: int, extra: list[str], side
 
 def key_patterns(lbase: DataFrame, rbase: DataFrame) -> DataFrame:
     """Per key present on both sides, the distinct null patterns of each side (at most 2^k
-    values each). Built with partial aggregation, so a hot key costs one small row."""
-    lp = lbase.groupBy("_key").agg(F.collect_set("_lp").alias("_l_patterns"))
-    rp = rbase.groupBy("_key").agg(F.collect_set("_rp").alias("_r_patterns"))
-    return lp.join(rp, "_key", "inner")
+    values each), from one partially aggregated pass over both sides."""
+    tagged = lbase.select("_key", F.lit(True).alias("_left"), F.col("_lp").alias("_p")).unionByName(
+        rbase.select("_key", F.lit(False).alias("_left"), F.col("_rp").alias("_p"))
+    )
+    sets = tagged.groupBy("_key").agg(
+        F.collect_set(F.when(F.col("_left"), F.col("_p"))).alias("_l_patterns"),
+        F.collect_set(F.when(~F.col("_left"), F.col("_p"))).alias("_r_patterns"),
+    )
+    return sets.where((F.size("_l_patterns") > 0) & (F.size("_r_patterns") > 0))
 
 
 def link_pairs(

@@ -259,6 +259,29 @@ def linked_rows(c: Collapsed, opts: CompanyOptions = DEFAULT) -> DataFrame:
     """Three-source linked rows, one per distinct combination: d_*, s_*, w_* (NULL for an
     absent side), the sides' ids and `_n`, the number of output rows the combination
     stands for."""
+    if opts.website_anchor_fallback:
+        return _linked_rows_by_pair(c, opts)
+    # Websites are compared with directory values only, so a directory-social row links to
+    # exactly the websites its directory row links to: directory-website pairs are found
+    # once per distinct directory row and combined with the directory-social ids.
+    ds = directory_social_ids(c, opts)
+    anchored = c.directory.select("d_id", *[F.col("d_" + f_).alias("a_" + f_) for f_ in ANCHOR_FIELDS])
+    dw = materialize(link_pairs(anchored, c.website, website_rules(opts), "d_id", "w_id"))
+    id_type = c.directory.schema["d_id"].dataType
+    null_id = F.lit(None).cast(id_type)
+    with_d = ds.where(F.col("d_id").isNotNull()).join(dw, "d_id", "left")
+    s_only = ds.where(F.col("d_id").isNull()).select("d_id", "s_id", null_id.alias("w_id"))
+    w_alone = _unmatched(c.website.select("w_id"), "w_id", dw).select(null_id.alias("d_id"), null_id.alias("s_id"), "w_id")
+    ids = with_d.select("d_id", "s_id", "w_id").unionByName(s_only).unionByName(w_alone)
+    rows = _attach(_attach(_attach(ids, c.directory, "d_id"), c.social, "s_id"), c.website, "w_id")
+    n = F.coalesce(F.col("d_n"), F.lit(1)) * F.coalesce(F.col("s_n"), F.lit(1)) * F.coalesce(F.col("w_n"), F.lit(1))
+    return rows.select(*D_COLS, *S_COLS, *W_COLS, "d_id", "s_id", "w_id", n.cast("long").alias(COUNT))
+
+
+def _linked_rows_by_pair(c: Collapsed, opts: CompanyOptions) -> DataFrame:
+    """Linked rows when websites are compared with values of the whole directory-social row
+    (the directory value, else the social one): each distinct directory-social row is
+    linked to websites."""
     ds = directory_social_rows(c, opts)
     ds = materialize(ds.withColumn("l_id", content_id(["d_id", "s_id"])).select("*", *_anchor(opts)))
     pairs = materialize(link_pairs(ds, c.website, website_rules(opts), "l_id", "w_id"))

@@ -49,6 +49,19 @@ def change_log(before: DataFrame, after: DataFrame, columns=C.MASTER_COLUMNS, co
     )
 
 
+def write_buckets(df: DataFrame, path: str) -> None:
+    """Replace the buckets present in `df` under `path`, leaving other buckets as they are.
+    Rows are rebalanced on the bucket first, so each bucket is written as a few files while
+    adaptive execution still splits a hot bucket over several tasks."""
+    (
+        df.hint("rebalance", "bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(path)
+    )
+
+
 class CompanyStore:
     """The stored sources and fused table under one folder."""
 
@@ -150,7 +163,7 @@ class CompanyStore:
             rows = df.withColumn("bucket", bucket_of(SOURCE_KEYS[source])).withColumn("batch", F.lit(batch_id))
             rows = materialize(rows)
             (
-                rows.write.mode("overwrite")
+                rows.hint("rebalance", "bucket", "batch").write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("bucket", "batch")
                 .parquet(self._sources_path(source))
@@ -179,7 +192,7 @@ class CompanyStore:
             change_log(before.where(F.col(C.COUNT) > 0), fresh.where(F.col(C.COUNT) > 0)).write.mode("overwrite").parquet(
                 self.changes_path(batch_id)
             )
-        fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.master_path)
+        write_buckets(fresh, self.master_path)
         if link_types:
             key = F.coalesce(F.col("d_domain"), F.col("w_root_domain"), F.col("s_domain"))
             counts = linked.withColumn("_key", key)
@@ -187,16 +200,12 @@ class CompanyStore:
                 F.sum(C.COUNT).cast("long").alias("rows")
             )
             marks = touched.where(F.col("bucket") >= 0).select(F.lit(None).cast("string").alias("link_type"), F.lit(0).cast("long").alias("rows"), "bucket")
-            materialize(counts.select("link_type", "rows", "bucket").unionByName(marks)).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("bucket").parquet(self.link_types_path)
+            write_buckets(materialize(counts.select("link_type", "rows", "bucket").unionByName(marks)), self.link_types_path)
         if quarantine:
             q = C.quarantined(sources, self.opts)
             q = q.withColumn("bucket", bucket_of("domain"))
             marks = touched.select(*[F.lit(None).cast("string").alias(c) for c in ("source", "reason", "domain", "name")], "bucket")
-            materialize(q.unionByName(marks)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "bucket"
-            ).parquet(self.quarantine_path)
+            write_buckets(materialize(q.unionByName(marks)), self.quarantine_path)
         self.spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(self.batches_path)
         return True
 

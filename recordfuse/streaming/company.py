@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recordfuse.functions.text import folded
 from recordfuse.plans import company as C
-from recordfuse.plans.store import CompanyStore, bucket_of
+from recordfuse.plans.store import CompanyStore, bucket_of, write_buckets
 from recordfuse.session import materialize, path_exists
 
 SOURCE_COLUMN = "_source"
@@ -110,9 +110,7 @@ def run_domain_count_stream(
             old = spark.read.parquet(sink_path).join(F.broadcast(buckets), "bucket", "left_semi")
             kept = old.join(updated.select("domain"), "domain", "left_anti")
             merged = kept.select("domain", "number", "bucket").unionByName(merged)
-        materialize(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "bucket"
-        ).parquet(sink_path)
+        write_buckets(materialize(merged), sink_path)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
