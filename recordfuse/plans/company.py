@@ -32,7 +32,7 @@ from recordfuse.operators.fuse import survive, winner
 from recordfuse.operators.link import LinkRules, link_pairs
 from recordfuse.operators.multiplicity import collapse, content_id, expand
 from recordfuse.operators.normalize import FOLD, TRIM, normalize, prefixed
-from recordfuse.session import materialize
+from recordfuse.session import materialize, materialize_all
 from recordfuse.sources.files import read_table
 
 # Source table names.
@@ -206,7 +206,8 @@ def collapsed_sources(sources: Sources, opts: CompanyOptions = DEFAULT) -> Colla
     d = collapse(prefixed(cleaned_directory(normalized_directory(sources.directory, opts)), "d_"), "d_id", "d_n")
     s = collapse(prefixed(cleaned_social(normalized_social(sources.social, opts)), "s_"), "s_id", "s_n")
     w = collapse(prefixed(cleaned_website(normalized_website(sources.website, opts)), "w_"), "w_id", "w_n")
-    return Collapsed(materialize(d), materialize(s), materialize(w))
+    d, s, w = materialize_all([d, s, w])
+    return Collapsed(d, s, w)
 
 
 # ---------------------------------------------------------------- link
@@ -227,10 +228,16 @@ def _unmatched(table: DataFrame, id_col: str, pairs: DataFrame) -> DataFrame:
     return table.join(matched, id_col, "left_anti")
 
 
-def directory_social_ids(c: Collapsed, opts: CompanyOptions = DEFAULT) -> DataFrame:
+def directory_social_pairs(c: Collapsed, opts: CompanyOptions = DEFAULT) -> DataFrame:
+    """(d_id, s_id) of every linked directory-social pair."""
+    return link_pairs(c.directory, c.social, directory_social_rules(opts), "d_id", "s_id")
+
+
+def directory_social_ids(c: Collapsed, opts: CompanyOptions = DEFAULT, pairs: DataFrame | None = None) -> DataFrame:
     """Ids of the directory-social full outer link: linked pairs, then directory rows and
     social rows that link to nothing (the other id NULL)."""
-    pairs = materialize(link_pairs(c.directory, c.social, directory_social_rules(opts), "d_id", "s_id"))
+    if pairs is None:
+        pairs = materialize(directory_social_pairs(c, opts))
     null_id = F.lit(None).cast(c.directory.schema["d_id"].dataType)
     d_alone = _unmatched(c.directory.select("d_id"), "d_id", pairs).select("d_id", null_id.alias("s_id"))
     s_alone = _unmatched(c.social.select("s_id"), "s_id", pairs).select(null_id.alias("d_id"), "s_id")
@@ -264,9 +271,11 @@ def linked_rows(c: Collapsed, opts: CompanyOptions = DEFAULT) -> DataFrame:
     # Websites are compared with directory values only, so a directory-social row links to
     # exactly the websites its directory row links to: directory-website pairs are found
     # once per distinct directory row and combined with the directory-social ids.
-    ds = directory_social_ids(c, opts)
     anchored = c.directory.select("d_id", *[F.col("d_" + f_).alias("a_" + f_) for f_ in ANCHOR_FIELDS])
-    dw = materialize(link_pairs(anchored, c.website, website_rules(opts), "d_id", "w_id"))
+    ds_pairs, dw = materialize_all(
+        [directory_social_pairs(c, opts), link_pairs(anchored, c.website, website_rules(opts), "d_id", "w_id")]
+    )
+    ds = directory_social_ids(c, opts, ds_pairs)
     id_type = c.directory.schema["d_id"].dataType
     null_id = F.lit(None).cast(id_type)
     with_d = ds.where(F.col("d_id").isNotNull()).join(dw, "d_id", "left")

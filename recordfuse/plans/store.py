@@ -31,9 +31,9 @@ DEFAULT_BUCKETS = 64
 SOURCE_KEYS = {"directory": "domain", "social": "domain", "website": "root_domain"}
 
 
-def bucket_of(domain: str) -> F.Column:
+def bucket_of(domain: str, buckets: int = DEFAULT_BUCKETS) -> F.Column:
     """The bucket of a normalised domain; -1 for a missing one."""
-    return F.when(F.col(domain).isNull(), F.lit(-1)).otherwise(F.pmod(F.xxhash64(F.col(domain)), F.lit(DEFAULT_BUCKETS)))
+    return F.when(F.col(domain).isNull(), F.lit(-1)).otherwise(F.pmod(F.xxhash64(F.col(domain)), F.lit(buckets)))
 
 
 def change_log(before: DataFrame, after: DataFrame, columns=C.MASTER_COLUMNS, count_col: str = C.COUNT) -> DataFrame:
@@ -65,10 +65,26 @@ def write_buckets(df: DataFrame, path: str) -> None:
 class CompanyStore:
     """The stored sources and fused table under one folder."""
 
-    def __init__(self, spark: SparkSession, path: str, opts: C.CompanyOptions = C.DEFAULT):
+    def __init__(self, spark: SparkSession, path: str, opts: C.CompanyOptions = C.DEFAULT, buckets: int = DEFAULT_BUCKETS):
+        """Open the store at `path`. A new store uses `buckets` domain buckets (choose more
+        for larger tables, so a batch rewrites a smaller share); an existing store keeps
+        the number it was created with."""
         self.spark = spark
         self.path = path
         self.opts = opts
+        meta = os.path.join(path, "meta")
+        if path_exists(spark, meta):
+            self.buckets = int(spark.read.parquet(meta).collect()[0]["buckets"])
+        else:
+            self.buckets = buckets
+
+    def _write_meta(self) -> None:
+        meta = os.path.join(self.path, "meta")
+        if not path_exists(self.spark, meta):
+            self.spark.createDataFrame([(self.buckets,)], "buckets int").write.parquet(meta)
+
+    def _bucket(self, domain: str) -> F.Column:
+        return bucket_of(domain, self.buckets)
 
     # ------------------------------------------------------------ locations
 
@@ -153,6 +169,7 @@ class CompanyStore:
         """Apply a batch of raw source rows. Returns False when it was applied before."""
         if batch_id in self.applied_batches():
             return False
+        self._write_meta()
         normalized = {
             "directory": C.normalized_directory(batch.directory, self.opts),
             "social": C.normalized_social(batch.social, self.opts),
@@ -160,7 +177,7 @@ class CompanyStore:
         }
         touched = None
         for source, df in normalized.items():
-            rows = df.withColumn("bucket", bucket_of(SOURCE_KEYS[source])).withColumn("batch", F.lit(batch_id))
+            rows = df.withColumn("bucket", self._bucket(SOURCE_KEYS[source])).withColumn("batch", F.lit(batch_id))
             rows = materialize(rows)
             (
                 rows.hint("rebalance", "bucket", "batch").write.mode("overwrite")
@@ -170,11 +187,11 @@ class CompanyStore:
             )
             b = rows.select("bucket").distinct()
             touched = b if touched is None else touched.unionByName(b)
-        # At most DEFAULT_BUCKETS + 1 values: small enough to broadcast by construction.
+        # At most buckets + 1 values: small enough to broadcast by construction.
         touched = materialize(touched.distinct())
         sources = self.stored_sources(touched)
         linked = materialize(C.linked_rows(C.collapsed_sources(sources, self.opts), self.opts))
-        fresh = C.fused(linked, self.opts).withColumn("bucket", bucket_of("domain"))
+        fresh = C.fused(linked, self.opts).withColumn("bucket", self._bucket("domain"))
         # A placeholder row per touched bucket makes the overwrite replace buckets whose
         # fused rows all disappeared; readers skip rows with a zero count.
         placeholders = touched.where(F.col("bucket") >= 0).select(
@@ -196,14 +213,14 @@ class CompanyStore:
         if link_types:
             key = F.coalesce(F.col("d_domain"), F.col("w_root_domain"), F.col("s_domain"))
             counts = linked.withColumn("_key", key)
-            counts = counts.withColumn("bucket", bucket_of("_key")).groupBy("bucket", C.link_type(linked).alias("link_type")).agg(
+            counts = counts.withColumn("bucket", self._bucket("_key")).groupBy("bucket", C.link_type(linked).alias("link_type")).agg(
                 F.sum(C.COUNT).cast("long").alias("rows")
             )
             marks = touched.where(F.col("bucket") >= 0).select(F.lit(None).cast("string").alias("link_type"), F.lit(0).cast("long").alias("rows"), "bucket")
             write_buckets(materialize(counts.select("link_type", "rows", "bucket").unionByName(marks)), self.link_types_path)
         if quarantine:
             q = C.quarantined(sources, self.opts)
-            q = q.withColumn("bucket", bucket_of("domain"))
+            q = q.withColumn("bucket", self._bucket("domain"))
             marks = touched.select(*[F.lit(None).cast("string").alias(c) for c in ("source", "reason", "domain", "name")], "bucket")
             write_buckets(materialize(q.unionByName(marks)), self.quarantine_path)
         self.spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(self.batches_path)

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recordfuse.functions.text import folded
 from recordfuse.plans import company as C
-from recordfuse.plans.store import CompanyStore, bucket_of, write_buckets
+from recordfuse.plans.store import DEFAULT_BUCKETS, CompanyStore, bucket_of, write_buckets
 from recordfuse.session import materialize, path_exists
 
 SOURCE_COLUMN = "_source"
@@ -58,6 +58,7 @@ def run_company_stream(
     link_types: bool = False,
     available_now: bool = True,
     max_files_per_trigger: int = 1,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Start the stream that keeps a `CompanyStore` at `store_path` current.
 
@@ -65,7 +66,7 @@ def run_company_stream(
     `available_now`, the query processes what is present (in several micro-batches) and
     stops; otherwise it keeps running.
     """
-    store = CompanyStore(spark, store_path)
+    store = CompanyStore(spark, store_path, buckets=buckets)
     query_name = os.path.basename(os.path.normpath(checkpoint_location))
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
@@ -85,6 +86,7 @@ def run_domain_count_stream(
     checkpoint_location: str,
     available_now: bool = True,
     max_files_per_trigger: int = 1,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Start a stream of running directory row counts per normalised domain.
 
@@ -102,7 +104,7 @@ def run_domain_count_stream(
     )
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        updated = materialize(batch.withColumn("bucket", bucket_of("domain")))
+        updated = materialize(batch.withColumn("bucket", bucket_of("domain", buckets)))
         buckets = updated.select("bucket").distinct()
         merged = updated.select("domain", "number", "bucket")
         if path_exists(spark, sink_path):

@@ -68,3 +68,26 @@ def test_no_social_and_website_only_rows_link(spark, data_root):
     linked = C.linked_rows(C.collapsed_sources(C.Sources.from_folder(spark, f"{data_root}/sf0.01")))
     sw = linked.where(F.col("d_domain").isNull() & F.col("s_domain").isNotNull() & F.col("w_root_domain").isNotNull())
     assert sw.count() == 0
+
+
+def test_every_cleaned_record_is_in_a_linked_row(spark, data_root):
+    c = C.collapsed_sources(C.Sources.from_folder(spark, f"{data_root}/odd"))
+    linked = C.linked_rows(c)
+    for table, id_col in ((c.directory, "d_id"), (c.social, "s_id"), (c.website, "w_id")):
+        missing = table.select(id_col).join(linked.select(id_col).where(F.col(id_col).isNotNull()), id_col, "left_anti")
+        assert missing.count() == 0
+
+
+def test_result_does_not_depend_on_partitioning(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = multiset(C.company_master(C.Sources.from_folder(spark, folder)).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        src = C.Sources.from_folder(spark, folder)
+        reshuffled = C.Sources(src.directory.repartition(5), src.social.repartition(5), src.website.repartition(5))
+        many = multiset(C.company_master(reshuffled).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == many
