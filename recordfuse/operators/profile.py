@@ -24,17 +24,26 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
 
     Values are unpivoted into (column, value) pairs and counted per distinct pair first, so
     each column's distinct count is a count of groups and no column needs its own pass.
+    Pairs are grouped on a 128-bit hash of the value rather than the value itself, so long
+    free-text values are not shuffled; two different values share a group only if both
+    64-bit hashes collide.
     """
     columns = list(columns or df.columns)
     pairs = df.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])).alias("p")
-    ).select("p.column", "p.value")
-    per_value = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    ).select(
+        "p.column",
+        F.col("p.value").isNull().alias("is_null"),
+        (F.col("p.value") == "").alias("is_blank"),
+        F.xxhash64(F.lit("profile-a"), F.col("p.value")).alias("h1"),
+        F.xxhash64(F.lit("profile-b"), F.col("p.value")).alias("h2"),
+    )
+    per_value = pairs.groupBy("column", "is_null", "is_blank", "h1", "h2").agg(F.count(F.lit(1)).alias("n"))
     return per_value.groupBy("column").agg(
         F.sum("n").cast("long").alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("nulls"),
-        F.coalesce(F.sum(F.when(F.col("value") == "", F.col("n"))), F.lit(0)).cast("long").alias("blanks"),
-        count_if(F.col("value").isNotNull()).alias("distinct_values"),
+        F.coalesce(F.sum(F.when(F.col("is_null"), F.col("n"))), F.lit(0)).cast("long").alias("nulls"),
+        F.coalesce(F.sum(F.when(F.col("is_blank"), F.col("n"))), F.lit(0)).cast("long").alias("blanks"),
+        count_if(~F.col("is_null")).alias("distinct_values"),
     )
 
 

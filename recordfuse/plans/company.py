@@ -21,13 +21,13 @@ result with website rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordfuse.functions.arrays import append_missing, clean_values, split_values
-from recordfuse.operators.clean import clean_keyed, drop_ambiguous, has_dot, quarantine
+from recordfuse.operators.clean import clean_keyed, quarantine
 from recordfuse.operators.fuse import survive, winner
 from recordfuse.operators.link import LinkRules, link_pairs
 from recordfuse.operators.multiplicity import collapse, content_id, expand

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from recordfuse.functions.arrays import split_values
 from recordfuse.functions.text import digits_only
 from recordfuse.operators.graph import connected_components
-from recordfuse.operators.multiplicity import expand
 from recordfuse.plans import company as C
 from recordfuse.session import materialize
 

@@ -19,13 +19,12 @@ from recordfuse.operators.clean import (
     NAMELESS_SHARED,
     ambiguous_rows,
     drop_ambiguous,
-    has_dot,
     key_frequency,
     with_key_frequency,
 )
 from recordfuse.operators.link import LinkRules, link_pairs
-from recordfuse.operators.multiplicity import collapse, expand, weighted_count
-from recordfuse.operators.normalize import prefixed
+from recordfuse.operators.fuse import survive
+from recordfuse.operators.multiplicity import expand, weighted_count
 from recordfuse.operators.profile import count_if
 from recordfuse.plans import company as C
 from recordfuse.plans.company import COUNT, CompanyOptions, Sources
@@ -110,6 +109,29 @@ def directory_social_domain_links(spark: SparkSession, folder: str) -> DataFrame
 # ---------------------------------------------------------------- the fused table
 
 
+def _record_key(prefix: str, id_col: str) -> F.Column:
+    return F.when(
+        F.col(id_col).isNotNull(),
+        F.concat(F.lit(prefix), F.hex(F.col(id_col).getField("a")), F.lit(":"), F.hex(F.col(id_col).getField("b"))),
+    )
+
+
+def linked_record_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fused row with the content keys of the directory, social and website records it
+    was built from (NULL for an absent side), so a fused value can be traced to its source
+    record. Keys are stable for the same record content."""
+    linked = C.linked_rows(C.collapsed_sources(_sources(spark, folder)))
+    rows = linked.select(
+        *survive(C.FUSED_FIELDS),
+        C.categories().alias("categories"),
+        _record_key("d:", "d_id").alias("directory_record"),
+        _record_key("s:", "s_id").alias("social_record"),
+        _record_key("w:", "w_id").alias("website_record"),
+        COUNT,
+    ).where(F.col("domain").isNotNull())
+    return expand(rows, COUNT)
+
+
 def _master(spark: SparkSession, folder: str, opts: CompanyOptions = C.DEFAULT) -> DataFrame:
     return C.company_master_weighted(_sources(spark, folder), opts)
 

@@ -154,3 +154,13 @@ def test_category_prediction_beats_the_majority_on_held_out_rows(spark, data_roo
     assert accuracy > majority
     rows = prediction.category_prediction(spark, f"{data_root}/sf0.001").collect()
     assert all(r["predicted_category"] for r in rows)
+
+
+def test_lineage_rows_are_the_fused_rows_with_their_records(spark, data_root):
+    folder = _folder(data_root, "odd")
+    lineage = reports.linked_record_lineage(spark, folder)
+    fused = multiset(lineage.select(*C.MASTER_COLUMNS).collect())
+    assert fused == multiset(reports.company_master(spark, folder).collect())
+    rows = lineage.collect()
+    assert all(r["directory_record"] or r["social_record"] or r["website_record"] for r in rows)
+    assert not any(r["social_record"] and r["website_record"] and not r["directory_record"] for r in rows)
