@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from recordfuse.functions.arrays import render_array
 from recordfuse.operators.multiplicity import expand
 from recordfuse.plans import company as C
-from recordfuse.session import apply_adaptive_settings, materialize
+from recordfuse.session import apply_adaptive_settings, materialize, stage_scope
 from recordfuse.sources.files import COMMA, SEMICOLON, CSVDialect, read_delimited, write_csv
 from recordfuse.sources.schema import require_columns
 
@@ -68,16 +68,14 @@ def run_company_job(
     output: str,
     opts: C.CompanyOptions = C.DEFAULT,
     preview_rows: int = 20,
-) -> DataFrame:
+) -> None:
     """Build the fused company table, print a preview and write the export to `output`.
-
-    Returns the fused table (distinct rows with copy counts) read from its stage table.
-    """
+    The job's stage tables are removed when it ends."""
     apply_adaptive_settings(spark)
-    weighted = materialize(C.company_master_weighted(read_sources(spark, paths), opts))
-    expand(weighted.limit(preview_rows), C.COUNT, spread=False).limit(preview_rows).show(preview_rows, truncate=40)
-    write_csv(export_rows(weighted), output)
-    return weighted
+    with stage_scope(spark):
+        weighted = materialize(C.company_master_weighted(read_sources(spark, paths), opts))
+        expand(weighted.limit(preview_rows), C.COUNT, spread=False).limit(preview_rows).show(preview_rows, truncate=40)
+        write_csv(export_rows(weighted), output)
 
 
 def read_export(spark: SparkSession, output: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from recordfuse.operators.multiplicity import expand
 from recordfuse.plans import company as C
-from recordfuse.session import materialize, path_exists
+from recordfuse.session import materialize, path_exists, stage_scope
 
 DEFAULT_BUCKETS = 64
 SOURCE_KEYS = {"directory": "domain", "social": "domain", "website": "root_domain"}
@@ -166,9 +166,15 @@ class CompanyStore:
         quarantine: bool = False,
         link_types: bool = False,
     ) -> bool:
-        """Apply a batch of raw source rows. Returns False when it was applied before."""
+        """Apply a batch of raw source rows. Returns False when it was applied before.
+        Stage tables written while applying are removed when it ends."""
         if batch_id in self.applied_batches():
             return False
+        with stage_scope(self.spark):
+            self._apply(batch, batch_id, log_changes, quarantine, link_types)
+        return True
+
+    def _apply(self, batch: C.Sources, batch_id: str, log_changes: bool, quarantine: bool, link_types: bool) -> None:
         self._write_meta()
         normalized = {
             "directory": C.normalized_directory(batch.directory, self.opts),
@@ -224,7 +230,6 @@ class CompanyStore:
             marks = touched.select(*[F.lit(None).cast("string").alias(c) for c in ("source", "reason", "domain", "name")], "bucket")
             write_buckets(materialize(q.unionByName(marks)), self.quarantine_path)
         self.spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(self.batches_path)
-        return True
 
     def link_type_counts(self) -> DataFrame:
         """Linked rows by contributing sources, summed over the stored buckets."""

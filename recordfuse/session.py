@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
 import os
 import tempfile
 import uuid
@@ -54,9 +56,33 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), "recordfuse-stages", uuid.uuid4().hex)
     df.write.parquet(path)
+    made = _STAGES.get()
+    if made is not None:
+        made.append(path)
     return spark.read.parquet(path)
 
 
+_STAGES: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("recordfuse_stages", default=None)
+
+
+@contextlib.contextmanager
+def stage_scope(spark: SparkSession):
+    """Remove the stage tables that `materialize` writes inside the block when the block
+    ends. Use it around work whose results are written out before the block ends, since
+    DataFrames read from those stage tables stop working afterwards."""
+    made: list[str] = []
+    token = _STAGES.set(made)
+    try:
+        yield
+    finally:
+        _STAGES.reset(token)
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(conf).delete(hpath, True)
+
+
 def materialize_all(frames: list[DataFrame]) -> list[DataFrame]:
     """`materialize` several independent tables, one after another."""
     return [materialize(df) for df in frames]

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from recordfuse.functions.text import folded
 from recordfuse.plans import company as C
 from recordfuse.plans.store import DEFAULT_BUCKETS, CompanyStore, bucket_of, write_buckets
-from recordfuse.session import materialize, path_exists
+from recordfuse.session import materialize, path_exists, stage_scope
 
 SOURCE_COLUMN = "_source"
 
@@ -104,15 +104,16 @@ def run_domain_count_stream(
     )
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        updated = materialize(batch.withColumn("bucket", bucket_of("domain", buckets)))
-        buckets = updated.select("bucket").distinct()
-        merged = updated.select("domain", "number", "bucket")
-        if path_exists(spark, sink_path):
-            # At most one row per bucket: small enough to broadcast by construction.
-            old = spark.read.parquet(sink_path).join(F.broadcast(buckets), "bucket", "left_semi")
-            kept = old.join(updated.select("domain"), "domain", "left_anti")
-            merged = kept.select("domain", "number", "bucket").unionByName(merged)
-        write_buckets(materialize(merged), sink_path)
+        with stage_scope(spark):
+            updated = materialize(batch.withColumn("bucket", bucket_of("domain", buckets)))
+            touched = updated.select("bucket").distinct()
+            merged = updated.select("domain", "number", "bucket")
+            if path_exists(spark, sink_path):
+                # At most one row per bucket: small enough to broadcast by construction.
+                old = spark.read.parquet(sink_path).join(F.broadcast(touched), "bucket", "left_semi")
+                kept = old.join(updated.select("domain"), "domain", "left_anti")
+                merged = kept.select("domain", "number", "bucket").unionByName(merged)
+            write_buckets(materialize(merged), sink_path)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
