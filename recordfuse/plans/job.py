@@ -14,12 +14,13 @@ copy of the output.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordfuse.functions.arrays import render_array
+from recordfuse.functions.arrays import render_array, render_json_array
 from recordfuse.operators.multiplicity import expand
 from recordfuse.plans import company as C
 from recordfuse.session import apply_adaptive_settings, materialize, stage_scope
@@ -54,12 +55,14 @@ def read_sources(spark: SparkSession, paths: SourcePaths) -> C.Sources:
     return C.Sources(d, s, w)
 
 
-def export_rows(weighted: DataFrame) -> DataFrame:
-    """The fused table as written to a flat file: categories rendered as '[a, b]'."""
-    return expand(
-        weighted.select(*C.SCALAR_COLUMNS, render_array(F.col("categories")).alias("categories_array"), C.COUNT),
-        C.COUNT,
-    )
+def export_rows(weighted: DataFrame, categories_as_json: bool = False) -> DataFrame:
+    """The fused table as written to a flat file: categories rendered as '[a, b]'
+    (`categories_array`), or as a JSON array text (`categories_json`)."""
+    if categories_as_json:
+        rendered = render_json_array(F.col("categories")).alias("categories_json")
+    else:
+        rendered = render_array(F.col("categories")).alias("categories_array")
+    return expand(weighted.select(*C.SCALAR_COLUMNS, rendered, C.COUNT), C.COUNT)
 
 
 def run_company_job(
@@ -68,14 +71,31 @@ def run_company_job(
     output: str,
     opts: C.CompanyOptions = C.DEFAULT,
     preview_rows: int = 20,
+    categories_as_json: bool = False,
 ) -> None:
-    """Build the fused company table, print a preview and write the export to `output`.
-    The job's stage tables are removed when it ends."""
+    """Build the fused company table, print a preview and write the export to `output`
+    (categories as '[a, b]', or as JSON array text with `categories_as_json`). The job's
+    stage tables are removed when it ends."""
     apply_adaptive_settings(spark)
     with stage_scope(spark):
         weighted = materialize(C.company_master_weighted(read_sources(spark, paths), opts))
         expand(weighted.limit(preview_rows), C.COUNT, spread=False).limit(preview_rows).show(preview_rows, truncate=40)
-        write_csv(export_rows(weighted), output)
+        write_csv(export_rows(weighted, categories_as_json), output)
+
+
+def run_cleaning_job(spark: SparkSession, paths: SourcePaths, output: str, opts: C.CompanyOptions = C.DEFAULT) -> None:
+    """Write the cleaned sources and, next to them, the quarantine of removed rows with the
+    first rule each fails, as Parquet folders under `output`: directory_cleaned,
+    social_cleaned, website_cleaned and quarantine (each replaced)."""
+    sources = read_sources(spark, paths)
+    tables = {
+        "directory_cleaned": C.cleaned_directory(C.normalized_directory(sources.directory, opts)),
+        "social_cleaned": C.cleaned_social(C.normalized_social(sources.social, opts)),
+        "website_cleaned": C.cleaned_website(C.normalized_website(sources.website, opts)),
+        "quarantine": C.quarantined(sources, opts),
+    }
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(os.path.join(output, name))
 
 
 def read_export(spark: SparkSession, output: str) -> DataFrame:

@@ -144,17 +144,16 @@ class CompanyStore:
         """The stored fused table, one row per fused row."""
         return expand(self.master_weighted(), C.COUNT)
 
+    def kept_path(self, source: str) -> str:
+        return os.path.join(self.path, "kept", source)
+
     def quarantine(self) -> DataFrame:
         return self.spark.read.parquet(self.quarantine_path).where(F.col("reason").isNotNull()).select("source", "reason", "domain", "name")
 
     def kept(self, source: str) -> DataFrame:
-        """Cleaned rows of one source in the store."""
-        s = self.stored_sources()
-        if source == "directory":
-            return C.cleaned_directory(s.directory)
-        if source == "social":
-            return C.cleaned_social(s.social)
-        return C.cleaned_website(s.website)
+        """The kept (cleaned) rows of one source, as written when batches are applied with
+        `quarantine=True`."""
+        return self.spark.read.parquet(self.kept_path(source)).where(~F.col("_mark")).drop("_mark", "bucket")
 
     # ------------------------------------------------------------ applying batches
 
@@ -225,6 +224,19 @@ class CompanyStore:
             marks = touched.where(F.col("bucket") >= 0).select(F.lit(None).cast("string").alias("link_type"), F.lit(0).cast("long").alias("rows"), "bucket")
             write_buckets(materialize(counts.select("link_type", "rows", "bucket").unionByName(marks)), self.link_types_path)
         if quarantine:
+            cleaned = {
+                "directory": (C.cleaned_directory(sources.directory), "domain"),
+                "social": (C.cleaned_social(sources.social), "domain"),
+                "website": (C.cleaned_website(sources.website), "root_domain"),
+            }
+            for source, (rows, key) in cleaned.items():
+                rows = rows.withColumn("_mark", F.lit(False)).withColumn("bucket", self._bucket(key))
+                marks = touched.select(
+                    *[F.lit(None).cast("string").alias(c) for c in rows.columns if c not in ("_mark", "bucket")],
+                    F.lit(True).alias("_mark"),
+                    "bucket",
+                )
+                write_buckets(materialize(rows.unionByName(marks)), self.kept_path(source))
             q = C.quarantined(sources, self.opts)
             q = q.withColumn("bucket", self._bucket("domain"))
             marks = touched.select(*[F.lit(None).cast("string").alias(c) for c in ("source", "reason", "domain", "name")], "bucket")

@@ -88,3 +88,32 @@ def test_missing_column_stops_the_job(spark, data_root):
         assert "raw_phone" in str(e)
     else:
         raise AssertionError("the job ran without raw_phone")
+
+
+def test_cleaning_job_writes_cleaned_sources_and_quarantine(spark, data_root):
+    from recordfuse.plans import reports
+    from recordfuse.plans.job import run_cleaning_job
+
+    folder = tempfile.mkdtemp(prefix="recordfuse-test-")
+    sf = f"{data_root}/odd"
+    paths = SourcePaths(f"{sf}/{C.DIRECTORY}.parquet", f"{sf}/{C.SOCIAL}.parquet", f"{sf}/{C.WEBSITE}.parquet", format="parquet")
+    run_cleaning_job(spark, paths, folder)
+    for name in ("directory_cleaned", "social_cleaned", "website_cleaned"):
+        got = multiset(spark.read.parquet(os.path.join(folder, name)).collect())
+        assert_same(got, multiset(getattr(reports, name)(spark, sf).collect()), name)
+    got = multiset(spark.read.parquet(os.path.join(folder, "quarantine")).collect())
+    assert_same(got, multiset(reports.quarantined_records(spark, sf).collect()), "quarantine")
+
+
+def test_json_export_parses_back_to_the_lists(spark, data_root):
+    import json
+
+    from recordfuse.plans import reports
+
+    folder = tempfile.mkdtemp(prefix="recordfuse-test-")
+    sf = f"{data_root}/sf0.001"
+    paths = SourcePaths(f"{sf}/{C.DIRECTORY}.parquet", f"{sf}/{C.SOCIAL}.parquet", f"{sf}/{C.WEBSITE}.parquet", format="parquet")
+    out = os.path.join(folder, "export")
+    run_company_job(spark, paths, out, categories_as_json=True)
+    got = [tuple(r[:-1]) + (None if r[-1] is None else tuple(json.loads(r[-1])),) for r in read_export(spark, out).collect()]
+    assert multiset(got) == multiset(reports.company_master(spark, sf).collect())
