@@ -32,7 +32,7 @@ from recordfuse.operators.fuse import survive, winner
 from recordfuse.operators.link import LinkRules, link_pairs
 from recordfuse.operators.multiplicity import collapse, content_id, expand
 from recordfuse.operators.normalize import FOLD, TRIM, normalize, prefixed
-from recordfuse.session import materialize, materialize_all
+from recordfuse.session import materialize
 from recordfuse.sources.files import read_table
 
 # Source table names.
@@ -206,8 +206,19 @@ def collapsed_sources(sources: Sources, opts: CompanyOptions = DEFAULT) -> Colla
     d = collapse(prefixed(cleaned_directory(normalized_directory(sources.directory, opts)), "d_"), "d_id", "d_n")
     s = collapse(prefixed(cleaned_social(normalized_social(sources.social, opts)), "s_"), "s_id", "s_n")
     w = collapse(prefixed(cleaned_website(normalized_website(sources.website, opts)), "w_"), "w_id", "w_n")
-    d, s, w = materialize_all([d, s, w])
-    return Collapsed(d, s, w)
+    # One stage table holds all three sides, tagged, so their independent aggregations run
+    # as one job; each side reads back only its own columns.
+    d_cols, s_cols, w_cols = d.columns, s.columns, w.columns
+    stage = materialize(
+        d.select(F.lit("d").alias("_side"), *d_cols)
+        .unionByName(s.select(F.lit("s").alias("_side"), *s_cols), allowMissingColumns=True)
+        .unionByName(w.select(F.lit("w").alias("_side"), *w_cols), allowMissingColumns=True)
+    )
+    return Collapsed(
+        stage.where(F.col("_side") == "d").select(*d_cols),
+        stage.where(F.col("_side") == "s").select(*s_cols),
+        stage.where(F.col("_side") == "w").select(*w_cols),
+    )
 
 
 # ---------------------------------------------------------------- link
@@ -272,12 +283,17 @@ def linked_rows(c: Collapsed, opts: CompanyOptions = DEFAULT) -> DataFrame:
     # exactly the websites its directory row links to: directory-website pairs are found
     # once per distinct directory row and combined with the directory-social ids.
     anchored = c.directory.select("d_id", *[F.col("d_" + f_).alias("a_" + f_) for f_ in ANCHOR_FIELDS])
-    ds_pairs, dw = materialize_all(
-        [directory_social_pairs(c, opts), link_pairs(anchored, c.website, website_rules(opts), "d_id", "w_id")]
-    )
-    ds = directory_social_ids(c, opts, ds_pairs)
+    # Both pair tables are found in one job and stored as one tagged table.
     id_type = c.directory.schema["d_id"].dataType
     null_id = F.lit(None).cast(id_type)
+    ds_found = directory_social_pairs(c, opts).select(F.lit("s").alias("_side"), "d_id", "s_id", null_id.alias("w_id"))
+    dw_found = link_pairs(anchored, c.website, website_rules(opts), "d_id", "w_id").select(
+        F.lit("w").alias("_side"), "d_id", null_id.alias("s_id"), "w_id"
+    )
+    pairs = materialize(ds_found.unionByName(dw_found))
+    ds_pairs = pairs.where(F.col("_side") == "s").select("d_id", "s_id")
+    dw = pairs.where(F.col("_side") == "w").select("d_id", "w_id")
+    ds = directory_social_ids(c, opts, ds_pairs)
     with_d = ds.where(F.col("d_id").isNotNull()).join(dw, "d_id", "left")
     s_only = ds.where(F.col("d_id").isNull()).select("d_id", "s_id", null_id.alias("w_id"))
     w_alone = _unmatched(c.website.select("w_id"), "w_id", dw).select(null_id.alias("d_id"), null_id.alias("s_id"), "w_id")

@@ -83,11 +83,6 @@ def stage_scope(spark: SparkSession):
             hpath.getFileSystem(conf).delete(hpath, True)
 
 
-def materialize_all(frames: list[DataFrame]) -> list[DataFrame]:
-    """`materialize` several independent tables, one after another."""
-    return [materialize(df) for df in frames]
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on the path's file system."""
     jvm = spark.sparkContext._jvm
