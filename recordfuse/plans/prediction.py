@@ -2,7 +2,8 @@
 
 A multinomial naive Bayes model (Spark ML) is trained on fused companies whose category
 list has a non-empty element, using the words of the name and of the whole description as
-features (hashed into a fixed-size vector) and the first non-empty category as the label.
+features (hashed into a fixed-size vector); a company contributes one training row per
+category in its list, so the model learns which words go with each category.
 It then scores the companies without any category. Training aggregates per-label word
 counts of the hashed vector, so the model's size is labels x HASH_FEATURES regardless of
 the number of companies, and scoring is a map over the table with the model broadcast.
@@ -24,11 +25,6 @@ from recordfuse.session import materialize
 HASH_FEATURES = 1 << 15
 
 
-def _first_category() -> F.Column:
-    items = F.filter(F.coalesce(F.col("categories"), F.array().cast("array<string>")), lambda x: F.trim(x) != "")
-    return F.trim(F.try_element_at(items, F.lit(1)))
-
-
 def _features_text() -> F.Column:
     return F.concat_ws(" ", F.coalesce(F.col("name"), F.lit("")), F.coalesce(F.col("description"), F.lit("")))
 
@@ -54,9 +50,15 @@ def predict_categories(model: PipelineModel, labels: list[str], rows: DataFrame)
     return back.transform(scored).withColumn("confidence", F.array_max(vector_to_array("probability")))
 
 
+def known_categories() -> F.Column:
+    """The distinct non-empty categories of a fused row, trimmed (an empty list when none)."""
+    items = F.transform(F.coalesce(F.col("categories"), F.array().cast("array<string>")), lambda x: F.trim(x))
+    return F.array_distinct(F.filter(items, lambda x: x != ""))
+
+
 def labelled_companies(weighted: DataFrame) -> DataFrame:
-    """Fused companies with a known category, as (text, label)."""
-    return weighted.select(_features_text().alias("text"), _first_category().alias("label")).where(F.col("label").isNotNull())
+    """Training rows (text, label): one per category of each fused company that has any."""
+    return weighted.select(_features_text().alias("text"), F.explode(known_categories()).alias("label"))
 
 
 def category_prediction(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,6 +66,6 @@ def category_prediction(spark: SparkSession, folder: str) -> DataFrame:
     and confidence, one row per fused row."""
     weighted = materialize(C.company_master_weighted(C.Sources.from_folder(spark, folder)))
     model, labels = fit_category_model(labelled_companies(weighted))
-    unknown = weighted.where(_first_category().isNull()).withColumn("text", _features_text())
+    unknown = weighted.where(F.size(known_categories()) == 0).withColumn("text", _features_text())
     scored = predict_categories(model, labels, unknown)
     return expand(scored.select("domain", "name", "city", "predicted_category", F.col("confidence").cast("double"), C.COUNT), C.COUNT)

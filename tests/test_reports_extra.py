@@ -145,13 +145,22 @@ def test_clusters_hold_every_link_and_golden_records_cover_them(spark, data_root
 def test_category_prediction_beats_the_majority_on_held_out_rows(spark, data_root):
     folder = _folder(data_root)
     weighted = C.company_master_weighted(C.Sources.from_folder(spark, folder))
-    labelled = prediction.labelled_companies(weighted)
-    train, test = labelled.randomSplit([0.8, 0.2], seed=11)
-    model, labels = prediction.fit_category_model(train)
-    scored = prediction.predict_categories(model, labels, test).select("label", "predicted_category").collect()
-    accuracy = sum(r["label"] == r["predicted_category"] for r in scored) / len(scored)
-    majority = collections.Counter(r["label"] for r in train.collect()).most_common(1)[0][1] / train.count()
-    assert accuracy > majority
+    known = weighted.where(F.size(prediction.known_categories()) > 0).select(
+        "name", "description", prediction.known_categories().alias("cats")
+    )
+    # A fixed fifth of the companies, chosen by content hash, is held out.
+    held_out = F.pmod(F.xxhash64("name", "description", "cats"), F.lit(5)) == 0
+    train, test = known.where(~held_out), known.where(held_out)
+    model, labels = prediction.fit_category_model(
+        train.select(F.concat_ws(" ", F.coalesce("name", F.lit("")), F.coalesce("description", F.lit(""))).alias("text"), F.explode("cats").alias("label"))
+    )
+    scored = prediction.predict_categories(
+        model, labels, test.withColumn("text", F.concat_ws(" ", F.coalesce("name", F.lit("")), F.coalesce("description", F.lit(""))))
+    ).select("cats", "predicted_category").collect()
+    hits = sum(r["predicted_category"] in r["cats"] for r in scored) / len(scored)
+    top = collections.Counter(c for r in train.collect() for c in r["cats"]).most_common(1)[0][0]
+    baseline = sum(top in r["cats"] for r in scored) / len(scored)
+    assert hits > baseline
     rows = prediction.category_prediction(spark, f"{data_root}/sf0.001").collect()
     assert all(r["predicted_category"] for r in rows)
 
