@@ -3,8 +3,11 @@
 Labels start as each node's own id and repeatedly take the smallest label among a node and
 its neighbours (min-label propagation) until no label changes. Each round is a join of the
 edges with the current labels and a grouped minimum (partially aggregated, so a node with
-many edges costs one row per task). The label table is written out every round, which
-keeps the plan and lineage short however many rounds are needed.
+many edges costs one row per task), followed by pointer jumping: a node takes the label of
+its label, which is always a node of the same component. Jumping shortens long chains
+quickly, so the number of rounds grows with the logarithm of the component diameter rather
+than with the diameter. The label table is written out every round, which keeps the plan and
+lineage short however many rounds are needed.
 """
 
 from __future__ import annotations
@@ -29,12 +32,24 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
             F.col("dst").alias("node"), F.col("label").alias("offer")
         )
         best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "node", "left").select(
+        propagated = labels.join(best, "node", "left").select(
             "node",
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
             (F.col("offer") < F.col("label")).alias("_changed"),
         )
-        updated = materialize(updated)
+        propagated = materialize(propagated)
+        jumped = propagated.alias("p").join(
+            propagated.select(F.col("node").alias("_via"), F.col("label").alias("_next")).alias("q"),
+            F.col("p.label") == F.col("q._via"),
+            "left",
+        )
+        updated = materialize(
+            jumped.select(
+                "node",
+                F.least(F.col("label"), F.coalesce(F.col("_next"), F.col("label"))).alias("label"),
+                (F.col("_changed") | F.coalesce(F.col("_next") < F.col("label"), F.lit(False))).alias("_changed"),
+            )
+        )
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

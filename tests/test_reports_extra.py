@@ -173,3 +173,15 @@ def test_lineage_rows_are_the_fused_rows_with_their_records(spark, data_root):
     rows = lineage.collect()
     assert all(r["directory_record"] or r["social_record"] or r["website_record"] for r in rows)
     assert not any(r["social_record"] and r["website_record"] and not r["directory_record"] for r in rows)
+
+
+def test_connected_components_on_a_long_chain(spark):
+    from recordfuse.operators.graph import connected_components
+
+    chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(120)]
+    edges = spark.createDataFrame(chain[::-1] + [("x1", "x2")], "src string, dst string")
+    nodes = spark.createDataFrame([(f"n{i:03d}",) for i in range(121)] + [("x1",), ("x2",), ("lonely",)], "node string")
+    got = {r["node"]: (r["component"], r["size"]) for r in connected_components(nodes, edges).collect()}
+    assert all(got[f"n{i:03d}"] == ("n000", 121) for i in range(121))
+    assert got["x1"] == got["x2"] == ("x1", 2)
+    assert got["lonely"] == ("lonely", 1)
