@@ -71,7 +71,8 @@ class LinkRules:
 
 
 def plain_link(left: DataFrame, right: DataFrame, rules: LinkRules, how: str = "full") -> DataFrame:
-    """Join on the whole rule in one condition (the direct form, used as a reference)."""
+    """Join on the whole rule in one condition (the direct form, which tests all pairs of a
+    key; kept to check `link_pairs` against)."""
     return left.join(right, rules.condition(), how)
 
 
