@@ -37,7 +37,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
             (F.col("offer") < F.col("label")).alias("_changed"),
         )
-        propagated = materialize(propagated)
         jumped = propagated.alias("p").join(
             propagated.select(F.col("node").alias("_via"), F.col("label").alias("_next")).alias("q"),
             F.col("p.label") == F.col("q._via"),
