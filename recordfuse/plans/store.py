@@ -62,6 +62,28 @@ def write_buckets(df: DataFrame, path: str) -> None:
     )
 
 
+def _strings(columns) -> list[T.StructField]:
+    return [T.StructField(c, T.StringType()) for c in columns]
+
+
+BUCKET = T.StructField("bucket", T.LongType())
+SPECS = {"directory": C.DIRECTORY_SPEC, "social": C.SOCIAL_SPEC, "website": C.WEBSITE_SPEC}
+MASTER_SCHEMA = T.StructType(
+    _strings(C.SCALAR_COLUMNS)
+    + [T.StructField("categories", T.ArrayType(T.StringType())), T.StructField(C.COUNT, T.LongType()), BUCKET]
+)
+LINK_TYPES_SCHEMA = T.StructType(_strings(["link_type"]) + [T.StructField("rows", T.LongType()), BUCKET])
+QUARANTINE_SCHEMA = T.StructType(_strings(["source", "reason", "domain", "name"]) + [BUCKET])
+
+
+def _source_schema(source: str) -> T.StructType:
+    return T.StructType(_strings([c for c, _ in SPECS[source]]) + [BUCKET, T.StructField("batch", T.StringType())])
+
+
+def _kept_schema(source: str) -> T.StructType:
+    return T.StructType(_strings([c for c, _ in SPECS[source]]) + [T.StructField("_mark", T.BooleanType()), BUCKET])
+
+
 class CompanyStore:
     """The stored sources and fused table under one folder."""
 
@@ -113,6 +135,11 @@ class CompanyStore:
     def _exists(self, path: str) -> bool:
         return path_exists(self.spark, path)
 
+    def _read(self, path: str, schema: T.StructType) -> DataFrame:
+        """A stored table with its known schema; a folder without data files (all of a
+        batch's rows were elsewhere) reads as empty."""
+        return self.spark.read.schema(schema).parquet(path)
+
     # ------------------------------------------------------------ reading
 
     def applied_batches(self) -> set[str]:
@@ -122,12 +149,11 @@ class CompanyStore:
 
     def stored_sources(self, buckets: DataFrame | None = None) -> C.Sources:
         """Stored normalised sources, restricted to the given buckets (partition pruning)."""
-        specs = {"directory": C.DIRECTORY_SPEC, "social": C.SOCIAL_SPEC, "website": C.WEBSITE_SPEC}
         out = {}
-        for source, spec in specs.items():
+        for source, spec in SPECS.items():
             path = self._sources_path(source)
             if self._exists(path):
-                df = self.spark.read.parquet(path)
+                df = self._read(path, _source_schema(source))
                 if buckets is not None:
                     df = df.join(F.broadcast(buckets), "bucket", "left_semi")
                 df = df.select(*[c for c, _ in spec])
@@ -138,7 +164,7 @@ class CompanyStore:
 
     def master_weighted(self) -> DataFrame:
         """The stored fused table as distinct rows with copy counts."""
-        return self.spark.read.parquet(self.master_path).where(F.col(C.COUNT) > 0).select(*C.MASTER_COLUMNS, C.COUNT)
+        return self._read(self.master_path, MASTER_SCHEMA).where(F.col(C.COUNT) > 0).select(*C.MASTER_COLUMNS, C.COUNT)
 
     def master(self) -> DataFrame:
         """The stored fused table, one row per fused row."""
@@ -148,12 +174,14 @@ class CompanyStore:
         return os.path.join(self.path, "kept", source)
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_path).where(F.col("reason").isNotNull()).select("source", "reason", "domain", "name")
+        return self._read(self.quarantine_path, QUARANTINE_SCHEMA).where(F.col("reason").isNotNull()).select(
+            "source", "reason", "domain", "name"
+        )
 
     def kept(self, source: str) -> DataFrame:
         """The kept (cleaned) rows of one source, as written when batches are applied with
         `quarantine=True`."""
-        return self.spark.read.parquet(self.kept_path(source)).where(~F.col("_mark")).drop("_mark", "bucket")
+        return self._read(self.kept_path(source), _kept_schema(source)).where(~F.col("_mark")).drop("_mark", "bucket")
 
     # ------------------------------------------------------------ applying batches
 
@@ -207,7 +235,7 @@ class CompanyStore:
         fresh = materialize(fresh.select(*C.MASTER_COLUMNS, C.COUNT, "bucket").unionByName(placeholders))
         if log_changes:
             before = (
-                self.spark.read.parquet(self.master_path).join(F.broadcast(touched), "bucket", "left_semi")
+                self._read(self.master_path, MASTER_SCHEMA).join(F.broadcast(touched), "bucket", "left_semi")
                 if self._exists(self.master_path)
                 else fresh.limit(0)
             )
@@ -245,7 +273,7 @@ class CompanyStore:
 
     def link_type_counts(self) -> DataFrame:
         """Linked rows by contributing sources, summed over the stored buckets."""
-        lt = self.spark.read.parquet(self.link_types_path).where(F.col("rows") > 0)
+        lt = self._read(self.link_types_path, LINK_TYPES_SCHEMA).where(F.col("rows") > 0)
         return lt.groupBy("link_type").agg(F.sum("rows").cast("long").alias("rows"))
 
     def changes(self, batch_id: str) -> DataFrame:

@@ -18,6 +18,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from recordfuse.functions.text import folded
@@ -26,6 +27,9 @@ from recordfuse.plans.store import DEFAULT_BUCKETS, CompanyStore, bucket_of, wri
 from recordfuse.session import materialize, path_exists, stage_scope
 
 SOURCE_COLUMN = "_source"
+DOMAIN_COUNTS_SCHEMA = T.StructType(
+    [T.StructField("domain", T.StringType()), T.StructField("number", T.LongType()), T.StructField("bucket", T.LongType())]
+)
 
 
 def source_stream(spark: SparkSession, paths: dict[str, str], max_files_per_trigger: int = 1) -> DataFrame:
@@ -110,7 +114,7 @@ def run_domain_count_stream(
             merged = updated.select("domain", "number", "bucket")
             if path_exists(spark, sink_path):
                 # At most one row per bucket: small enough to broadcast by construction.
-                old = spark.read.parquet(sink_path).join(F.broadcast(touched), "bucket", "left_semi")
+                old = spark.read.schema(DOMAIN_COUNTS_SCHEMA).parquet(sink_path).join(F.broadcast(touched), "bucket", "left_semi")
                 kept = old.join(updated.select("domain"), "domain", "left_anti")
                 merged = kept.select("domain", "number", "bucket").unionByName(merged)
             write_buckets(materialize(merged), sink_path)
@@ -121,4 +125,5 @@ def run_domain_count_stream(
 
 
 def read_domain_counts(spark: SparkSession, sink_path: str) -> DataFrame:
-    return spark.read.parquet(sink_path).select("domain", F.col("number").cast("long"))
+    """The running counts written by `run_domain_count_stream`."""
+    return spark.read.schema(DOMAIN_COUNTS_SCHEMA).parquet(sink_path).select("domain", "number")
