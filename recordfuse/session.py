@@ -30,15 +30,17 @@ def apply_adaptive_settings(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster (`spark.checkpoint.dir`).
 
-    When the session names none (a local test session), a fresh folder is created and
-    set, so that `DataFrame.checkpoint()` works; on a cluster the setting must point at
-    shared storage.
+    Stage tables and job scratch output live there, so on a cluster it must point at
+    storage every executor can reach. Only a local session (as in tests) that names none
+    gets a fresh folder of its own; a cluster session without one is an error.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to shared storage for this session")
         configured = tempfile.mkdtemp(prefix="recordfuse-ckpt-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
