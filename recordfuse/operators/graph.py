@@ -1,13 +1,11 @@
 """Connected components of an undirected graph given as an edge list.
 
-Labels start as each node's own id and repeatedly take the smallest label among a node and
-its neighbours (min-label propagation) until no label changes. Each round is a join of the
-edges with the current labels and a grouped minimum (partially aggregated, so a node with
-many edges costs one row per task), followed by pointer jumping: a node takes the label of
-its label, which is always a node of the same component. Jumping shortens long chains
-quickly, so the number of rounds grows with the logarithm of the component diameter rather
-than with the diameter. The label table is written out every round, which keeps the plan and
-lineage short however many rounds are needed.
+Every round merges each node into the smallest of itself and its neighbours, replaces the ends
+of all edges by what they were merged into and drops edges that became loops. The edge list
+shrinks with every round, and the loop ends when no edge is left, however many rounds that
+takes. The smallest node of a component is never merged into another, so it is what remains.
+Each round's tables are written out, which keeps plans short and lets adaptive execution split
+the partitions of nodes with very many edges.
 """
 
 from __future__ import annotations
@@ -17,41 +15,39 @@ from pyspark.sql import functions as F
 
 from recordfuse.session import materialize
 
-MAX_ROUNDS = 100
 
+def component_labels(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node on an edge of `edges` (`src`, `dst`) that leads to another
+    node; component is the smallest node id reachable from the node."""
+    edges = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")))
+    labels = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        step = materialize(
+            both.groupBy(F.col("src").alias("_from")).agg(F.min("dst").alias("_to")).select("_from", F.least("_from", "_to").alias("_to"))
+        )
+        if labels is None:
+            labels = step.select(F.col("_from").alias("node"), F.col("_to").alias("component"))
+        else:
+            labels = materialize(
+                labels.join(step, F.col("component") == F.col("_from"), "left").select(
+                    "node", F.coalesce("_to", "component").alias("component")
+                )
+            )
+        merged = edges.join(step, F.col("src") == F.col("_from")).select(F.col("_to").alias("src"), "dst")
+        merged = merged.join(step, F.col("dst") == F.col("_from")).select("src", F.col("_to").alias("dst"))
+        edges = materialize(merged.where(F.col("src") != F.col("dst")).distinct())
+        if edges.isEmpty():
+            return labels
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component, size): component is the smallest node id reachable from the node,
     size the number of nodes sharing it. `nodes` has column `node`; `edges` has `src`, `dst`
     (node ids of the same type, comparable). Isolated nodes form components of size 1."""
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = materialize(both.where(F.col("src") != F.col("dst")).distinct())
-    labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("label").alias("offer")
-        )
-        best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        propagated = labels.join(best, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
-        )
-        jumped = propagated.alias("p").join(
-            propagated.select(F.col("node").alias("_via"), F.col("label").alias("_next")).alias("q"),
-            F.col("p.label") == F.col("q._via"),
-            "left",
-        )
-        updated = materialize(
-            jumped.select(
-                "node",
-                F.least(F.col("label"), F.coalesce(F.col("_next"), F.col("label"))).alias("label"),
-                (F.col("_changed") | F.coalesce(F.col("_next") < F.col("label"), F.lit(False))).alias("_changed"),
-            )
-        )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), F.col("size").cast("long"))
+    labels = component_labels(edges)
+    sizes = materialize(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
+    sized = labels.join(sizes, "component").select("node", "component", "size")
+    return nodes.select("node").distinct().join(sized, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"), F.coalesce("size", F.lit(1)).cast("long").alias("size")
+    )
