@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordfuse.llm import jaccard_join, language, packing, pseudonyms, quality
+from recordfuse.llm.id_filter import without
 from recordfuse.llm.queries import EXAMPLE_KEY
 from recordfuse.session import materialize
 
@@ -24,13 +25,13 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Drop documents without letters and those unlike every language that the corpus names."""
     found = language.identify(docs, language.learn(docs))
     rejected = found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE))
-    return docs.join(materialize(rejected.select("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, materialize(rejected.select("doc_id")))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that break a base rule or look unlike those labelled as good."""
     judged = quality.judge(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return docs.join(materialize(judged.where("NOT kept").select("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, materialize(judged.where("NOT kept").select("doc_id")))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,8 +11,9 @@ lower of its two levels asks for.
    load, then the hash, is the global order.
 2. Documents with equal sets are represented by the one with the smallest id.
 3. Prefix shingles are grouped. Each shingle held by several documents names its smallest holder
-   as its hub, and a document joins the group of each of its hubs, once, with its shared prefix
-   shingles. Documents that share all their rare shingles thus meet in one or two groups, not
+   as its hub, and a document joins the group of each of its hubs, once, with those of its shared
+   prefix shingles that belong to this or a later hub. A pair has all its matches in the first group
+   that both are in. Documents that share all their rare shingles thus meet in one or two groups, not
    once per shingle.
 4. Tasks count matches inside a group, and only documents with enough matches go on, with their
    texts, to the exact comparison. Groups of more than `BLOCK` documents are split into blocks,
@@ -31,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordfuse.llm.groups import common_counts, forest, sorted_groups
+from recordfuse.llm.id_filter import only, without
 from recordfuse.llm.shingles import distinct, shingles
 from recordfuse.operators.graph import component_labels
 from recordfuse.session import materialize
@@ -39,7 +41,7 @@ WIDTH = 5
 PERCENT = 80
 #: Documents of a group that one unit of work compares with each other or with as many others.
 BLOCK = 256
-MAX_LEVEL = 8
+LEVELS = (3, 8)
 _BUCKETS = 1 << 16
 _KEY = ["hub", "low", "high"]
 
@@ -67,9 +69,9 @@ def prefix(keys: np.ndarray, rank_load: np.ndarray, percent: int) -> tuple[int,
     """The level a set chooses and its prefix; `keys` are its shingles in the global order."""
     n = len(keys)
     overlap = -(-percent * n // 100)
-    most = min(MAX_LEVEL, overlap)
+    least, most = (min(level, overlap) for level in LEVELS)
     seen = np.cumsum(rank_load[(keys[: n - overlap + most] >> np.uint64(48)).astype(np.int64)])
-    levels = np.arange(1, most + 1)
+    levels = np.arange(least, most + 1)
     length = n - overlap + levels
     # entries to index, and comparisons of n shingles that remain when `level` matches are needed
     cost = length + n * seen[length - 1] / length / levels**2
@@ -120,14 +122,10 @@ def _match(percent: int):
         for group in sorted_groups(batches, _KEY):
             group = group.combine_chunks()
             n, size, level, block = group.num_rows, *(group.column(c).to_numpy() for c in ("n_shingles", "level", "block"))
-            held, hubs = group.column("tokens").combine_chunks(), group.column("hubs").combine_chunks()
+            held = group.column("tokens").combine_chunks()
             members = np.repeat(np.arange(n), held.value_lengths().to_numpy())
-            tokens, hubs = held.flatten().to_numpy(), hubs.flatten().to_numpy()
-            found = common_counts(members, tokens, n) >= np.minimum.outer(level, level)
+            found = common_counts(members, held.flatten().to_numpy(), n) >= np.minimum.outer(level, level)
             found &= 100 * np.minimum.outer(size, size) >= percent * np.maximum.outer(size, size)
-            earlier = hubs < group.column("hub")[0].as_py()  # such a pair is compared in that hub's group
-            if earlier.any():
-                found &= common_counts(members[earlier], tokens[earlier], n) == 0
             if (block != block[0]).any():
                 found &= block[:, None] != block[None, :]
             np.fill_diagonal(found, False)
@@ -166,10 +164,16 @@ def _links(documents: DataFrame, unique: DataFrame, width: int, percent: int, do
     hubs = materialize(
         entries.groupBy("token").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last").drop("last")
     )
-    shared = entries.join(hubs, "token").groupBy("doc_id", "n_shingles", "level").agg(F.collect_list(F.struct("token", "hub")).alias("held"))
+    # 32 bits of a token do here: two that coincide only lead to one more exact comparison
+    held = F.array_sort(F.collect_list(F.struct("hub", F.hash("token").alias("token"))))
+    shared = entries.join(hubs, "token").groupBy("doc_id", "n_shingles", "level").agg(held.alias("held"))
+    each = shared.select("*", F.posexplode("held").alias("at", "first"))
+    # a partner has at least `overlap` shingles, and then this many matches or more are needed
+    overlap = F.ceil(F.ceil(F.col("n_shingles") * percent / 100) * percent / 100)
+    opens_hub = (F.col("at") == 0) | (F.try_element_at("held", F.greatest("at", F.lit(1))).hub != F.col("first.hub"))
     members = materialize(
-        shared.select("doc_id", "n_shingles", "level", F.col("held.token").alias("tokens"), F.col("held.hub").alias("hubs")).withColumn(
-            "hub", F.explode(F.array_distinct("hubs"))
+        each.where(opens_hub & (F.size("held") - F.col("at") >= F.least(overlap, F.lit(LEVELS[0])))).select(
+            "doc_id", "n_shingles", "level", F.col("first.hub").alias("hub"), F.slice("held.token", F.col("at") + 1, F.size("held")).alias("tokens")
         )
     )
     large = materialize(members.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")).where("blocks > 1"))
@@ -184,7 +188,7 @@ def _links(documents: DataFrame, unique: DataFrame, width: int, percent: int, do
     schema = "hub long, low long, high long, block long, doc_id long"
     kept = materialize(keyed.repartition(*_KEY).sortWithinPartitions(*_KEY).mapInArrow(_match(percent), schema))
     texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    compared = kept.join(texts, "doc_id").select(*_KEY, "block", "doc_id", "text")
+    compared = kept.join(only(texts, kept), "doc_id").select(*_KEY, "block", "doc_id", "text")
     return compared.repartition(*_KEY).sortWithinPartitions(*_KEY).mapInArrow(_verify(width, percent), "src long, dst long")
 
 
@@ -217,7 +221,7 @@ def drop_near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int
     the document with the smallest doc_id stays. Rows without an id stay; of rows that share an id,
     one stays."""
     grouped = materialize(jaccard_components(documents, width, percent))
-    kept = documents.join(grouped.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+    kept = without(documents, materialize(grouped.where("doc_id <> component_id").select("doc_id")))
     repeated = materialize(grouped.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if repeated.isEmpty():
         return kept
