@@ -11,9 +11,8 @@ lower of its two levels asks for.
    load, then the hash, is the global order.
 2. Documents with equal sets are represented by the one with the smallest id.
 3. Prefix shingles are grouped. Each shingle held by several documents names its smallest holder
-   as its hub, and a document joins the group of each of its hubs, once, with those of its shared
-   prefix shingles that belong to this or a later hub. A pair has all its matches in the first group
-   that both are in. Documents that share all their rare shingles thus meet in one or two groups, not
+   as its hub, and a document joins the group of each of its hubs, once, with its shared prefix
+   shingles. A pair is only looked at in the first group that it has in common. Documents that share all their rare shingles thus meet in one or two groups, not
    once per shingle.
 4. Tasks count matches inside a group, and only documents with enough matches go on, with their
    texts, to the exact comparison. Groups of more than `BLOCK` documents are split into blocks,
@@ -41,7 +40,9 @@ WIDTH = 5
 PERCENT = 80
 #: Documents of a group that one unit of work compares with each other or with as many others.
 BLOCK = 256
-LEVELS = (3, 8)
+#: The lowest level of a set of n shingles is MATCHES + n / SIZE_STEP, and it may choose up to twice that:
+#: long documents share more rare shingles by chance.
+MATCHES, SIZE_STEP = 3, 60
 _BUCKETS = 1 << 16
 _KEY = ["hub", "low", "high"]
 
@@ -69,7 +70,8 @@ def prefix(keys: np.ndarray, rank_load: np.ndarray, percent: int) -> tuple[int,
     """The level a set chooses and its prefix; `keys` are its shingles in the global order."""
     n = len(keys)
     overlap = -(-percent * n // 100)
-    least, most = (min(level, overlap) for level in LEVELS)
+    lowest = MATCHES + n // SIZE_STEP
+    least, most = min(lowest, overlap), min(2 * lowest, overlap)
     seen = np.cumsum(rank_load[(keys[: n - overlap + most] >> np.uint64(48)).astype(np.int64)])
     levels = np.arange(least, most + 1)
     length = n - overlap + levels
@@ -123,8 +125,13 @@ def _match(percent: int):
             group = group.combine_chunks()
             n, size, level, block = group.num_rows, *(group.column(c).to_numpy() for c in ("n_shingles", "level", "block"))
             held = group.column("tokens").combine_chunks()
-            members = np.repeat(np.arange(n), held.value_lengths().to_numpy())
-            found = common_counts(members, held.flatten().to_numpy(), n) >= np.minimum.outer(level, level)
+            lengths = held.value_lengths().to_numpy()
+            members, tokens = np.repeat(np.arange(n), lengths), held.flatten().to_numpy()
+            found = common_counts(members, tokens, n) >= np.minimum.outer(level, level)
+            place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            earlier = place < group.column("at").to_numpy()[members]  # of hubs before this one
+            if earlier.any():
+                found &= common_counts(members[earlier], tokens[earlier], n) == 0
             found &= 100 * np.minimum.outer(size, size) >= percent * np.maximum.outer(size, size)
             if (block != block[0]).any():
                 found &= block[:, None] != block[None, :]
@@ -164,16 +171,17 @@ def _links(documents: DataFrame, unique: DataFrame, width: int, percent: int, do
     hubs = materialize(
         entries.groupBy("token").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last").drop("last")
     )
-    # 32 bits of a token do here: two that coincide only lead to one more exact comparison
+    # 32 bits of a token do here: equal ones of different tokens only lead to one more exact comparison
     held = F.array_sort(F.collect_list(F.struct("hub", F.hash("token").alias("token"))))
     shared = entries.join(hubs, "token").groupBy("doc_id", "n_shingles", "level").agg(held.alias("held"))
     each = shared.select("*", F.posexplode("held").alias("at", "first"))
-    # a partner has at least `overlap` shingles, and then this many matches or more are needed
-    overlap = F.ceil(F.ceil(F.col("n_shingles") * percent / 100) * percent / 100)
+    # a partner has at least `overlap` shingles and so demands at least as many matches as a set of that size
+    overlap = F.ceil(F.col("n_shingles") * percent / 100)
+    needed = F.least("level", F.ceil(overlap * percent / 100), MATCHES + F.floor(overlap / SIZE_STEP))
     opens_hub = (F.col("at") == 0) | (F.try_element_at("held", F.greatest("at", F.lit(1))).hub != F.col("first.hub"))
     members = materialize(
-        each.where(opens_hub & (F.size("held") - F.col("at") >= F.least(overlap, F.lit(LEVELS[0])))).select(
-            "doc_id", "n_shingles", "level", F.col("first.hub").alias("hub"), F.slice("held.token", F.col("at") + 1, F.size("held")).alias("tokens")
+        each.where(opens_hub & (F.size("held") - F.col("at") >= needed)).select(
+            "doc_id", "n_shingles", "level", F.col("first.hub").alias("hub"), "at", F.col("held.token").alias("tokens")
         )
     )
     large = materialize(members.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")).where("blocks > 1"))
