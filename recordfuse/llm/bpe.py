@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 _SPACE = "\t-\r \x85\xa0  -     　"
 _FRAGMENT = re.compile(f" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[ \n.,!])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: Fragments a worker remembers before it starts anew; bounds its memory.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 #: Letters below this code point are the same in every version of Unicode and in normal form.
 _LATIN_END = "\u0250"
 _WORD_END = "\0"
