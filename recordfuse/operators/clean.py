@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordfuse.session import materialize
+
 MISSING_KEY = "missing_domain"
 NAMELESS_SHARED = "nameless_shared_domain"
 INVALID_KEY = "invalid_domain"
@@ -46,9 +48,9 @@ def key_frequency(df: DataFrame, key: str, name: str = "number", count_col: str
 
 def with_key_frequency(df: DataFrame, key: str, name: str = "number") -> DataFrame:
     """Attach to each row with a non-NULL key the number of rows sharing its key (rows with
-    a NULL key are dropped). Counts are aggregated first and joined back on the key; adaptive
-    execution splits the partitions of hot keys."""
-    return df.where(F.col(key).isNotNull()).join(key_frequency(df, key, name), key, "inner")
+    a NULL key are dropped). Counts are aggregated and stored first, and joined back on the key;
+    adaptive execution can split the partitions of hot keys because neither side is an aggregate."""
+    return df.where(F.col(key).isNotNull()).join(materialize(key_frequency(df, key, name)), key, "inner")
 
 
 def _single_keys(df: DataFrame, key: str, count_col: str | None) -> DataFrame:
@@ -65,14 +67,15 @@ def drop_ambiguous(df: DataFrame, key: str, identifier: str, count_col: str | No
     both go."""
     named = df.where(F.col(key).isNotNull() & F.col(identifier).isNotNull())
     nameless = df.where(F.col(key).isNotNull() & F.col(identifier).isNull())
-    lone = nameless.join(_single_keys(df, key, count_col), key, "left_semi")
+    lone = nameless.join(materialize(_single_keys(df, key, count_col)), key, "left_semi")
     return named.unionByName(lone)
 
 
 def ambiguous_rows(df: DataFrame, key: str, identifier: str, name: str = "number") -> DataFrame:
     """The rows `drop_ambiguous` removes for sharing their key, with the key's row count."""
     nameless = df.where(F.col(key).isNotNull() & F.col(identifier).isNull())
-    return nameless.join(key_frequency(df, key, name), key, "inner").where(F.col(name) > 1).select(
+    shared = materialize(key_frequency(df, key, name).where(F.col(name) > 1))
+    return nameless.join(shared, key, "inner").select(
         *df.columns, name
     )
 

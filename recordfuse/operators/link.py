@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordfuse.functions.match import any_compatible, compatible, strict_any
+from recordfuse.session import materialize
 
 Pair = tuple[str, str]
 
@@ -140,7 +141,7 @@ def link_pairs(
     rextra = sorted({b for g in rules.either for _, b in g})
     lbase = _base(left, left_id, rules.key[0], lfields, lextra, "l")
     rbase = _base(right, right_id, rules.key[1], rfields, rextra, "r")
-    patterns = key_patterns(lbase, rbase)
+    patterns = materialize(key_patterns(lbase, rbase))  # stored, so that the joins with hot keys can be split
     k = len(lfields)
     lp = _probes(lbase, patterns.select("_key", "_r_patterns"), k, lextra, "l").alias("l")
     rp = _probes(rbase, patterns.select("_key", "_l_patterns"), k, rextra, "r").alias("r")

@@ -39,6 +39,9 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
         F.xxhash64(F.lit("profile-b"), F.col("p.value")).alias("h2"),
     )
     per_value = pairs.groupBy("column", "is_null", "is_blank", "h1", "h2").agg(F.count(F.lit(1)).alias("n"))
+    # a row of no values for each column, so that an empty table has a profile too
+    none = df.sparkSession.createDataFrame([(c, True, 0) for c in columns], "column string, is_null boolean, n long")
+    per_value = per_value.select("column", "is_null", "is_blank", "n").unionByName(none, allowMissingColumns=True)
     return per_value.groupBy("column").agg(
         F.sum("n").cast("long").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("is_null"), F.col("n"))), F.lit(0)).cast("long").alias("nulls"),

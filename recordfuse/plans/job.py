@@ -49,9 +49,11 @@ def read_sources(spark: SparkSession, paths: SourcePaths) -> C.Sources:
             return spark.read.parquet(path)
         return read_delimited(spark, path, dialect)
 
-    d = require_columns(read(paths.directory, paths.directory_dialect), [c for c, _ in C.DIRECTORY_SPEC], "directory")
-    s = require_columns(read(paths.social, paths.social_dialect), [c for c, _ in C.SOCIAL_SPEC], "social")
-    w = require_columns(read(paths.website, paths.website_dialect), [c for c, _ in C.WEBSITE_SPEC], "website")
+    d = read(paths.directory, paths.directory_dialect)
+    s = read(paths.social, paths.social_dialect)
+    w = read(paths.website, paths.website_dialect)
+    specs = {"directory": (d, C.DIRECTORY_SPEC), "social": (s, C.SOCIAL_SPEC), "website": (w, C.WEBSITE_SPEC)}
+    require_columns({source: (df, [c for c, _ in spec]) for source, (df, spec) in specs.items()})
     return C.Sources(d, s, w)
 
 

@@ -571,11 +571,10 @@ def country_code_name_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def fused_field_fill_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How complete each column of the fused table is."""
     m = _master(spark, folder)
-    stats = m.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).isNotNull().alias("filled")) for c in C.MASTER_COLUMNS
-    ])).alias("s"), COUNT).groupBy("s.column").agg(
-        weighted_count(COUNT).alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("s.filled"), F.col(COUNT))), F.lit(0)).cast("long").alias("filled"),
+    filled = {c: F.coalesce(F.sum(F.when(F.col(c).isNotNull(), F.col(COUNT))), F.lit(0)).cast("long") for c in C.MASTER_COLUMNS}
+    totals = m.agg(weighted_count(COUNT).alias("rows"), *[n.alias(c) for c, n in filled.items()])
+    stats = totals.select("rows", F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("filled")) for c in filled])).alias("s")).select(
+        "s.column", "rows", "s.filled"
     )
     return stats.select("column", "rows", "filled", F.when(F.col("rows") > 0, F.col("filled") / F.col("rows")).cast("double").alias("fill_rate"))
 
@@ -605,9 +604,7 @@ def approx_distinct_domains(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_heavy_domains(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:
     """Domains holding at least `min_share` of cleaned directory rows (the hot keys)."""
-    d = directory_cleaned(spark, folder).select("domain")
-    total = d.count()
-    return approx.heavy_keys(d, "domain", min_share, total)
+    return approx.heavy_keys(directory_cleaned(spark, folder).select("domain"), "domain", min_share)
 
 
 def approx_block_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,10 +29,13 @@ def schema_report(spark: SparkSession, sources: dict[str, tuple[DataFrame, Itera
     return spark.createDataFrame(rows, schema)
 
 
-def require_columns(df: DataFrame, wanted: Iterable[str], source: str) -> DataFrame:
-    """Stop with an error naming the missing columns; return `df` unchanged otherwise."""
-    have = set(df.schema.fieldNames())
-    missing = [c for c in wanted if c not in have]
-    if missing:
-        raise MissingColumnsError(f"{source} lacks column(s): {', '.join(missing)}")
-    return df
+def require_columns(sources: dict[str, tuple[DataFrame, Iterable[str]]]) -> None:
+    """Stop with one error that names the missing columns of all sources."""
+    faults = []
+    for source, (df, wanted) in sources.items():
+        have = set(df.schema.fieldNames())
+        missing = [c for c in wanted if c not in have]
+        if missing:
+            faults.append(f"{source} lacks column(s): {', '.join(missing)}")
+    if faults:
+        raise MissingColumnsError("; ".join(faults))
