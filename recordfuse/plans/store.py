@@ -1,18 +1,20 @@
 """A stored company table kept current batch by batch.
 
-Links, the nameless-row rule and fusion only involve rows with the same normalised domain.
-The store therefore keeps the normalised source rows and the fused table partitioned by a
-hash bucket of the domain. Applying a batch of new source rows
-  1. writes the batch's rows into their buckets (a partition per bucket and batch, so
-     writing the same batch again replaces it rather than adding to it);
-  2. recomputes the fused table of every bucket the batch touches from all stored source
-     rows of those buckets (reading only those partitions);
-  3. replaces those buckets of the fused table (dynamic partition overwrite), after
-     writing the change log of the batch if asked;
-  4. records the batch id, so applying the same batch again changes nothing.
-Every step is idempotent, so a run stopped at any point can simply be repeated. Rows of
-untouched buckets are never read or rewritten; the result always equals a full rebuild.
-Rows whose domain is missing are kept in bucket -1, since the cleaning rules report them.
+Links, the nameless-row rule and fusion only involve rows with the same normalised domain, so a
+batch of new source rows can only change the results of the domains it mentions. The store never
+rewrites anything. Applying a batch
+  1. adds the batch's normalised source rows, partitioned by a hash bucket of the domain;
+  2. recomputes the results of the batch's domains from all stored source rows of those domains,
+     reading only their buckets;
+  3. adds these results, and the list of the batch's domains, under the batch's id;
+  4. records the id with the next version number.
+Readers take each domain's rows from the newest recorded batch that mentions it. The record of step 4
+is one small write that makes the whole batch visible at once: a run stopped before it leaves every
+result as it was, and repeating the batch replaces what the stopped run wrote. Repeating a recorded
+batch changes nothing. One writer at a time may apply batches.
+
+Source rows without a domain take part in no result; the quarantine reports them from the stored
+sources.
 """
 
 from __future__ import annotations
@@ -28,12 +30,14 @@ from recordfuse.plans import company as C
 from recordfuse.session import materialize, path_exists, stage_scope
 
 DEFAULT_BUCKETS = 64
+NO_DOMAIN = -1
 SOURCE_KEYS = {"directory": "domain", "social": "domain", "website": "root_domain"}
+SPECS = {"directory": C.DIRECTORY_SPEC, "social": C.SOCIAL_SPEC, "website": C.WEBSITE_SPEC}
+CLEANED = {"directory": C.cleaned_directory, "social": C.cleaned_social, "website": C.cleaned_website}
 
-
-def bucket_of(domain: str, buckets: int = DEFAULT_BUCKETS) -> F.Column:
-    """The bucket of a normalised domain; -1 for a missing one."""
-    return F.when(F.col(domain).isNull(), F.lit(-1)).otherwise(F.pmod(F.xxhash64(F.col(domain)), F.lit(buckets)))
+KEY = "_key"
+BATCH = "batch"
+VERSION = "version"
 
 
 def change_log(before: DataFrame, after: DataFrame, columns=C.MASTER_COLUMNS, count_col: str = C.COUNT) -> DataFrame:
@@ -49,15 +53,15 @@ def change_log(before: DataFrame, after: DataFrame, columns=C.MASTER_COLUMNS, co
     )
 
 
-def write_buckets(df: DataFrame, path: str) -> None:
-    """Replace the buckets present in `df` under `path`, leaving other buckets as they are.
-    Rows are rebalanced on the bucket first, so each bucket is written as a few files while
-    adaptive execution still splits a hot bucket over several tasks."""
+def write_partitions(df: DataFrame, path: str, *partitions: str) -> None:
+    """Replace the partitions present in `df` under `path`, leaving others as they are. Rows are
+    rebalanced on the partition columns first, so each partition is written as a few files while
+    adaptive execution still splits a large one over several tasks."""
     (
-        df.hint("rebalance", "bucket")
+        df.hint("rebalance", *partitions)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
+        .partitionBy(*partitions)
         .parquet(path)
     )
 
@@ -66,122 +70,95 @@ def _strings(columns) -> list[T.StructField]:
     return [T.StructField(c, T.StringType()) for c in columns]
 
 
-BUCKET = T.StructField("bucket", T.LongType())
-SPECS = {"directory": C.DIRECTORY_SPEC, "social": C.SOCIAL_SPEC, "website": C.WEBSITE_SPEC}
-MASTER_SCHEMA = T.StructType(
-    _strings(C.SCALAR_COLUMNS)
-    + [T.StructField("categories", T.ArrayType(T.StringType())), T.StructField(C.COUNT, T.LongType()), BUCKET]
-)
-LINK_TYPES_SCHEMA = T.StructType(_strings(["link_type"]) + [T.StructField("rows", T.LongType()), BUCKET])
-QUARANTINE_SCHEMA = T.StructType(_strings(["source", "reason", "domain", "name"]) + [BUCKET])
-
+def _source_columns(source: str) -> list[str]:
+    return [c for c, _ in SPECS[source]]
 
-def _source_schema(source: str) -> T.StructType:
-    return T.StructType(_strings([c for c, _ in SPECS[source]]) + [BUCKET, T.StructField("batch", T.StringType())])
 
-
-def _kept_schema(source: str) -> T.StructType:
-    return T.StructType(_strings([c for c, _ in SPECS[source]]) + [T.StructField("_mark", T.BooleanType()), BUCKET])
+_MASTER = _strings(C.SCALAR_COLUMNS) + [T.StructField("categories", T.ArrayType(T.StringType())), T.StructField(C.COUNT, T.LongType())]
+_CHANGES = _MASTER[:-1] + [T.StructField("change", T.StringType()), T.StructField("rows", T.LongType())]
 
 
 class CompanyStore:
     """The stored sources and fused table under one folder."""
 
     def __init__(self, spark: SparkSession, path: str, opts: C.CompanyOptions = C.DEFAULT, buckets: int = DEFAULT_BUCKETS):
-        """Open the store at `path`. A new store uses `buckets` domain buckets (choose more
-        for larger tables, so a batch rewrites a smaller share); an existing store keeps
-        the number it was created with."""
+        """Open the store at `path`. A new store spreads source rows over `buckets` domain buckets
+        (choose more for larger tables, so that a batch reads a smaller share); an existing store
+        keeps the number it was created with."""
         self.spark = spark
         self.path = path
         self.opts = opts
-        meta = os.path.join(path, "meta")
-        if path_exists(spark, meta):
-            self.buckets = int(spark.read.parquet(meta).collect()[0]["buckets"])
-        else:
-            self.buckets = buckets
-
-    def _write_meta(self) -> None:
-        meta = os.path.join(self.path, "meta")
-        if not path_exists(self.spark, meta):
-            self.spark.createDataFrame([(self.buckets,)], "buckets int").write.parquet(meta)
-
-    def _bucket(self, domain: str) -> F.Column:
-        return bucket_of(domain, self.buckets)
-
-    # ------------------------------------------------------------ locations
-
-    def _sources_path(self, source: str) -> str:
-        return os.path.join(self.path, "sources", source)
-
-    @property
-    def master_path(self) -> str:
-        return os.path.join(self.path, "master")
-
-    @property
-    def quarantine_path(self) -> str:
-        return os.path.join(self.path, "quarantine")
-
-    @property
-    def link_types_path(self) -> str:
-        return os.path.join(self.path, "link_types")
-
-    @property
-    def batches_path(self) -> str:
-        return os.path.join(self.path, "batches")
-
-    def changes_path(self, batch_id: str) -> str:
-        return os.path.join(self.path, "changes", f"batch={batch_id}")
+        if path_exists(spark, self._at("meta", "_SUCCESS")):
+            buckets = spark.read.parquet(self._at("meta")).first()["buckets"]
+        self.buckets = buckets
 
-    def _exists(self, path: str) -> bool:
-        return path_exists(self.spark, path)
-
-    def _read(self, path: str, schema: T.StructType) -> DataFrame:
-        """A stored table with its known schema; a folder without data files (all of a
-        batch's rows were elsewhere) reads as empty."""
-        return self.spark.read.schema(schema).parquet(path)
+    def _at(self, *names: str) -> str:
+        return os.path.join(self.path, *names)
 
     # ------------------------------------------------------------ reading
 
-    def applied_batches(self) -> set[str]:
-        if not self._exists(self.batches_path):
-            return set()
-        return {r[0] for r in self.spark.read.parquet(self.batches_path).select("batch_id").distinct().collect()}
-
-    def stored_sources(self, buckets: DataFrame | None = None) -> C.Sources:
-        """Stored normalised sources, restricted to the given buckets (partition pruning)."""
-        out = {}
-        for source, spec in SPECS.items():
-            path = self._sources_path(source)
-            if self._exists(path):
-                df = self._read(path, _source_schema(source))
-                if buckets is not None:
-                    df = df.join(F.broadcast(buckets), "bucket", "left_semi")
-                df = df.select(*[c for c, _ in spec])
-            else:
-                df = self.spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c, _ in spec]))
-            out[source] = df
-        return C.Sources(out["directory"], out["social"], out["website"])
+    def _read(self, fields: list[T.StructField], *names: str) -> DataFrame:
+        """A stored table with its known schema; one that no batch has written yet is empty."""
+        schema = T.StructType(fields)
+        path = self._at(*names)
+        return self.spark.read.schema(schema).parquet(path) if path_exists(self.spark, path) else self.spark.createDataFrame([], schema)
+
+    def _applied(self) -> DataFrame:
+        """The recorded batches with their version numbers, one row each."""
+        return self._read([T.StructField(BATCH, T.StringType()), T.StructField(VERSION, T.LongType())], "batches")
+
+    def is_applied(self, batch_id: str) -> bool:
+        return not self._applied().where(F.col(BATCH) == batch_id).isEmpty()
+
+    def _newest(self) -> DataFrame:
+        """For each domain the newest batch that mentions it. Stored, so that the joins with rows of
+        hot domains can be split."""
+        mentioned = self._read(_strings([KEY, BATCH]), "domains").join(self._applied(), BATCH)
+        return materialize(mentioned.groupBy(KEY).agg(F.max_by(BATCH, VERSION).alias(BATCH)))
+
+    def _current(self, fields: list[T.StructField], *names: str, newest: DataFrame | None = None) -> DataFrame:
+        """The rows of a result table that no later batch has replaced."""
+        rows = self._read(fields + _strings([KEY, BATCH]), *names)
+        return rows.join(self._newest() if newest is None else newest, [KEY, BATCH], "left_semi").select(*[f.name for f in fields])
+
+    def _stored_rows(self, source: str, batch_id: str | None = None) -> DataFrame:
+        """Normalised rows of the recorded batches, and of `batch_id` while it is being applied."""
+        rows = self._read(_strings(_source_columns(source)) + [T.StructField("bucket", T.LongType())] + _strings([BATCH]), "sources", source)
+        batches = self._applied().select(BATCH)
+        if batch_id is not None:
+            batches = batches.unionByName(self.spark.range(1).select(F.lit(batch_id).alias(BATCH)))
+        return rows.join(batches, BATCH, "left_semi")
 
     def master_weighted(self) -> DataFrame:
         """The stored fused table as distinct rows with copy counts."""
-        return self._read(self.master_path, MASTER_SCHEMA).where(F.col(C.COUNT) > 0).select(*C.MASTER_COLUMNS, C.COUNT)
+        return self._current(_MASTER, "master")
 
     def master(self) -> DataFrame:
         """The stored fused table, one row per fused row."""
         return expand(self.master_weighted(), C.COUNT)
 
-    def kept_path(self, source: str) -> str:
-        return os.path.join(self.path, "kept", source)
-
     def quarantine(self) -> DataFrame:
-        return self._read(self.quarantine_path, QUARANTINE_SCHEMA).where(F.col("reason").isNotNull()).select(
-            "source", "reason", "domain", "name"
+        """Rows that cleaning removed, with the first rule each fails, as kept by batches that were
+        applied with `quarantine=True`."""
+        without_domain = C.Sources(
+            *[self._stored_rows(s).where(F.col("bucket") == NO_DOMAIN).select(*_source_columns(s)) for s in SPECS]
         )
+        columns = ["source", "reason", "domain", "name"]
+        return self._current(_strings(columns), "quarantine").unionByName(C.quarantined(without_domain, self.opts).select(*columns))
 
     def kept(self, source: str) -> DataFrame:
         """The kept (cleaned) rows of one source, as written when batches are applied with
         `quarantine=True`."""
-        return self._read(self.kept_path(source), _kept_schema(source)).where(~F.col("_mark")).drop("_mark", "bucket")
+        return self._current(_strings(_source_columns(source)), "kept", source)
+
+    def link_type_counts(self) -> DataFrame:
+        """Linked rows by contributing sources, as counted by batches applied with `link_types=True`."""
+        counts = self._current(_strings(["link_type"]) + [T.StructField("rows", T.LongType())], "link_types")
+        return counts.groupBy("link_type").agg(F.sum("rows").cast("long").alias("rows"))
+
+    def changes(self, batch_id: str) -> DataFrame:
+        """What a batch applied with `log_changes=True` changed in the fused table."""
+        return self._read(_CHANGES + _strings([BATCH]), "changes").where(F.col(BATCH) == batch_id).drop(BATCH)
 
     # ------------------------------------------------------------ applying batches
 
@@ -195,86 +172,63 @@ class CompanyStore:
     ) -> bool:
         """Apply a batch of raw source rows. Returns False when it was applied before.
         Stage tables written while applying are removed when it ends."""
-        if batch_id in self.applied_batches():
+        if self.is_applied(batch_id):
             return False
         with stage_scope(self.spark):
-            self._apply(batch, batch_id, log_changes, quarantine, link_types)
+            self._write_results(batch, batch_id, log_changes, quarantine, link_types)
+            self._record(batch_id)
         return True
 
-    def _apply(self, batch: C.Sources, batch_id: str, log_changes: bool, quarantine: bool, link_types: bool) -> None:
-        self._write_meta()
+    def _record(self, batch_id: str) -> None:
+        """Make the results of a batch visible."""
+        last = self._applied().agg(F.coalesce(F.max(VERSION), F.lit(0)).alias(VERSION)).first()[VERSION]
+        self.spark.createDataFrame([(batch_id, last + 1)], f"{BATCH} string, {VERSION} long").coalesce(1).write.mode("append").parquet(self._at("batches"))
+
+    def _add_sources(self, batch: C.Sources, batch_id: str) -> DataFrame:
+        """Store the batch's source rows; returns its domains with their buckets."""
         normalized = {
             "directory": C.normalized_directory(batch.directory, self.opts),
             "social": C.normalized_social(batch.social, self.opts),
             "website": C.normalized_website(batch.website, self.opts),
         }
-        touched = None
-        for source, df in normalized.items():
-            rows = df.withColumn("bucket", self._bucket(SOURCE_KEYS[source])).withColumn("batch", F.lit(batch_id))
-            rows = materialize(rows)
-            (
-                rows.hint("rebalance", "bucket", "batch").write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("bucket", "batch")
-                .parquet(self._sources_path(source))
-            )
-            b = rows.select("bucket").distinct()
-            touched = b if touched is None else touched.unionByName(b)
-        # At most buckets + 1 values: small enough to broadcast by construction.
-        touched = materialize(touched.distinct())
-        sources = self.stored_sources(touched)
-        linked = materialize(C.linked_rows(C.collapsed_sources(sources, self.opts), self.opts))
-        fresh = C.fused(linked, self.opts).withColumn("bucket", self._bucket("domain"))
-        # A placeholder row per touched bucket makes the overwrite replace buckets whose
-        # fused rows all disappeared; readers skip rows with a zero count.
-        placeholders = touched.where(F.col("bucket") >= 0).select(
-            *[F.lit(None).cast(fresh.schema[c].dataType).alias(c) for c in C.MASTER_COLUMNS],
-            F.lit(0).cast("long").alias(C.COUNT),
-            "bucket",
+        mentioned = []
+        for source, rows in normalized.items():
+            key = F.col(SOURCE_KEYS[source])
+            bucket = F.when(key.isNull(), F.lit(NO_DOMAIN)).otherwise(F.pmod(F.xxhash64(key), F.lit(self.buckets)))
+            rows = materialize(rows.withColumn("bucket", bucket))
+            write_partitions(rows.withColumn(BATCH, F.lit(batch_id)), self._at("sources", source), "bucket", BATCH)
+            mentioned.append(rows.where(key.isNotNull()).select(key.alias(KEY), "bucket"))
+        return materialize(mentioned[0].unionByName(mentioned[1]).unionByName(mentioned[2]).distinct())
+
+    def _write_results(self, batch: C.Sources, batch_id: str, log_changes: bool, quarantine: bool, link_types: bool) -> None:
+        if not path_exists(self.spark, self._at("meta", "_SUCCESS")):
+            self.spark.createDataFrame([(self.buckets,)], "buckets int").write.mode("overwrite").parquet(self._at("meta"))
+        domains = self._add_sources(batch, batch_id)
+        buckets = [r["bucket"] for r in domains.select("bucket").distinct().collect()]  # `self.buckets` numbers at most
+
+        def of_domains(rows: DataFrame, key: str) -> DataFrame:
+            return rows.join(domains.select(F.col(KEY).alias(key)), key, "left_semi")
+
+        def add(rows: DataFrame, *names: str) -> None:
+            write_partitions(rows.withColumn(BATCH, F.lit(batch_id)), self._at(*names), BATCH)
+
+        sources = C.Sources(
+            *[
+                of_domains(self._stored_rows(s, batch_id).where(F.col("bucket").isin(buckets)), SOURCE_KEYS[s]).select(*_source_columns(s))
+                for s in SPECS
+            ]
         )
-        fresh = materialize(fresh.select(*C.MASTER_COLUMNS, C.COUNT, "bucket").unionByName(placeholders))
+        linked = materialize(C.linked_rows(C.collapsed_sources(sources, self.opts), self.opts))
+        fresh = C.fused(linked, self.opts)
         if log_changes:
-            before = (
-                self._read(self.master_path, MASTER_SCHEMA).join(F.broadcast(touched), "bucket", "left_semi")
-                if self._exists(self.master_path)
-                else fresh.limit(0)
-            )
-            change_log(before.where(F.col(C.COUNT) > 0), fresh.where(F.col(C.COUNT) > 0)).write.mode("overwrite").parquet(
-                self.changes_path(batch_id)
-            )
-        write_buckets(fresh, self.master_path)
+            add(change_log(of_domains(self.master_weighted(), "domain"), fresh), "changes")
         if link_types:
-            key = F.coalesce(F.col("d_domain"), F.col("w_root_domain"), F.col("s_domain"))
-            counts = linked.withColumn("_key", key)
-            counts = counts.withColumn("bucket", self._bucket("_key")).groupBy("bucket", C.link_type(linked).alias("link_type")).agg(
-                F.sum(C.COUNT).cast("long").alias("rows")
-            )
-            marks = touched.where(F.col("bucket") >= 0).select(F.lit(None).cast("string").alias("link_type"), F.lit(0).cast("long").alias("rows"), "bucket")
-            write_buckets(materialize(counts.select("link_type", "rows", "bucket").unionByName(marks)), self.link_types_path)
+            key = F.coalesce("d_domain", "w_root_domain", "s_domain").alias(KEY)
+            counts = linked.groupBy(key, C.link_type(linked).alias("link_type")).agg(F.sum(C.COUNT).cast("long").alias("rows"))
+            add(counts, "link_types")
         if quarantine:
-            cleaned = {
-                "directory": (C.cleaned_directory(sources.directory), "domain"),
-                "social": (C.cleaned_social(sources.social), "domain"),
-                "website": (C.cleaned_website(sources.website), "root_domain"),
-            }
-            for source, (rows, key) in cleaned.items():
-                rows = rows.withColumn("_mark", F.lit(False)).withColumn("bucket", self._bucket(key))
-                marks = touched.select(
-                    *[F.lit(None).cast("string").alias(c) for c in rows.columns if c not in ("_mark", "bucket")],
-                    F.lit(True).alias("_mark"),
-                    "bucket",
-                )
-                write_buckets(materialize(rows.unionByName(marks)), self.kept_path(source))
-            q = C.quarantined(sources, self.opts)
-            q = q.withColumn("bucket", self._bucket("domain"))
-            marks = touched.select(*[F.lit(None).cast("string").alias(c) for c in ("source", "reason", "domain", "name")], "bucket")
-            write_buckets(materialize(q.unionByName(marks)), self.quarantine_path)
-        self.spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(self.batches_path)
-
-    def link_type_counts(self) -> DataFrame:
-        """Linked rows by contributing sources, summed over the stored buckets."""
-        lt = self._read(self.link_types_path, LINK_TYPES_SCHEMA).where(F.col("rows") > 0)
-        return lt.groupBy("link_type").agg(F.sum("rows").cast("long").alias("rows"))
-
-    def changes(self, batch_id: str) -> DataFrame:
-        return self.spark.read.parquet(self.changes_path(batch_id))
+            for source, table in zip(SPECS, (sources.directory, sources.social, sources.website)):
+                add(CLEANED[source](table).withColumn(KEY, F.col(SOURCE_KEYS[source])), "kept", source)
+            add(C.quarantined(sources, self.opts).withColumn(KEY, F.col("domain")), "quarantine")
+        add(fresh.withColumn(KEY, F.col("domain")), "master")
+        add(domains.select(KEY), "domains")

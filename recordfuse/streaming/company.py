@@ -1,21 +1,17 @@
 """Streaming versions of the company job.
 
 The three raw sources are read as file streams and unioned into one stream tagged with the
-source name. Every micro-batch is applied to a `CompanyStore`: its rows are stored in
-their domain buckets and every touched bucket of the outputs is recomputed from all stored
-rows of that bucket. A later row can change earlier results of its domain (a new link, or
-a nameless row becoming ambiguous), and recomputing the bucket replaces those results
-rather than appending to them.
-
-Progress is kept in the query's checkpoint location; the store records each applied
-micro-batch by id and every step of applying one is idempotent, so a query restarted after
-a stop resumes from its checkpoint without losing or repeating rows.
+source name. Every micro-batch is applied to a `CompanyStore`, which recomputes the results of
+the domains it mentions. A later row can change earlier results of its domain (a new link, or
+a nameless row becoming ambiguous), and the recomputed results take their place.
+
+Progress is kept in the query's checkpoint location. Micro-batches are named by the id that Spark
+keeps there and their number, so a query restarted after a stop resumes without losing or repeating
+rows, and several streams can feed one store.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,12 +19,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recordfuse.functions.text import folded
 from recordfuse.plans import company as C
-from recordfuse.plans.store import DEFAULT_BUCKETS, CompanyStore, bucket_of, write_buckets
-from recordfuse.session import materialize, path_exists, stage_scope
+from recordfuse.plans.store import DEFAULT_BUCKETS, CompanyStore, write_partitions
 
 SOURCE_COLUMN = "_source"
 DOMAIN_COUNTS_SCHEMA = T.StructType(
-    [T.StructField("domain", T.StringType()), T.StructField("number", T.LongType()), T.StructField("bucket", T.LongType())]
+    [T.StructField("domain", T.StringType()), T.StructField("number", T.LongType()), T.StructField("epoch", T.LongType())]
 )
 
 
@@ -46,6 +41,11 @@ def source_stream(spark: SparkSession, paths: dict[str, str], max_files_per_trig
     return out
 
 
+def _query_id(batch: DataFrame) -> str:
+    """The id that Spark keeps in a streaming query's checkpoint, read inside `foreachBatch`."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def _batch_sources(batch: DataFrame) -> C.Sources:
     def part(source: str, spec) -> DataFrame:
         return batch.where(F.col(SOURCE_COLUMN) == source).select(*[F.col(c) for c, _ in spec])
@@ -71,10 +71,9 @@ def run_company_stream(
     stops; otherwise it keeps running.
     """
     store = CompanyStore(spark, store_path, buckets=buckets)
-    query_name = os.path.basename(os.path.normpath(checkpoint_location))
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        store.apply(_batch_sources(batch), f"{query_name}-{epoch_id}", quarantine=quarantine, link_types=link_types)
+        store.apply(_batch_sources(batch), f"{_query_id(batch)}-{epoch_id}", quarantine=quarantine, link_types=link_types)
 
     writer = source_stream(spark, paths, max_files_per_trigger).writeStream.foreachBatch(apply).option(
         "checkpointLocation", checkpoint_location
@@ -90,13 +89,13 @@ def run_domain_count_stream(
     checkpoint_location: str,
     available_now: bool = True,
     max_files_per_trigger: int = 1,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Start a stream of running directory row counts per normalised domain.
 
-    The counts are streaming state (an aggregate keyed by domain); each micro-batch emits
-    the domains whose counts changed and upserts them into `sink_path`, partitioned by
-    domain bucket: only touched buckets are rewritten.
+    The counts are streaming state (an aggregate keyed by domain). Each micro-batch adds the domains
+    whose counts changed to `sink_path`, in a partition of its own that a repeated micro-batch
+    replaces; `read_domain_counts` takes the newest count of each domain. A sink belongs to one
+    checkpoint.
     """
     schema = spark.read.parquet(directory_path).schema
     rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(directory_path)
@@ -108,16 +107,7 @@ def run_domain_count_stream(
     )
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        with stage_scope(spark):
-            updated = materialize(batch.withColumn("bucket", bucket_of("domain", buckets)))
-            touched = updated.select("bucket").distinct()
-            merged = updated.select("domain", "number", "bucket")
-            if path_exists(spark, sink_path):
-                # At most one row per bucket: small enough to broadcast by construction.
-                old = spark.read.schema(DOMAIN_COUNTS_SCHEMA).parquet(sink_path).join(F.broadcast(touched), "bucket", "left_semi")
-                kept = old.join(updated.select("domain"), "domain", "left_anti")
-                merged = kept.select("domain", "number", "bucket").unionByName(merged)
-            write_buckets(materialize(merged), sink_path)
+        write_partitions(batch.withColumn("epoch", F.lit(epoch_id).cast("long")), sink_path, "epoch")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -126,4 +116,5 @@ def run_domain_count_stream(
 
 def read_domain_counts(spark: SparkSession, sink_path: str) -> DataFrame:
     """The running counts written by `run_domain_count_stream`."""
-    return spark.read.schema(DOMAIN_COUNTS_SCHEMA).parquet(sink_path).select("domain", "number")
+    rows = spark.read.schema(DOMAIN_COUNTS_SCHEMA).parquet(sink_path)
+    return rows.groupBy("domain").agg(F.max_by("number", "epoch").alias("number"))
