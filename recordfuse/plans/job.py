@@ -6,10 +6,8 @@ website file semicolon-separated, all headed, double-quoted and backslash-escape
 folders are read as they are. The fused table is computed once into a stage table, then a
 preview is printed and the export is written as a headed CSV folder, replacing the target.
 
-Spark's file committer publishes task output only when the whole job commits and the
-overwrite clears the target first, so a run stopped part-way leaves no part files of its
-own behind and rerunning the job with the same input and target yields exactly one complete
-copy of the output.
+The export is written beside the target and takes its place once it is complete, so a run stopped
+part-way leaves the earlier output readable and rerunning the job yields exactly one complete copy.
 """
 
 from __future__ import annotations
@@ -30,7 +28,9 @@ from recordfuse.sources.schema import require_columns
 
 @dataclass(frozen=True)
 class SourcePaths:
-    """Where the three sources live and how they are written."""
+    """Where the three sources live and how they are written. With `infer_types`, delimited sources are
+    loaded with the column types that Spark infers, which strips leading zeros and plus signs from
+    columns that hold only numbers (`reports.inferred_type_losses` shows which)."""
 
     directory: str
     social: str
@@ -39,6 +39,7 @@ class SourcePaths:
     directory_dialect: CSVDialect = COMMA
     social_dialect: CSVDialect = COMMA
     website_dialect: CSVDialect = SEMICOLON
+    infer_types: bool = False
 
 
 def read_sources(spark: SparkSession, paths: SourcePaths) -> C.Sources:
@@ -47,7 +48,7 @@ def read_sources(spark: SparkSession, paths: SourcePaths) -> C.Sources:
     def read(path: str, dialect: CSVDialect) -> DataFrame:
         if paths.format == "parquet":
             return spark.read.parquet(path)
-        return read_delimited(spark, path, dialect)
+        return read_delimited(spark, path, dialect, paths.infer_types)
 
     d = read(paths.directory, paths.directory_dialect)
     s = read(paths.social, paths.social_dialect)

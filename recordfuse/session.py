@@ -78,21 +78,53 @@ def stage_scope(spark: SparkSession):
         yield
     finally:
         _STAGES.reset(token)
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
         for path in made:
-            hpath = jvm.org.apache.hadoop.fs.Path(path)
-            hpath.getFileSystem(conf).delete(hpath, True)
+            fs, hpath = _file_system(spark, path)
+            fs.delete(hpath, True)
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it names it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on the path's file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
+@contextlib.contextmanager
+def replacing(spark: SparkSession, target: str):
+    """Gives a new folder beside `target` to write to, which takes the target's place when the block
+    ends well. Until then readers see the earlier output; a block that fails leaves it as it was and
+    its own unfinished folder is removed.
+
+    The earlier output is never deleted: it stays beside the target as `_<name>-replaced-<id>` for the
+    caller to remove. The exchange is two renames, so it needs storage that renames folders in one
+    step (HDFS and local disks do, most object stores don't).
+    """
+    parent, name = os.path.split(target.rstrip("/"))
+    run = uuid.uuid4().hex
+    fresh = os.path.join(parent, f"_{name}-unfinished-{run}")
+    fs, fresh_path = _file_system(spark, fresh)
+    _, target_path = _file_system(spark, target)
+    _, replaced_path = _file_system(spark, os.path.join(parent, f"_{name}-replaced-{run}"))
+    try:
+        yield fresh
+    except BaseException:
+        fs.delete(fresh_path, True)
+        raise
+    had_output = fs.exists(target_path)
+    if had_output and not fs.rename(target_path, replaced_path):
+        raise OSError(f"cannot replace {target}; the new output is in {fresh}")
+    if not fs.rename(fresh_path, target_path):
+        if had_output:
+            fs.rename(replaced_path, target_path)
+        raise OSError(f"cannot replace {target}; the new output is in {fresh}")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder name under the checkpoint folder for a job's own outputs."""
     return os.path.join(checkpoint_dir(spark), name, uuid.uuid4().hex)

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recordfuse.session import replacing
+
 
 @dataclass(frozen=True)
 class CSVDialect:
@@ -59,14 +61,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def write_csv(df: DataFrame, path: str, dialect: CSVDialect = COMMA, keep_blanks: bool = True) -> None:
     """Write `df` as a headed CSV folder, replacing any previous output at `path`.
 
-    Spark's file committer writes task output to a staging area and publishes it only when
-    the job commits, so a stopped run leaves no visible partial part files and a rerun
-    replaces the folder as a whole. With `keep_blanks`, empty strings are written as `""`
+    The new output takes the target's place only once it is complete (see `session.replacing`, also
+    for where the previous output goes), so readers never see a part of it. With `keep_blanks`, empty strings are written as `""`
     and NULL as an empty field, so the two stay distinguishable, and outer spaces are kept.
     """
     writer = (
-        df.write.mode("overwrite")
-        .option("header", dialect.header)
+        df.write.option("header", dialect.header)
         .option("sep", dialect.sep)
         .option("quote", dialect.quote)
         .option("escape", dialect.escape)
@@ -77,4 +77,5 @@ def write_csv(df: DataFrame, path: str, dialect: CSVDialect = COMMA, keep_blanks
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
         )
-    writer.csv(path)
+    with replacing(df.sparkSession, path) as folder:
+        writer.csv(folder)

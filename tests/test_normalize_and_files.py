@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from recordfuse.functions.text import folded, trimmed
@@ -117,3 +119,18 @@ def test_json_export_parses_back_to_the_lists(spark, data_root):
     run_company_job(spark, paths, out, categories_as_json=True)
     got = [tuple(r[:-1]) + (None if r[-1] is None else tuple(json.loads(r[-1])),) for r in read_export(spark, out).collect()]
     assert multiset(got) == multiset(reports.company_master(spark, sf).collect())
+
+
+def test_stopped_write_leaves_the_earlier_output(spark, tmp_path):
+    out = str(tmp_path / "out")
+    write_csv(spark.range(3).selectExpr("cast(id AS string) AS id"), out)
+    stops = spark.range(0, 100, 1, 4).selectExpr("if(id = 60, raise_error('stopped'), cast(id AS string)) AS id")
+    with pytest.raises(PySparkException):
+        write_csv(stops, out)
+    assert sorted(r.id for r in read_export(spark, out).collect()) == ["0", "1", "2"]
+    assert [p.name for p in tmp_path.iterdir()] == ["out"]
+
+    write_csv(spark.range(5, 7).selectExpr("cast(id AS string) AS id"), out)
+    assert sorted(r.id for r in read_export(spark, out).collect()) == ["5", "6"]
+    (earlier,) = [p for p in tmp_path.iterdir() if p.name != "out"]
+    assert read_export(spark, str(earlier)).count() == 3

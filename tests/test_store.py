@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import types as T
 
 from recordfuse.plans import company as C
 from recordfuse.plans.store import CompanyStore
+from recordfuse.streaming.company import run_company_stream
 from tests.helpers import multiset
 
 
@@ -47,3 +49,34 @@ def test_a_later_row_replaces_earlier_results_of_its_domain(spark):
     assert multiset(store.master().collect()) == multiset([_row(name="A"), _row(domain="b.example", name="B")])
     reopened = CompanyStore(spark, store.path)
     assert reopened.buckets == 8
+
+
+def test_a_stopped_batch_changes_nothing_until_it_is_repeated(spark, tmp_path, monkeypatch):
+    store = CompanyStore(spark, str(tmp_path / "store"), buckets=4)
+    store.apply(_sources(spark, d=[{"city": "x"}]), "first")
+
+    def stop(self, batch_id):
+        raise RuntimeError("stopped")
+
+    later = _sources(spark, d=[{"name": "A"}])
+    with monkeypatch.context() as m:
+        m.setattr(CompanyStore, "_record", stop)
+        with pytest.raises(RuntimeError):
+            store.apply(later, "second", log_changes=True)
+    assert multiset(store.master().collect()) == multiset([_row(city="x")])
+
+    assert store.apply(later, "second", log_changes=True)
+    assert multiset(store.master().collect()) == multiset([_row(name="A")])
+    assert multiset(store.changes("second").collect()) == multiset([_row(city="x") + ("removed", 1), _row(name="A") + ("added", 1)])
+
+
+def test_streams_whose_checkpoints_share_a_name_both_count(spark, tmp_path):
+    store_path = str(tmp_path / "store")
+    for domain in ("a.example", "b.example"):
+        folder = tmp_path / domain
+        sources = _sources(spark, d=[{"domain": domain}])
+        paths = {name: str(folder / name) for name in ("directory", "social", "website")}
+        for name, path in paths.items():
+            getattr(sources, name).write.parquet(path)
+        run_company_stream(spark, paths, store_path, str(folder / "checkpoint"), max_files_per_trigger=100).awaitTermination()
+    assert multiset(CompanyStore(spark, store_path).master().collect()) == multiset([_row(), _row(domain="b.example")])
