@@ -35,3 +35,17 @@ def blank_as_null(c: str | Column) -> Column:
 def digits_only(c: str | Column) -> Column:
     """Keep only the ASCII digits 0-9 of a value; NULL stays NULL."""
     return F.regexp_replace(_col(c), "[^0-9]", "")
+
+
+def last_digits(phone: str | Column, n: int = 9) -> Column:
+    """The last `n` digits of a phone number, which all its layouts share; NULL for shorter ones."""
+    digits = digits_only(phone)
+    return F.when(F.length(digits) >= n, F.right(digits, F.lit(n)))
+
+
+def canonical_domain(c: str | Column) -> Column:
+    """A domain without scheme, path, port and one leading 'www.'; as it was if nothing remains."""
+    form = F.regexp_replace(_col(c), r"\A[A-Za-z][A-Za-z0-9+.-]*://", "")
+    for part in (r"(?s)[/?#].*", r":[0-9]*\z", r"\Awww\."):
+        form = F.regexp_replace(form, part, "")
+    return F.when(form == "", _col(c)).otherwise(form)
