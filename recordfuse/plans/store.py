@@ -3,10 +3,11 @@
 Links, the nameless-row rule and fusion only involve rows with the same normalised domain, so a
 batch of new source rows can only change the results of the domains it mentions. The store never
 rewrites anything. Applying a batch
-  1. adds the batch's normalised source rows, partitioned by a hash bucket of the domain;
+  1. adds the batch's normalised source rows, partitioned by a hash bucket of the domain, and the
+     list of its domains;
   2. recomputes the results of the batch's domains from all stored source rows of those domains,
      reading only their buckets;
-  3. adds these results, and the list of the batch's domains, under the batch's id;
+  3. adds these results under the batch's id;
   4. records the id with the next version number.
 Readers take each domain's rows from the newest recorded batch that mentions it. The record of step 4
 is one small write that makes the whole batch visible at once: a run stopped before it leaves every
@@ -184,27 +185,31 @@ class CompanyStore:
         last = self._applied().agg(F.coalesce(F.max(VERSION), F.lit(0)).alias(VERSION)).first()[VERSION]
         self.spark.createDataFrame([(batch_id, last + 1)], f"{BATCH} string, {VERSION} long").coalesce(1).write.mode("append").parquet(self._at("batches"))
 
+    def _bucket(self, key: str) -> F.Column:
+        return F.when(F.col(key).isNull(), F.lit(NO_DOMAIN)).otherwise(F.pmod(F.xxhash64(key), F.lit(self.buckets)))
+
     def _add_sources(self, batch: C.Sources, batch_id: str) -> DataFrame:
-        """Store the batch's source rows; returns its domains with their buckets."""
+        """Store the batch's source rows and the list of its domains; returns that list."""
         normalized = {
             "directory": C.normalized_directory(batch.directory, self.opts),
             "social": C.normalized_social(batch.social, self.opts),
             "website": C.normalized_website(batch.website, self.opts),
         }
-        mentioned = []
+        mentioned = self.spark.createDataFrame([], f"{KEY} string")
         for source, rows in normalized.items():
-            key = F.col(SOURCE_KEYS[source])
-            bucket = F.when(key.isNull(), F.lit(NO_DOMAIN)).otherwise(F.pmod(F.xxhash64(key), F.lit(self.buckets)))
-            rows = materialize(rows.withColumn("bucket", bucket))
-            write_partitions(rows.withColumn(BATCH, F.lit(batch_id)), self._at("sources", source), "bucket", BATCH)
-            mentioned.append(rows.where(key.isNotNull()).select(key.alias(KEY), "bucket"))
-        return materialize(mentioned[0].unionByName(mentioned[1]).unionByName(mentioned[2]).distinct())
+            key = SOURCE_KEYS[source]
+            rows = rows.withColumn("bucket", self._bucket(key)).withColumn(BATCH, F.lit(batch_id))
+            write_partitions(rows, self._at("sources", source), "bucket", BATCH)
+            stored = self._stored_rows(source, batch_id).where((F.col(BATCH) == batch_id) & (F.col("bucket") != NO_DOMAIN))
+            mentioned = mentioned.unionByName(stored.select(F.col(key).alias(KEY)))
+        write_partitions(mentioned.distinct().withColumn(BATCH, F.lit(batch_id)), self._at("domains"), BATCH)
+        return self._read(_strings([KEY, BATCH]), "domains").where(F.col(BATCH) == batch_id).select(KEY)
 
     def _write_results(self, batch: C.Sources, batch_id: str, log_changes: bool, quarantine: bool, link_types: bool) -> None:
         if not path_exists(self.spark, self._at("meta", "_SUCCESS")):
             self.spark.createDataFrame([(self.buckets,)], "buckets int").write.mode("overwrite").parquet(self._at("meta"))
         domains = self._add_sources(batch, batch_id)
-        buckets = [r["bucket"] for r in domains.select("bucket").distinct().collect()]  # `self.buckets` numbers at most
+        buckets = [r[0] for r in domains.select(self._bucket(KEY)).distinct().collect()]  # `self.buckets` numbers at most
 
         def of_domains(rows: DataFrame, key: str) -> DataFrame:
             return rows.join(domains.select(F.col(KEY).alias(key)), key, "left_semi")
@@ -231,4 +236,3 @@ class CompanyStore:
                 add(CLEANED[source](table).withColumn(KEY, F.col(SOURCE_KEYS[source])), "kept", source)
             add(C.quarantined(sources, self.opts).withColumn(KEY, F.col("domain")), "quarantine")
         add(fresh.withColumn(KEY, F.col("domain")), "master")
-        add(domains.select(KEY), "domains")

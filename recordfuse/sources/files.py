@@ -62,8 +62,9 @@ def write_csv(df: DataFrame, path: str, dialect: CSVDialect = COMMA, keep_blanks
     """Write `df` as a headed CSV folder, replacing any previous output at `path`.
 
     The new output takes the target's place only once it is complete (see `session.replacing`, also
-    for where the previous output goes), so readers never see a part of it. With `keep_blanks`, empty strings are written as `""`
-    and NULL as an empty field, so the two stay distinguishable, and outer spaces are kept.
+    for where the previous output goes), so readers never see a part of it. With `keep_blanks`, empty
+    strings are written as `""` and NULL as an empty field, so the two stay distinguishable, and outer
+    spaces are kept.
     """
     writer = (
         df.write.option("header", dialect.header)

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import types as T
 
 from recordfuse.plans import company as C
+from recordfuse.plans import reports
 from recordfuse.plans.store import CompanyStore
+from recordfuse.session import checkpoint_dir, stage_scope
 from recordfuse.streaming.company import run_company_stream
 from tests.helpers import multiset
 
@@ -80,3 +82,13 @@ def test_streams_whose_checkpoints_share_a_name_both_count(spark, tmp_path):
             getattr(sources, name).write.parquet(path)
         run_company_stream(spark, paths, store_path, str(folder / "checkpoint"), max_files_per_trigger=100).awaitTermination()
     assert multiset(CompanyStore(spark, store_path).master().collect()) == multiset([_row(), _row(domain="b.example")])
+
+
+def test_reports_leave_no_stage_tables_behind_a_scope(spark, data_root, tmp_path):
+    stages = os.path.join(checkpoint_dir(spark).removeprefix("file:"), "recordfuse-stages")
+    before = set(os.listdir(stages)) if os.path.isdir(stages) else set()
+    with stage_scope(spark):
+        reports.company_master(spark, os.path.join(data_root, "odd")).write.parquet(str(tmp_path / "out"))
+        assert set(os.listdir(stages)) > before
+    assert set(os.listdir(stages)) == before
+    assert spark.read.parquet(str(tmp_path / "out")).count() > 0
