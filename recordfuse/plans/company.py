@@ -224,6 +224,12 @@ def collapsed_sources(sources: Sources, opts: CompanyOptions = DEFAULT) -> Colla
 # ---------------------------------------------------------------- link
 
 
+def record_key(side: str) -> F.Column:
+    """The content id of a side's record ('d', 's' or 'w') as text; NULL for an absent record."""
+    content = F.col(f"{side}_id")
+    return F.concat(F.lit(f"{side}:"), F.hex(content.getField("a")), F.lit(":"), F.hex(content.getField("b")))
+
+
 def directory_social_rules(opts: CompanyOptions = DEFAULT) -> LinkRules:
     return replace(DIRECTORY_SOCIAL_RULES, strict_either=opts.strict_either)
 
@@ -273,6 +279,17 @@ def _anchor(opts: CompanyOptions):
         yield (F.coalesce(d, F.col("s_" + f_)) if opts.website_anchor_fallback else d).alias("a_" + f_)
 
 
+def source_pairs(c: Collapsed, opts: CompanyOptions = DEFAULT) -> DataFrame:
+    """(d_id, s_id, w_id) of every directory record linked to a social record (w_id NULL) or,
+    by its own values, to a website (s_id NULL)."""
+    null_id = F.lit(None).cast(c.directory.schema["d_id"].dataType)
+    anchored = c.directory.select("d_id", *[F.col("d_" + f_).alias("a_" + f_) for f_ in ANCHOR_FIELDS])
+    websites = link_pairs(anchored, c.website, website_rules(opts), "d_id", "w_id")
+    return directory_social_pairs(c, opts).select("d_id", "s_id", null_id.alias("w_id")).unionByName(
+        websites.select("d_id", null_id.alias("s_id"), "w_id")
+    )
+
+
 def linked_rows(c: Collapsed, opts: CompanyOptions = DEFAULT) -> DataFrame:
     """Three-source linked rows, one per distinct combination: d_*, s_*, w_* (NULL for an
     absent side), the sides' ids and `_n`, the number of output rows the combination
@@ -282,17 +299,10 @@ def linked_rows(c: Collapsed, opts: CompanyOptions = DEFAULT) -> DataFrame:
     # Websites are compared with directory values only, so a directory-social row links to
     # exactly the websites its directory row links to: directory-website pairs are found
     # once per distinct directory row and combined with the directory-social ids.
-    anchored = c.directory.select("d_id", *[F.col("d_" + f_).alias("a_" + f_) for f_ in ANCHOR_FIELDS])
-    # Both pair tables are found in one job and stored as one tagged table.
-    id_type = c.directory.schema["d_id"].dataType
-    null_id = F.lit(None).cast(id_type)
-    ds_found = directory_social_pairs(c, opts).select(F.lit("s").alias("_side"), "d_id", "s_id", null_id.alias("w_id"))
-    dw_found = link_pairs(anchored, c.website, website_rules(opts), "d_id", "w_id").select(
-        F.lit("w").alias("_side"), "d_id", null_id.alias("s_id"), "w_id"
-    )
-    pairs = materialize(ds_found.unionByName(dw_found))
-    ds_pairs = pairs.where(F.col("_side") == "s").select("d_id", "s_id")
-    dw = pairs.where(F.col("_side") == "w").select("d_id", "w_id")
+    null_id = F.lit(None).cast(c.directory.schema["d_id"].dataType)
+    pairs = materialize(source_pairs(c, opts))
+    ds_pairs = pairs.where(F.col("s_id").isNotNull()).select("d_id", "s_id")
+    dw = pairs.where(F.col("w_id").isNotNull()).select("d_id", "w_id")
     ds = directory_social_ids(c, opts, ds_pairs)
     with_d = ds.where(F.col("d_id").isNotNull()).join(dw, "d_id", "left")
     s_only = ds.where(F.col("d_id").isNull()).select("d_id", "s_id", null_id.alias("w_id"))

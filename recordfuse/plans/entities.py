@@ -48,31 +48,24 @@ def domain_phone_components(spark: SparkSession, folder: str) -> DataFrame:
 def _records(c: C.Collapsed) -> DataFrame:
     """Every distinct cleaned source record as (record, source, domain, name, copies)."""
 
-    def key(prefix: str, id_col: str) -> F.Column:
-        return F.concat(F.lit(prefix), F.hex(F.col(id_col).getField("a")), F.lit(":"), F.hex(F.col(id_col).getField("b")))
+    def side(table: DataFrame, letter: str, source: str, domain: str, name: str) -> DataFrame:
+        return table.select(
+            C.record_key(letter).alias("record"), F.lit(source).alias("source"),
+            F.col(domain).alias("domain"), F.col(name).alias("name"), F.col(f"{letter}_n").alias("copies"),
+        )
 
     return (
-        c.directory.select(key("d:", "d_id").alias("record"), F.lit("directory").alias("source"), F.col("d_domain").alias("domain"), F.col("d_name").alias("name"), F.col("d_n").alias("copies"))
-        .unionByName(c.social.select(key("s:", "s_id").alias("record"), F.lit("social").alias("source"), F.col("s_domain").alias("domain"), F.col("s_name").alias("name"), F.col("s_n").alias("copies")))
-        .unionByName(c.website.select(key("w:", "w_id").alias("record"), F.lit("website").alias("source"), F.col("w_root_domain").alias("domain"), F.col("w_site_name").alias("name"), F.col("w_n").alias("copies")))
+        side(c.directory, "d", "directory", "d_domain", "d_name")
+        .unionByName(side(c.social, "s", "social", "s_domain", "s_name"))
+        .unionByName(side(c.website, "w", "website", "w_root_domain", "w_site_name"))
     )
 
 
-def _record_key(prefix: str, id_col: str) -> F.Column:
-    return F.when(
-        F.col(id_col).isNotNull(),
-        F.concat(F.lit(prefix), F.hex(F.col(id_col).getField("a")), F.lit(":"), F.hex(F.col(id_col).getField("b"))),
-    )
-
-
-def record_clusters(c: C.Collapsed, opts: C.CompanyOptions = C.DEFAULT) -> DataFrame:
+def record_clusters(c: C.Collapsed) -> DataFrame:
     """(record, cluster, cluster_records) for every distinct cleaned record: records joined
     by any link of the company rules fall in one cluster, transitively."""
-    ds = C.directory_social_ids(c, opts)
-    lw_ids = C.linked_rows(c, opts).select("d_id", "w_id")
-    ds_edges = ds.select(_record_key("d:", "d_id").alias("src"), _record_key("s:", "s_id").alias("dst"))
-    dw_edges = lw_ids.select(_record_key("d:", "d_id").alias("src"), _record_key("w:", "w_id").alias("dst"))
-    edges = ds_edges.unionByName(dw_edges).where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    linked = F.coalesce(C.record_key("s"), C.record_key("w"))
+    edges = C.source_pairs(c).select(C.record_key("d").alias("src"), linked.alias("dst"))
     nodes = _records(c).select(F.col("record").alias("node"))
     comp = connected_components(nodes, edges)
     return comp.select(F.col("node").alias("record"), F.col("component").alias("cluster"), F.col("size").alias("cluster_records"))
@@ -97,14 +90,14 @@ def golden_records(spark: SparkSession, folder: str) -> DataFrame:
     c = C.collapsed_sources(C.Sources.from_folder(spark, folder))
     clusters = materialize(record_clusters(c))
     sides = {
-        "d": (c.directory, "d_id", "d_n", "d:"),
-        "s": (c.social, "s_id", "s_n", "s:"),
-        "w": (c.website, "w_id", "w_n", "w:"),
+        "d": (c.directory, "d_n"),
+        "s": (c.social, "s_n"),
+        "w": (c.website, "w_n"),
     }
     values = None
     cats = None
-    for side, (table, id_col, n_col, prefix) in sides.items():
-        t = table.withColumn("record", _record_key(prefix, id_col)).join(clusters, "record")
+    for side, (table, n_col) in sides.items():
+        t = table.withColumn("record", C.record_key(side)).join(clusters, "record")
         cands = []
         for field, candidates in C.FUSED_FIELDS:
             for rank, cand in enumerate(candidates):
@@ -123,14 +116,8 @@ def golden_records(spark: SparkSession, folder: str) -> DataFrame:
         cat = cat.where(F.col("category").isNotNull() & (F.trim("category") != "")).select("cluster", F.trim("category").alias("category"))
         cats = cat if cats is None else cats.unionByName(cat)
     scored = values.groupBy("cluster", "field", "value").agg(F.min("rank").alias("rank"), F.sum("w").alias("w"))
-    # The best (priority, weight) per field; ties among values resolve to the smallest.
-    top = scored.groupBy("cluster", "field").agg(F.max(F.struct((-F.col("rank")).alias("r"), F.col("w").alias("w"))).alias("top"))
-    best = (
-        scored.join(top, ["cluster", "field"])
-        .where((-F.col("rank") == F.col("top.r")) & (F.col("w") == F.col("top.w")))
-        .groupBy("cluster", "field")
-        .agg(F.min("value").alias("value"))
-    )
+    # The best priority, then the most rows, then the smallest value.
+    best = scored.groupBy("cluster", "field").agg(F.min(F.struct("rank", (-F.col("w")).alias("w"), "value")).getField("value").alias("value"))
     fields = [f for f, _ in C.FUSED_FIELDS]
     wide = best.groupBy("cluster").pivot("field", fields).agg(F.first("value"))
     cat_lists = cats.groupBy("cluster").agg(F.array_sort(F.collect_set("category")).alias("categories"))

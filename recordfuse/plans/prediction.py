@@ -2,11 +2,11 @@
 
 A multinomial naive Bayes model (Spark ML) is trained on fused companies whose category
 list has a non-empty element, using the words of the name and of the whole description as
-features (hashed into a fixed-size vector); a company contributes one training row per
+features (hashed into a fixed-size vector); a company counts once per copy for each
 category in its list, so the model learns which words go with each category.
 It then scores the companies without any category. Training aggregates per-label word
-counts of the hashed vector, so the model's size is labels x HASH_FEATURES regardless of
-the number of companies, and scoring is a map over the table with the model broadcast.
+counts of the hashed vector, so the model's size depends on the labels and the vector's length,
+not on the number of companies, and scoring is a map over the table with the model broadcast.
 """
 
 from __future__ import annotations
@@ -22,25 +22,36 @@ from recordfuse.operators.multiplicity import expand
 from recordfuse.plans import company as C
 from recordfuse.session import materialize
 
+#: Length of the hashed word vector, and most weights (labels times that length) of a model. With more
+#: labels than they allow the vector gets shorter, so the model keeps every label and still fits in memory.
 HASH_FEATURES = 1 << 15
+MOST_WEIGHTS = 1 << 25
 
 
 def _features_text() -> F.Column:
     return F.concat_ws(" ", F.coalesce(F.col("name"), F.lit("")), F.coalesce(F.col("description"), F.lit("")))
 
 
+def vector_length(labels: int) -> int:
+    """The largest power of two up to HASH_FEATURES that keeps the model within MOST_WEIGHTS."""
+    return min(HASH_FEATURES, 1 << max(1, (MOST_WEIGHTS // max(labels, 1)).bit_length() - 1))
+
+
 def fit_category_model(labelled: DataFrame) -> tuple[PipelineModel, list[str]]:
-    """Fit the model on rows with `text` and `label` columns; returns the model (which
-    needs only `text` to score) and the label names by index."""
-    indexer = StringIndexer(inputCol="label", outputCol="label_index").fit(labelled)
-    pipeline = Pipeline(
+    """Fit the model on rows with `text`, `labels` (an array without NULLs) and a count of copies;
+    returns the model (which needs only `text` to score) and the label names by index."""
+    names = labelled.select(F.explode("labels").alias("label"))
+    indexer = StringIndexer(inputCol="label", outputCol="label_index").fit(names)
+    words = Pipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="words", pattern="\\W+", toLowercase=True),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=HASH_FEATURES),
-            NaiveBayes(featuresCol="features", labelCol="label_index", smoothing=1.0, modelType="multinomial"),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=vector_length(len(indexer.labels))),
         ]
-    )
-    return pipeline.fit(indexer.transform(labelled)), list(indexer.labels)
+    ).fit(labelled)
+    # The text is hashed once per row, before the row is repeated for each of its labels.
+    hashed = words.transform(labelled).select("features", F.col(C.COUNT).cast("double").alias("weight"), F.explode("labels").alias("label"))
+    bayes = NaiveBayes(featuresCol="features", labelCol="label_index", weightCol="weight", smoothing=1.0, modelType="multinomial")
+    return PipelineModel(stages=[*words.stages, bayes.fit(indexer.transform(hashed))]), list(indexer.labels)
 
 
 def predict_categories(model: PipelineModel, labels: list[str], rows: DataFrame) -> DataFrame:
@@ -57,8 +68,8 @@ def known_categories() -> F.Column:
 
 
 def labelled_companies(weighted: DataFrame) -> DataFrame:
-    """Training rows (text, label): one per category of each fused company that has any."""
-    return weighted.select(_features_text().alias("text"), F.explode(known_categories()).alias("label"))
+    """Training rows (text, labels, copies): the fused companies that have any category."""
+    return weighted.select(_features_text().alias("text"), known_categories().alias("labels"), C.COUNT).where(F.size("labels") > 0)
 
 
 def category_prediction(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from recordfuse.operators.clean import (
     key_frequency,
     with_key_frequency,
 )
-from recordfuse.operators.link import LinkRules, link_pairs
+from recordfuse.operators.link import link_pairs
 from recordfuse.operators.fuse import survive
 from recordfuse.operators.multiplicity import expand, weighted_count
 from recordfuse.operators.profile import count_if
@@ -109,13 +109,6 @@ def directory_social_domain_links(spark: SparkSession, folder: str) -> DataFrame
 # ---------------------------------------------------------------- the fused table
 
 
-def _record_key(prefix: str, id_col: str) -> F.Column:
-    return F.when(
-        F.col(id_col).isNotNull(),
-        F.concat(F.lit(prefix), F.hex(F.col(id_col).getField("a")), F.lit(":"), F.hex(F.col(id_col).getField("b"))),
-    )
-
-
 def linked_record_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Each fused row with the content keys of the directory, social and website records it
     was built from (NULL for an absent side), so a fused value can be traced to its source
@@ -124,9 +117,9 @@ def linked_record_lineage(spark: SparkSession, folder: str) -> DataFrame:
     rows = linked.select(
         *survive(C.FUSED_FIELDS),
         C.categories().alias("categories"),
-        _record_key("d:", "d_id").alias("directory_record"),
-        _record_key("s:", "s_id").alias("social_record"),
-        _record_key("w:", "w_id").alias("website_record"),
+        C.record_key("d").alias("directory_record"),
+        C.record_key("s").alias("social_record"),
+        C.record_key("w").alias("website_record"),
         COUNT,
     ).where(F.col("domain").isNotNull())
     return expand(rows, COUNT)
@@ -481,66 +474,64 @@ def phone_format_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return expand(rows, COUNT)
 
 
-RULE_NAMES = ("name", "zip_code", "address", "phone", "city", "country", "region")
+# The fields each directory-social rule compares; a rule of two fields fails when both differ.
+RULE_FIELDS = {
+    "name": ("name",), "zip_code": ("zip_code",), "address": ("address",), "phone": ("phone",), "city": ("city",),
+    "country": ("country_name", "country_code"), "region": ("region_name", "region_code"),
+}
 
 
-def link_rule_rejections(spark: SparkSession, folder: str) -> DataFrame:
-    """For same-domain directory-social pairs that did not link, how often each rule failed
-    (failing) and how often it was the only failing rule (only_failing).
+def _failing_pairs(c: C.Collapsed) -> DataFrame:
+    """(rule, failing): same-domain pairs that fail each rule, counted without forming pairs.
 
-    failing counts come from per-(domain, value) counts without forming pairs. only_failing
-    for a rule is the number of pairs linked when that rule is left out minus the number
-    linked with all rules, each found with the pattern-keyed link.
-    """
-    c = C.collapsed_sources(_sources(spark, folder))
-    d, s = c.directory, c.social
-    rules = C.DIRECTORY_SOCIAL_RULES
+    Pairs in which a rule's fields are all present and all differ are those with the fields present,
+    less those that agree on some field (both fields count twice when they agree together). Each row is
+    counted under (domain, values agreed on) for every such term, and the two sides' counts multiply."""
+    terms = []
+    for rule, fields in RULE_FIELDS.items():
+        for agreed in [(), *[(f,) for f in fields], *([fields] if len(fields) > 1 else [])]:
+            terms.append((rule, fields, agreed, (-1) ** len(agreed)))
+
+    def counted(table: DataFrame, side: str) -> DataFrame:
+        keys = [
+            F.when(
+                F.array_size(F.array_compact(F.array(*[F.col(f"{side}_{f}") for f in fields]))) == len(fields),
+                F.struct(F.lit(i).alias("term"), F.array(*[F.col(f"{side}_{f}") for f in agreed]).cast("array<string>").alias("values")),
+            )
+            for i, (_, fields, agreed, _) in enumerate(terms)
+        ]
+        keyed = table.select(F.col(f"{side}_domain").alias("domain"), F.col(f"{side}_n").alias("n"), F.explode(F.array_compact(F.array(*keys))).alias("k"))
+        return keyed.groupBy("domain", "k.term", "k.values").agg(F.sum("n").alias(f"{side}_rows"))
 
-    def weighted_pairs(r: LinkRules) -> DataFrame:
-        p = link_pairs(d, s, r, "d_id", "s_id")
-        p = p.join(d.select("d_id", "d_n"), "d_id").join(s.select("s_id", "s_n"), "s_id")
-        return p.agg(F.coalesce(F.sum(F.col("d_n") * F.col("s_n")), F.lit(0)).cast("long").alias("p"))
+    pairs = counted(c.directory, "d").join(counted(c.social, "s"), ["domain", "term", "values"])
+    sums = pairs.groupBy("term").agg(F.sum(F.col("d_rows") * F.col("s_rows")).alias("pairs"))
+    rules = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(sign).alias("sign")) for rule, _, _, sign in terms])
+    signed = sums.select(F.element_at(rules, F.col("term") + 1).alias("t"), "pairs")
+    return signed.groupBy("t.rule").agg(F.sum(F.col("pairs") * F.col("t.sign")).alias("failing"))
 
-    def pair_count(dcond, scond, keys) -> DataFrame:
-        """Weighted same-domain pairs whose rows satisfy the conditions and agree on `keys`."""
-        dk = d.where(dcond).groupBy(F.col("d_domain").alias("_k"), *[F.col("d_" + k).alias("_" + k) for k in keys]).agg(F.sum("d_n").alias("dn"))
-        sk = s.where(scond).groupBy(F.col("s_domain").alias("_k"), *[F.col("s_" + k).alias("_" + k) for k in keys]).agg(F.sum("s_n").alias("sn"))
-        j = dk.join(sk, ["_k"] + ["_" + k for k in keys])
-        return j.agg(F.coalesce(F.sum(F.col("dn") * F.col("sn")), F.lit(0)).cast("long").alias("p"))
 
-    def present(side, cols):
-        cond = F.lit(True)
-        for col in cols:
-            cond = cond & F.col(f"{side}_{col}").isNotNull()
-        return cond
+def _pairs_failing_one_rule(c: C.Collapsed) -> DataFrame:
+    """(rule, only_failing): pairs that link when the rule is left out, less those that link anyway."""
+    rules = C.DIRECTORY_SOCIAL_RULES
+    groups = {"country": "either:0", "region": "either:1"}
+    found = link_pairs(c.directory, c.social, rules, "d_id", "s_id").select(F.lit(None).cast("string").alias("left_out"), "d_id", "s_id")
+    for rule in RULE_FIELDS:
+        relaxed = rules.without(groups.get(rule, f"d_{rule}"))
+        found = found.unionByName(link_pairs(c.directory, c.social, relaxed, "d_id", "s_id").select(F.lit(rule).alias("left_out"), "d_id", "s_id"))
+    rows = found.join(c.directory.select("d_id", "d_n"), "d_id").join(c.social.select("s_id", "s_n"), "s_id")
+    sums = rows.groupBy("left_out").agg(F.sum(F.col("d_n") * F.col("s_n")).alias("pairs"))
+    # Pairs that link by all rules are taken off every rule's count.
+    concerned = F.when(F.col("left_out").isNull(), F.array(*map(F.lit, RULE_FIELDS))).otherwise(F.array("left_out"))
+    signed = F.when(F.col("left_out").isNull(), -F.col("pairs")).otherwise(F.col("pairs"))
+    return sums.select(F.explode(concerned).alias("rule"), signed.alias("pairs")).groupBy("rule").agg(F.sum("pairs").alias("only_failing"))
 
-    def term(rule: str, metric: str, sign: int, count: DataFrame) -> DataFrame:
-        return count.select(F.lit(rule).alias("rule"), F.lit(metric).alias("metric"), (F.col("p") * sign).alias("v"))
 
-    terms = []
-    for f in ("name", "zip_code", "address", "phone", "city"):
-        cond_d, cond_s = present("d", [f]), present("s", [f])
-        terms += [term(f, "failing", 1, pair_count(cond_d, cond_s, [])), term(f, "failing", -1, pair_count(cond_d, cond_s, [f]))]
-    for rule, (a, b) in (("country", ("country_name", "country_code")), ("region", ("region_name", "region_code"))):
-        cond_d, cond_s = present("d", [a, b]), present("s", [a, b])
-        terms += [
-            term(rule, "failing", 1, pair_count(cond_d, cond_s, [])),
-            term(rule, "failing", -1, pair_count(cond_d, cond_s, [a])),
-            term(rule, "failing", -1, pair_count(cond_d, cond_s, [b])),
-            term(rule, "failing", 1, pair_count(cond_d, cond_s, [a, b])),
-        ]
-    linked = weighted_pairs(rules)
-    for i, rule in enumerate(RULE_NAMES):
-        relaxed = rules.without("d_" + rule) if i < 5 else rules.without(f"either:{i - 5}")
-        terms += [term(rule, "only_failing", 1, weighted_pairs(relaxed)), term(rule, "only_failing", -1, linked)]
-    allterms = terms[0]
-    for t in terms[1:]:
-        allterms = allterms.unionByName(t)
-    out = allterms.groupBy("rule").agg(
-        F.coalesce(F.sum(F.when(F.col("metric") == "failing", F.col("v"))), F.lit(0)).cast("long").alias("failing"),
-        F.coalesce(F.sum(F.when(F.col("metric") == "only_failing", F.col("v"))), F.lit(0)).cast("long").alias("only_failing"),
-    )
-    return out.where(F.col("failing") > 0)
+def link_rule_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """For same-domain directory-social pairs that did not link, how often each rule failed
+    (failing) and how often it was the only failing rule (only_failing)."""
+    c = C.collapsed_sources(_sources(spark, folder))
+    out = _failing_pairs(c).where(F.col("failing") > 0).join(_pairs_failing_one_rule(c), "rule", "left")
+    return out.select("rule", F.col("failing").cast("long"), F.coalesce("only_failing", F.lit(0)).cast("long").alias("only_failing"))
 
 
 # ---------------------------------------------------------------- fused-table summaries

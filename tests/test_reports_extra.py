@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from recordfuse.plans import company as C
 from recordfuse.plans import entities, prediction, reports
+from recordfuse.session import materialize
 from tests.helpers import multiset
 
 
@@ -128,7 +129,7 @@ def test_clusters_hold_every_link_and_golden_records_cover_them(spark, data_root
     for k in cluster_of:
         uf.find(k)
     ids = spark.createDataFrame(linked, C.linked_rows(c).select("d_id", "s_id", "w_id").schema).select(
-        entities._record_key("d:", "d_id").alias("d"), entities._record_key("s:", "s_id").alias("s"), entities._record_key("w:", "w_id").alias("w")
+        C.record_key("d").alias("d"), C.record_key("s").alias("s"), C.record_key("w").alias("w")
     ).collect()
     for r in ids:
         present = [x for x in (r["d"], r["s"], r["w"]) if x]
@@ -146,14 +147,12 @@ def test_category_prediction_beats_the_majority_on_held_out_rows(spark, data_roo
     folder = _folder(data_root)
     weighted = C.company_master_weighted(C.Sources.from_folder(spark, folder))
     known = weighted.where(F.size(prediction.known_categories()) > 0).select(
-        "name", "description", prediction.known_categories().alias("cats")
+        "name", "description", "categories", C.COUNT, prediction.known_categories().alias("cats")
     )
     # A fixed fifth of the companies, chosen by content hash, is held out.
     held_out = F.pmod(F.xxhash64("name", "description", "cats"), F.lit(5)) == 0
     train, test = known.where(~held_out), known.where(held_out)
-    model, labels = prediction.fit_category_model(
-        train.select(F.concat_ws(" ", F.coalesce("name", F.lit("")), F.coalesce("description", F.lit(""))).alias("text"), F.explode("cats").alias("label"))
-    )
+    model, labels = prediction.fit_category_model(prediction.labelled_companies(train))
     scored = prediction.predict_categories(
         model, labels, test.withColumn("text", F.concat_ws(" ", F.coalesce("name", F.lit("")), F.coalesce("description", F.lit(""))))
     ).select("cats", "predicted_category").collect()
@@ -165,6 +164,12 @@ def test_category_prediction_beats_the_majority_on_held_out_rows(spark, data_roo
     assert all(r["predicted_category"] for r in rows)
 
 
+def test_model_keeps_its_size_with_more_labels():
+    assert prediction.vector_length(0) == prediction.vector_length(100) == prediction.HASH_FEATURES
+    for labels in (2_000, 100_000, 5_000_000):
+        assert prediction.MOST_WEIGHTS / 2 < labels * prediction.vector_length(labels) <= prediction.MOST_WEIGHTS
+
+
 def test_lineage_rows_are_the_fused_rows_with_their_records(spark, data_root):
     folder = _folder(data_root, "odd")
     lineage = reports.linked_record_lineage(spark, folder)
@@ -185,3 +190,15 @@ def test_connected_components_on_a_long_chain(spark):
     assert all(got[f"n{i:03d}"] == ("n000", 121) for i in range(121))
     assert got["x1"] == got["x2"] == ("x1", 2)
     assert got["lonely"] == ("lonely", 1)
+
+
+def test_rounds_for_a_long_chain_grow_slowly(spark, monkeypatch):
+    from recordfuse.operators import graph
+
+    written = []
+    monkeypatch.setattr(graph, "materialize", lambda df: written.append(df) or materialize(df))
+    edges = spark.range(2000).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    rows = graph.component_labels(edges).collect()
+    assert sorted(r["node"] for r in rows) == list(range(2001))
+    assert {r["component"] for r in rows} == {0}
+    assert len(written) < 3 * 25  # three tables a round
