@@ -171,8 +171,8 @@ def _links(documents: DataFrame, unique: DataFrame, width: int, percent: int, do
     hubs = materialize(
         entries.groupBy("token").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last").drop("last")
     )
-    # 32 bits of a token do here: equal ones of different tokens only lead to one more exact comparison
-    held = F.array_sort(F.collect_list(F.struct("hub", F.hash("token").alias("token"))))
+    # whole tokens: two that look equal would lower the match count, or make a pair seem compared already
+    held = F.array_sort(F.collect_list(F.struct("hub", "token")))
     shared = entries.join(hubs, "token").groupBy("doc_id", "n_shingles", "level").agg(held.alias("held"))
     each = shared.select("*", F.posexplode("held").alias("at", "first"))
     # a partner has at least `overlap` shingles and so demands at least as many matches as a set of that size

@@ -62,6 +62,13 @@ def test_components_equal_all_pairs(spark, monkeypatch, width, percent, block):
     assert got == expected(rows, width, percent)
 
 
+def test_links_do_not_depend_on_short_hashes(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join.F, "hash", lambda *columns: jaccard_join.F.lit(7))
+    rows = made_up_rows()
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, jaccard_components(df, 3, 90).collect())) == expected(rows, 3, 90)
+
+
 def test_repeated_rows_and_rows_without_id(spark):
     df = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (2, "A b c d"), (3, None)], "doc_id long, text string")
     got = sorted(map(tuple, jaccard_components(df, 3, 90).collect()), key=str)
