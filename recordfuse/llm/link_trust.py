@@ -9,6 +9,7 @@ distrust. Everything is built from DataFrame operations.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +19,10 @@ from recordfuse.session import materialize
 
 #: Share of a step's score that is passed on over links; the rest stays with the seeds.
 PASSED_ON = 0.85
-#: Steps that scores travel. What would go further is under a tenth of all score.
-STEPS = 14
+#: Scores travel on until a step reaches no new host and changes no score by more than this share of it.
+SETTLED = 1e-3
+#: Scores of far hosts don't fall below this, so that they never round to zero.
+_LEAST = 1e-290
 #: Hosts with a larger share of distrust in their score are blocked.
 MOST_DISTRUST = 0.5
 _LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
@@ -61,9 +64,13 @@ def host_links(pages: DataFrame) -> DataFrame:
     return linked.unionByName(both).where("src <> dst").groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, steps: int = STEPS, passed_on: float = PASSED_ON) -> DataFrame:
-    """(host, kind, score) after `steps` steps from `seeds` (host, kind, weight), where kind is `trust`,
-    which follows the links (src, dst, n), or `distrust`, which goes against them."""
+def spread(links: DataFrame, seeds: DataFrame, steps: int | None = None, passed_on: float = PASSED_ON) -> DataFrame:
+    """(host, kind, score) spread from `seeds` (host, kind, weight), where kind is `trust`, which follows the
+    links (src, dst, n), or `distrust`, which goes against them.
+
+    Scores take `steps` steps or, without a number, as many as they need to settle. The largest relative
+    change of a score never grows from one step to the next, so what has settled stays so.
+    """
     ways = links.select(F.lit("trust").alias("kind"), "src", "dst", "n").unionByName(links.select(F.lit("distrust").alias("kind"), F.col("dst").alias("src"), F.col("src").alias("dst"), "n"))
     ways = materialize(ways)
     leaving = materialize(ways.groupBy("kind", "src").agg(F.sum("n").alias("all")))
@@ -72,9 +79,15 @@ def spread(links: DataFrame, seeds: DataFrame, steps: int = STEPS, passed_on: fl
     start = seeds.join(F.broadcast(total), "kind").select("host", "kind", (F.col("weight") / F.col("total")).alias("score"))
     start = scores = materialize(start.groupBy("host", "kind").agg(F.sum("score").alias("score")))
     stay = start.select("host", "kind", (F.col("score") * (1 - passed_on)).alias("score"))
-    for _ in range(steps):
+    nothing = F.lit(0.0)
+    for _ in itertools.count() if steps is None else range(steps):
         moved = scores.join(ways, (scores.host == ways.src) & (scores.kind == ways.kind)).select(ways.dst.alias("host"), ways.kind, (F.col("score") * F.col("share")).alias("score"))
-        scores = materialize(moved.unionByName(stay).groupBy("host", "kind").agg(F.sum("score").alias("score")))
+        before = scores.select("host", "kind", nothing.alias("score"), F.col("score").alias("before"))
+        parts = moved.unionByName(stay).withColumn("before", nothing).unionByName(before)
+        stepped = materialize(parts.groupBy("host", "kind").agg(F.greatest(F.sum("score"), F.lit(_LEAST)).alias("score"), F.sum("before").alias("before")))
+        scores = stepped.drop("before")
+        if steps is None and stepped.where(F.abs(F.col("score") - F.col("before")) > SETTLED * F.col("score")).isEmpty():
+            break
     return scores
 
 
