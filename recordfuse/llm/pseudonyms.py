@@ -14,15 +14,21 @@ from pyspark.sql import functions as F
 
 ROUNDS = 10
 #: Dates from 1700 to 2099 are 400 Gregorian years, which are 189 x 773 days.
-FIRST_DATE, DATE_HALVES = "1700-01-01", (189, 773)
+FIRST_DATE, DATE_HALVES, YEARS = "1700-01-01", (189, 773), 400
+#: Pairs of different months, the smaller one first.
+_MONTHS = [(a, b) for b in range(1, 13) for a in range(1, b)]
+#: Turns within which a date surely meets another with a day above 12: three in five dates have one.
+_TURNS = 100
 
 # What each kind looks like in a text. Numbers stand alone: no digit or letter touches them.
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,}"
 CARD = r"(?<![\w.-])(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-]|\.\d)"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?\d{3,4}[ .-]\d{3,4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\w-])|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)"
+# National numbers with spaces: 555 123 4567, 06 12 34 56 78, 020 7946 0958, 612 345 678, 612 34 56 78, 91 123 45 67.
+NATIONAL = r"(?<![\w+.,-])(?<!\d )(?:(?:1 )?\d{3} \d{3}[ -]\d{4}|0[1-9](?:[ .-]\d\d){4}|0[1-9]\d{1,3} \d{3,4}[ -]?\d{3,4}|[6-9]\d\d(?: \d{3}){2}|[6-9]\d\d(?: \d\d){3}|[89]\d \d{3} \d\d \d\d)(?![\w-]| \d|[.,]\d)"
+PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?\d{3,4}[ .-]\d{3,4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\w-])|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)|" + NATIONAL
 SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])"
 ADDRESS = r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\w|\.\d)"
-DATE = r"(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\w/-]|\.\d)"
+DATE = r"(?<![\w/.-])(?:\d{4}-\d\d?-\d\d?|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4})(?![\w/-]|\.\d)"
 SECRET = r"\bAKIA[0-9A-Z]{16}\b|\b(?:[Pp]assword|[Pp]asswd|[Ss]ecret|[Tt]oken|[Aa]pi[_-]?[Kk]ey)\s{0,3}[=:]\s{0,3}[\"']?[\w+/=-]{8,}"
 _KINDS = {"email": EMAIL, "secret": SECRET, "date": DATE, "social": SOCIAL, "address": ADDRESS, "card": CARD, "phone": PHONE}
 _NUMBERS = "|".join(f"(?:{p})" for p in (DATE, SOCIAL, ADDRESS, CARD, PHONE))
@@ -95,16 +101,55 @@ def _address(found: Column, key: str) -> Column:
     return F.when(F.greatest(*part) <= 255, dotted).otherwise(found)
 
 
-def _date(found: Column, key: str) -> Column:
+def _late_day(day: Column, key: str) -> Column:
+    """Another date with a day above 12 for one, both as days since FIRST_DATE."""
     a, b = DATE_HALVES
 
-    def moved(form: str) -> Column:
-        day = F.datediff(F.try_to_timestamp(found, F.lit(form)).cast("date"), F.lit(FIRST_DATE).cast("date"))
-        turned = feistel(F.floor(day / b), day % b, F.lit(a), F.lit(b), key, F.lit("date"))
-        new = F.date_format(F.date_add(F.lit(FIRST_DATE).cast("date"), (turned.l * b + turned.r).cast("int")), form)
-        return F.when(day.between(0, a * b - 1), new).otherwise(found)
+    def turn(s: Column, _: Column) -> Column:
+        turned = _let(feistel(F.floor(s.day / b), s.day % b, F.lit(a), F.lit(b), key, F.lit("date")), lambda t: (t.l * b + t.r).cast("int"))
+        late = lambda d: F.dayofmonth(F.date_add(F.lit(FIRST_DATE).cast("date"), d)) > 12
+        return F.when(s.done, s).otherwise(_let(turned, lambda d: F.struct(d.alias("day"), late(d).alias("done"))))
+
+    start = F.struct(day.cast("int").alias("day"), F.lit(False).alias("done"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_TURNS)), start, turn, lambda s: s.day)
+
+
+def _early_day(year: Column, month: Column, day: Column, key: str) -> Column:
+    """Another (y, m, d) with a day up to 12 for one. Exchanging month and day exchanges them in the result,
+    so it doesn't matter which of them a text names first."""
+    low, high = F.least(month, day), F.greatest(month, day)
+    years, first = F.lit(YEARS), int(FIRST_DATE[:4])
+    dated = lambda y, m, d: F.struct((y + first).cast("int").alias("y"), m.cast("int").alias("m"), d.cast("int").alias("d"))
+    same = _let(feistel(year - first, month - 1, years, F.lit(12), key, F.lit("same")), lambda t: dated(t.l, t.r + 1, t.r + 1))
+    place = F.floor((high - 1) * (high - 2) / 2) + low - 1
+    pick = lambda side, t: F.element_at(F.lit([p[side] for p in _MONTHS]), (t.r + 1).cast("int"))
+    apart = _let(
+        feistel(year - first, place, years, F.lit(len(_MONTHS)), key, F.lit("apart")),
+        lambda t: F.when(month < day, dated(t.l, pick(0, t), pick(1, t))).otherwise(dated(t.l, pick(1, t), pick(0, t))),
+    )
+    return F.when(month == day, same).otherwise(apart)
+
 
-    return F.when(found.contains("-"), moved("yyyy-MM-dd")).when(found.contains("."), moved("dd.MM.yyyy")).otherwise(moved("MM/dd/yyyy"))
+def _date(found: Column, key: str) -> Column:
+    """A date in the form of `found`. With slashes the month comes first, or the day if it can't be a month."""
+    number = lambda i: F.split(found, "[-./]")[i].cast("int")
+    iso, dotted = found.contains("-"), found.contains(".")
+    day_first = dotted | (~iso & (number(1) <= 12) & (number(0) > 12))
+    year = F.when(iso, number(0)).otherwise(number(2))
+    month = F.when(iso | day_first, number(1)).otherwise(number(0))
+    day = F.when(iso, number(2)).when(day_first, number(0)).otherwise(number(1))
+    valid = F.try_to_timestamp(F.format_string("%04d-%02d-%02d", year, month, day), F.lit("yyyy-MM-dd")).cast("date")
+    since = F.datediff(valid, F.lit(FIRST_DATE).cast("date"))
+
+    late = _let(F.date_add(F.lit(FIRST_DATE).cast("date"), _late_day(since, key)), lambda d: F.struct(F.year(d).alias("y"), F.month(d).alias("m"), F.dayofmonth(d).alias("d")))
+    new = F.when(day > 12, late).otherwise(_early_day(year, month, day, key))
+
+    def written(t: Column) -> Column:
+        two = lambda x: F.when(F.length(found) == 10, F.lpad(x.cast("string"), 2, "0")).otherwise(x.cast("string"))
+        y, m, d = t.y.cast("string"), two(t.m), two(t.d)
+        return F.when(iso, F.concat_ws("-", y, m, d)).when(dotted, F.concat_ws(".", d, m, y)).when(day_first, F.concat_ws("/", d, m, y)).otherwise(F.concat_ws("/", m, d, y))
+
+    return F.when(since.between(0, DATE_HALVES[0] * DATE_HALVES[1] - 1), _let(new, written)).otherwise(found)
 
 
 def _tag(value: Column, key: str, kind: str) -> Column:
