@@ -17,15 +17,10 @@ from recordfuse.llm.id_filter import without
 from recordfuse.llm.queries import EXAMPLE_KEY
 from recordfuse.session import materialize
 
-#: Texts whose nearest language profile shares less than this with them are in no known language.
-LEAST_LANGUAGE_SCORE = 0.2
-
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those unlike every language that the corpus names."""
-    found = language.identify(docs, language.learn(docs))
-    rejected = found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE))
-    return without(docs, materialize(rejected.select("doc_id")))
+    return language.in_known_language(docs)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

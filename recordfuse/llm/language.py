@@ -16,10 +16,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from recordfuse.session import materialize
 
 #: n-grams of a profile.
 TOP = 400
 UNKNOWN = "und"
+#: Share of the labelled documents that may score below the limit for their own language.
+LEAST_LIKELY = 0.001
 _BITS = 21
 _GAP = 0x20
 
@@ -71,7 +76,10 @@ class Profiles:
     def predict(self, text: str | None) -> tuple[str, float]:
         """The nearest language and how much nearer it is than a text without any shared n-gram, from 0 to
         1; `und` and 0 for a text without letters."""
-        grams, counts = ngrams(text)
+        return self.nearest(*ngrams(text))
+
+    def nearest(self, grams: np.ndarray, counts: np.ndarray) -> tuple[str, float]:
+        """The same for the n-grams of a text."""
         if not len(grams) or not self.languages:
             return UNKNOWN, 0.0
         if len(grams) > TOP:  # equal counts: the smaller number first, as in the profiles
@@ -131,3 +139,32 @@ def identify(documents: DataFrame, profiles: Profiles, doc_id: str = "doc_id", t
 
     kind = documents.schema[doc_id].dataType.simpleString()
     return documents.select(doc_id, text).toDF("doc_id", "text").mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
+
+
+def in_known_language(documents: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
+    """The rows of `documents` whose text is in one of the languages that `language` names.
+
+    The limit comes from the scores that labelled documents get for their own language: all but the lowest
+    LEAST_LIKELY of them reach it. Short texts score differently from long ones, so each doubling of the
+    number of distinct n-grams has its own limit. Texts without letters go. Each row is judged by itself,
+    whatever its id.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(learn(documents, text, language))
+    added = ["_predicted", "_score", "_size"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for value in batch.column(text):
+                grams, counts = ngrams(value.as_py())
+                found.append((*shared.value.nearest(grams, counts), len(grams).bit_length()))
+            columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.int32()))]
+            yield pa.record_batch([*batch.columns, *columns], names=[*batch.schema.names, *added])
+
+    kinds = (T.StringType(), T.DoubleType(), T.IntegerType())
+    schema = T.StructType([*documents.schema.fields, *(T.StructField(n, k) for n, k in zip(added, kinds, strict=True))])
+    scored = materialize(documents.mapInArrow(run, schema))
+    own = scored.where(F.col("_predicted") == F.col(language)).groupBy("_size")
+    limits = materialize(own.agg(F.percentile_approx("_score", LEAST_LIKELY, 100_000).alias("_limit")))
+    judged = scored.where(F.col("_predicted") != UNKNOWN).join(F.broadcast(limits), "_size", "left")
+    return judged.where(F.col("_score") >= F.coalesce("_limit", F.lit(0.0))).select(documents.columns)
