@@ -1,64 +1,71 @@
 """Category prediction for fused companies that have no category.
 
-A multinomial naive Bayes model (Spark ML) is trained on fused companies whose category
-list has a non-empty element, using the words of the name and of the whole description as
-features (hashed into a fixed-size vector); a company counts once per copy for each
-category in its list, so the model learns which words go with each category.
-It then scores the companies without any category. Training aggregates per-label word
-counts of the hashed vector, so the model's size depends on the labels and the vector's length,
-not on the number of companies, and scoring is a map over the table with the model broadcast.
+A multinomial naive Bayes model is trained on fused companies whose category list has a non-empty
+element, using the words of the name and of the whole description as features (hashed to places of a
+fixed-size vector); a company counts once per copy for each category in its list, so the model learns
+which words go with each category. It then scores the companies without any category. The model is a
+Spark table of word counts per category, and texts are scored by a join on their words, so the vector
+keeps its length however many categories there are.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordfuse.operators.multiplicity import expand
+from recordfuse.operators.multiplicity import content_id, expand
 from recordfuse.plans import company as C
 from recordfuse.session import materialize
 
-#: Length of the hashed word vector, and most weights (labels times that length) of a model. With more
-#: labels than they allow the vector gets shorter, so the model keeps every label and still fits in memory.
+#: Places of the hashed word vector.
 HASH_FEATURES = 1 << 15
-MOST_WEIGHTS = 1 << 25
-
 
 def _features_text() -> F.Column:
     return F.concat_ws(" ", F.coalesce(F.col("name"), F.lit("")), F.coalesce(F.col("description"), F.lit("")))
 
 
-def vector_length(labels: int) -> int:
-    """The largest power of two up to HASH_FEATURES that keeps the model within MOST_WEIGHTS."""
-    return min(HASH_FEATURES, 1 << max(1, (MOST_WEIGHTS // max(labels, 1)).bit_length() - 1))
-
-
-def fit_category_model(labelled: DataFrame) -> tuple[PipelineModel, list[str]]:
-    """Fit the model on rows with `text`, `labels` (an array without NULLs) and a count of copies;
-    returns the model (which needs only `text` to score) and the label names by index."""
-    names = labelled.select(F.explode("labels").alias("label"))
-    indexer = StringIndexer(inputCol="label", outputCol="label_index").fit(names)
-    words = Pipeline(
-        stages=[
-            RegexTokenizer(inputCol="text", outputCol="words", pattern="\\W+", toLowercase=True),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=vector_length(len(indexer.labels))),
-        ]
-    ).fit(labelled)
-    # The text is hashed once per row, before the row is repeated for each of its labels.
-    hashed = words.transform(labelled).select("features", F.col(C.COUNT).cast("double").alias("weight"), F.explode("labels").alias("label"))
-    bayes = NaiveBayes(featuresCol="features", labelCol="label_index", weightCol="weight", smoothing=1.0, modelType="multinomial")
-    return PipelineModel(stages=[*words.stages, bayes.fit(indexer.transform(hashed))]), list(indexer.labels)
-
-
-def predict_categories(model: PipelineModel, labels: list[str], rows: DataFrame) -> DataFrame:
-    """Add predicted_category and confidence (the posterior of the chosen label)."""
-    scored = model.transform(rows)
-    back = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)
-    return back.transform(scored).withColumn("confidence", F.array_max(vector_to_array("probability")))
+def _words() -> Column:
+    """The words of `text` as places of the vector."""
+    return F.transform(F.filter(F.split(F.lower("text"), r"\W+"), lambda w: w != ""), lambda w: F.pmod(F.hash(w), F.lit(HASH_FEATURES)))
+
+
+def fit_category_model(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fit the model on rows with `text`, `labels` (an array without NULLs) and a count of copies.
+
+    Returns (word, label, gain) for the words that occur with a label, and (label, prior, cost). A text's
+    score for a label is its prior, less the cost of each word, plus the gains of its words there."""
+    each = labelled.select(_words().alias("words"), F.explode("labels").alias("label"), F.col(C.COUNT).alias("copies"))
+    counts = materialize(each.select(F.explode("words").alias("word"), "label", "copies").groupBy("word", "label").agg(F.sum("copies").alias("n")))
+    totals = counts.groupBy("label").agg(F.sum("n").alias("total"))
+    priors = each.groupBy("label").agg(F.log(F.sum("copies") + 1.0).alias("prior"))
+    cost = F.log(F.coalesce("total", F.lit(0)) + float(HASH_FEATURES))
+    labels = materialize(priors.join(totals, "label", "left").select("label", "prior", cost.alias("cost")))
+    return counts.select("word", "label", F.log(F.col("n") + 1.0).alias("gain")), labels
+
+
+def predict_categories(model: DataFrame, labels: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add predicted_category and confidence (the posterior of the chosen label) to rows with `text`.
+
+    The scores of labels that share no word with a text depend only on the text's length, so they are
+    computed once for each length."""
+    texts = rows.select("text").distinct().select(content_id(["text"]).alias("_text"), _words().alias("words"))
+    words = texts.select("_text", F.explode("words").alias("word")).groupBy("_text", "word").agg(F.count(F.lit(1)).alias("n"))
+    lengths = materialize(texts.select("_text", F.size("words").alias("length")))
+
+    plain = F.col("prior") - F.col("length") * F.col("cost")
+    bases = materialize(lengths.select("length").distinct().crossJoin(labels).select("length", "label", plain.alias("score")))
+    tops = materialize(bases.groupBy("length").agg(F.max(F.struct("score", "label")).alias("top")))
+    sums = bases.join(tops, "length").groupBy("length", "top").agg(F.sum(F.exp(F.col("score") - F.col("top.score"))).alias("all"))
+
+    gains = words.join(model, "word").groupBy("_text", "label").agg(F.sum(F.col("n") * F.col("gain")).alias("gain"))
+    shared = materialize(gains.join(lengths, "_text").join(labels, "label").select("_text", "label", plain.alias("base"), (plain + F.col("gain")).alias("score")))
+    found = shared.groupBy("_text").agg(F.max(F.struct("score", "label")).alias("found"))
+    best = materialize(lengths.join(sums, "length").join(found, "_text", "left").select("_text", "top", "all", F.greatest("top", "found").alias("best")))
+    more = F.exp(F.col("score") - F.col("best.score")) - F.exp(F.col("base") - F.col("best.score"))
+    added = shared.join(best, "_text").groupBy("_text").agg(F.sum(more).alias("more"))
+    total = F.col("all") * F.exp(F.col("top.score") - F.col("best.score")) + F.coalesce("more", F.lit(0.0))
+    chosen = materialize(best.join(added, "_text", "left").select("_text", F.col("best.label").alias("predicted_category"), (1 / total).alias("confidence")))
+    return rows.withColumn("_text", content_id(["text"])).join(chosen, "_text", "left").drop("_text")
 
 
 def known_categories() -> F.Column:

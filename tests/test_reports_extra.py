@@ -164,10 +164,14 @@ def test_category_prediction_beats_the_majority_on_held_out_rows(spark, data_roo
     assert all(r["predicted_category"] for r in rows)
 
 
-def test_model_keeps_its_size_with_more_labels():
-    assert prediction.vector_length(0) == prediction.vector_length(100) == prediction.HASH_FEATURES
-    for labels in (2_000, 100_000, 5_000_000):
-        assert prediction.MOST_WEIGHTS / 2 < labels * prediction.vector_length(labels) <= prediction.MOST_WEIGHTS
+def test_words_stay_apart_with_many_labels(spark):
+    companies = spark.range(10_000).select(
+        F.concat(F.lit("shop word"), "id").alias("text"), F.array(F.concat(F.lit("label"), "id")).alias("labels"), F.lit(1).alias(C.COUNT)
+    )
+    rows = companies.where("id % 20 = 7").select("text")
+    found = prediction.predict_categories(*prediction.fit_category_model(companies), rows).collect()
+    # one word in four shares its place of the vector with another label's
+    assert len(found) == 500 and sum(r.predicted_category == r.text.replace("shop word", "label") for r in found) > 400
 
 
 def test_lineage_rows_are_the_fused_rows_with_their_records(spark, data_root):
