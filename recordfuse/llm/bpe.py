@@ -2,14 +2,13 @@
 
 A merge can only join two symbols when the result is a token, so two neighbouring bytes that occur
 together inside no token of the vocabulary always end up in different tokens. A text can be cut
-between them and the fragments encoded independently. Fragments repeat a lot, so each worker
-keeps their ids and the tokenizer itself only sees fragments that are new to it.
-
-Cuts are made in two steps: before every white-space character that follows a visible one and
-between a word and the commonest marks after it, and then, for fragments not seen before, between further ASCII pairs that no token holds. The second
-kind must also fall where the tokenizer's own pattern ends a word: a cut inside a word could make it
-read the right part differently, or give the left part a false word end. Parts that are one word of
-Latin letters go straight to a merge table; the tokenizer itself reads all others.
+between them and the fragments encoded independently.
+
+In a text of plain Latin characters these are the places where white space, letters, digits and marks
+meet. The vocabulary is searched for tokens that would span such a place; if there are none, the whole
+text is cut there and its fragments go to a merge table in one call. Other texts are cut before white
+space and then between all ASCII pairs that no token holds and where the tokenizer's own pattern ends a
+word, and the tokenizer itself reads fragments that the worker hasn't seen before.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,10 +29,25 @@ from tokenizers import Tokenizer
 _SPACE = "\t-\r \x85\xa0  -     　"
 _FRAGMENT = re.compile(f" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[ \n.,!])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: Fragments a worker remembers before it starts anew; bounds its memory.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 #: Letters below this code point are the same in every version of Unicode and in normal form.
 _LATIN_END = "\u0250"
-_WORD_END = "\0"
+_WORD_END = " "
+#: What the pattern of byte-level vocabularies does: a word takes the space before it.
+_BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: What the pattern of vocabularies with word ends does: each digit is a word, white space is dropped.
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+def _of_kind(kind: str) -> str:
+    """The plain characters whose Unicode category starts with one of `kind`."""
+    return "".join(chr(c) for c in range(0x21, ord(_LATIN_END)) if unicodedata.category(chr(c))[0] in kind)
+
+
+_LETTERS, _DIGITS, _MARKS = _of_kind("L").replace("\u0130", ""), _of_kind("N"), _of_kind("PS")
+_NOT_PLAIN = re.compile(f"[^\t\n {re.escape(_LETTERS + _DIGITS + _MARKS)}]")
+# Marks and digits as words of their own: a contraction, one digit, or a run of marks.
+_APART = re.compile(f"[{re.escape(_MARKS + _DIGITS)}](?:(?<=')(?:[stmd]|re|ve|ll)|(?<![{_DIGITS}])[{re.escape(_MARKS)}]+|)")
 _WORKERS: dict[int, "FragmentEncoder"] = {}
 
 
@@ -64,6 +78,7 @@ class FragmentEncoder:
         self.tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
         self.forced = self._forced_pairs(model["vocab"])
         self.merges = self._merge_table(model)
+        self.plain = self.merges is not None and self._ends_words_by_kind(json.loads(source))
         self.known: dict[str, bytes] = {}
 
     def _forced_pairs(self, vocabulary: dict[str, int]) -> set[str]:
@@ -96,7 +111,23 @@ class FragmentEncoder:
             word = token.removesuffix(self.suffix) if ends else token
             if token not in self.added:
                 ranks[bytes(byte_of[c] for c in word) + _WORD_END.encode() * ends] = i
-        return tiktoken.Encoding("merges", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+        pattern = f"[^{_WORD_END}]+{_WORD_END}" if self.suffix else _BYTE_LEVEL
+        return tiktoken.Encoding("merges", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def _ends_words_by_kind(self, settings: dict) -> bool:
+        """Whether plain texts can be cut wherever white space, letters, digits and marks meet: the tokenizer's
+        pattern has a word end there, and no token spans one but for contractions."""
+        byte_of = _byte_of_char()
+        for token in settings["model"]["vocab"]:
+            word = token.removesuffix(self.suffix) if self.suffix else token
+            text = bytes(byte_of.get(c, 0) for c in word).decode("utf-8", "replace").removeprefix("" if self.suffix else " ")
+            if token not in self.added and not _NOT_PLAIN.search(text) and len(_APART.sub(" \\g<0> ", text).split()) > 1:
+                if not (self.suffix == "" and text.isdigit()):
+                    return False
+        split = settings["pre_tokenizer"]
+        if self.suffix:
+            return split.get("pretokenizers", [{}])[0].get("pattern") == {"Regex": _WORDS}
+        return split["type"] == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"] and not self.tokenizer.normalizer
 
     @staticmethod
     def _merged_id(model: dict, pair: str | list[str]) -> int:
@@ -112,7 +143,7 @@ class FragmentEncoder:
             if not word.isalpha():  # a letter that folds to a letter and a mark
                 return None
             part = word + _WORD_END
-        return array("I", self.merges.encode_ordinary(part)).tobytes()
+        return self.merges.encode_to_numpy(part, disallowed_special=()).tobytes()
 
     def _cut(self, fragment: str) -> list[str]:
         cuts = [i for i in range(1, len(fragment)) if fragment[i - 1 : i + 1] in self.forced]
@@ -155,6 +186,19 @@ class FragmentEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
+        found = [self._encode_plain(t) for t in texts]
+        others = iter(self._encode_fragments([t for t, ids in zip(texts, found, strict=True) if ids is None]))
+        return [next(others) if ids is None else ids for ids in found]
+
+    def _encode_plain(self, text: str) -> bytes | None:
+        """The ids of a text of plain Latin characters, or None for others."""
+        if not self.plain or _NOT_PLAIN.search(text) or any(t in text for t in self.added):
+            return None
+        if self.suffix:
+            text = _APART.sub(" \\g<0> ", text.lower().replace("\n", " ").replace("\t", " ")) + _WORD_END
+        return self.merges.encode_to_numpy(text, disallowed_special=()).tobytes()
+
+    def _encode_fragments(self, texts: list[str]) -> list[bytes]:
         split = [_FRAGMENT.findall(t) for t in texts]
         new = set().union(*split).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
