@@ -1,4 +1,4 @@
-"""The operators applied to the tables of a folder (`documents`, `embeddings`, `pages`, `labels`), whole
+"""The operators applied to the tables of a folder (`documents`, `embeddings`, `pages`, `labels`, `benchmark`), whole
 tables and whole texts. Each function takes the session and the folder and returns what the operator
 found, one row for each document, piece, vector or page."""
 
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordfuse.llm import bpe, embedding_links, jaccard_join, language, link_trust, packing, placement, pseudonyms, quality, token_files
+from recordfuse.llm import bpe, embedding_links, jaccard_join, language, lexical_search, link_trust, packing, placement, pseudonyms, quality, token_counts, token_files
 from recordfuse.session import scratch_path
 
 #: Names of the shards that `document_shards` fills.
@@ -100,3 +100,13 @@ def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The rule and verdict for the URL of every page."""
     return link_trust.judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than 2,048 tokens."""
+    return token_counts.count_tokens(_table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
