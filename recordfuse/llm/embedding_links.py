@@ -14,6 +14,7 @@ many links each of its vectors has and a spanning forest of them, never the pair
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ COSINE = 0.9
 GROUP = 4096
 TILE = 1024
 _SLACK = 1e-9
+_LINKS = "vec_id long, n long, root long"
 
 
 def unit_vectors(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,24 +111,18 @@ def near_embeddings(vectors: DataFrame, cosine: float = COSINE, vec_id: str = "v
     """(vec_id, n_links, component_id, kept) per vector: the number of other vectors with at least `cosine`,
     the smallest vec_id reachable by such links, and whether that is its own.
 
-    Vectors that are null, zero, hold null or non-finite numbers or have another width than most link
-    with nothing. Rows that share a vec_id are one vector, the smallest of them in array order; rows
+    Vectors of different widths aren't comparable, so each width is compared by itself. Vectors that are null, zero
+    or hold null or non-finite numbers link with nothing. Rows that share a vec_id are one vector, the smallest of them in array order; rows
     without one are a single vector that links with nothing and isn't kept. Other columns are not read.
     """
+    spark = vectors.sparkSession
     rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(embedding).alias("embedding"))
     rows = materialize(rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
     usable = rows.where("vec_id IS NOT NULL AND size(embedding) > 0 AND NOT exists(embedding, v -> v IS NULL OR isnan(v) OR abs(v) = double('inf'))")
     usable = usable.where("exists(embedding, v -> v <> 0)")
-    widths = usable.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").limit(1).collect()
-    width = widths[0].width if widths else 1
-    usable = usable.where(F.size("embedding") == width)
-    groups = -(-(widths[0]["count"] if widths else 1) // GROUP)
-    placed = usable.withColumn("group", F.pmod(F.xxhash64("vec_id"), F.lit(groups))).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    units = placed.select(F.least("group", "other").alias("low"), F.greatest("group", "other").alias("high"), "group", "vec_id", "embedding")
-    tasks = min(groups * (groups + 1) // 2, 20_000)
-    axes = principal_axes(usable, width)
-    compared = units.repartition(tasks, "low", "high").sortWithinPartitions("low", "high").mapInArrow(_compare(width, axes, cosine), "vec_id long, n long, root long")
-    compared = materialize(compared)
+    widths = usable.groupBy(F.size("embedding").alias("width")).count().where("count > 1").collect()
+    found = [materialize(_compared(usable.where(F.size("embedding") == w.width), w.width, w["count"], cosine)) for w in widths]
+    compared = reduce(DataFrame.unionAll, found, spark.createDataFrame([], _LINKS))
     counts = compared.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
     components = component_labels(compared.select(F.col("vec_id").alias("src"), F.col("root").alias("dst")))
     linked = counts.join(components, F.col("vec_id") == F.col("node")).select("vec_id", "n_links", "component")
@@ -134,3 +130,13 @@ def near_embeddings(vectors: DataFrame, cosine: float = COSINE, vec_id: str = "v
     return rows.select("vec_id").join(linked, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("vec_id"), F.lit(False)).alias("kept")
     )
+
+
+def _compared(usable: DataFrame, width: int, count: int, cosine: float) -> DataFrame:
+    """Links and roots that each unit of work finds for its vectors, from `count` vectors of one width."""
+    groups = -(-count // GROUP)
+    placed = usable.withColumn("group", F.pmod(F.xxhash64("vec_id"), F.lit(groups))).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    units = placed.select(F.least("group", "other").alias("low"), F.greatest("group", "other").alias("high"), "group", "vec_id", "embedding")
+    tasks = min(groups * (groups + 1) // 2, 20_000)
+    axes = principal_axes(usable, width)
+    return units.repartition(tasks, "low", "high").sortWithinPartitions("low", "high").mapInArrow(_compare(width, axes, cosine), _LINKS)

@@ -8,17 +8,18 @@ nearest profile is the prediction. Only letters count; everything else separates
 
 from __future__ import annotations
 
+import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from recordfuse.session import materialize
+from recordfuse.llm.columns import free_name
 
 #: n-grams of a profile.
 TOP = 400
@@ -29,29 +30,24 @@ _BITS = 21
 _GAP = 0x20
 
 
-def _letter_table() -> np.ndarray:
-    """For each character below U+3000 its lower-case letter, or a space."""
-    table = np.full(0x3000, _GAP, dtype=np.int64)
-    for c in range(0x3000):
+@cache
+def _letters() -> np.ndarray:
+    """For each character its lower-case letter, or a space."""
+    table = np.full(sys.maxunicode + 1, _GAP, dtype=np.int32)
+    for c in range(len(table)):
         if chr(c).isalpha():
             low = chr(c).lower()
             table[c] = ord(low) if len(low) == 1 else c
     return table
 
 
-_LETTERS = _letter_table()
-
 
 def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of a text as numbers, and their counts."""
     empty = np.empty(0, dtype=np.int64)
     if not text:
         return empty, empty
-    codes = np.frombuffer(text.encode("utf-32-le", "replace"), dtype="<u4").astype(np.int64)
-    if codes.max() < len(_LETTERS):
-        codes = _LETTERS[codes]
-    else:  # the rest of Unicode one by one
-        codes = np.array([_LETTERS[c] if c < len(_LETTERS) else c if chr(c).isalpha() else _GAP for c in codes.tolist()])
+    codes = _letters()[np.frombuffer(text.encode("utf-32-le", "replace"), dtype="<u4")].astype(np.int64)
     c = np.concatenate(([_GAP], codes, [_GAP]))
     gap = c == _GAP
     if gap.all():
@@ -146,25 +142,25 @@ def in_known_language(documents: DataFrame, text: str = "text", language: str =
 
     The limit comes from the scores that labelled documents get for their own language: all but the lowest
     LEAST_LIKELY of them reach it. Short texts score differently from long ones, so each doubling of the
-    number of distinct n-grams has its own limit. Texts without letters go. Each row is judged by itself,
-    whatever its id.
+    number of distinct n-grams has its own limit; one without labelled documents takes that of the nearest. Texts without letters go. Each row is judged by itself, whatever its id; only the texts go
+    through Python.
     """
     shared = documents.sparkSession.sparkContext.broadcast(learn(documents, text, language))
-    added = ["_predicted", "_score", "_size"]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for value in batch.column(text):
-                grams, counts = ngrams(value.as_py())
-                found.append((*shared.value.nearest(grams, counts), len(grams).bit_length()))
-            columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.int32()))]
-            yield pa.record_batch([*batch.columns, *columns], names=[*batch.schema.names, *added])
-
-    kinds = (T.StringType(), T.DoubleType(), T.IntegerType())
-    schema = T.StructType([*documents.schema.fields, *(T.StructField(n, k) for n, k in zip(added, kinds, strict=True))])
-    scored = materialize(documents.mapInArrow(run, schema))
-    own = scored.where(F.col("_predicted") == F.col(language)).groupBy("_size")
-    limits = materialize(own.agg(F.percentile_approx("_score", LEAST_LIKELY, 100_000).alias("_limit")))
-    judged = scored.where(F.col("_predicted") != UNKNOWN).join(F.broadcast(limits), "_size", "left")
-    return judged.where(F.col("_score") >= F.coalesce("_limit", F.lit(0.0))).select(documents.columns)
+    @F.arrow_udf("struct<lang: string, score: double, size: int>")
+    def scored(texts: pa.Array) -> pa.Array:
+        found = []
+        for value in texts:
+            grams, counts = ngrams(value.as_py())
+            lang, score = shared.value.nearest(grams, counts)
+            found.append({"lang": lang, "score": score, "size": len(grams).bit_length()})
+        return pa.array(found, pa.struct([("lang", pa.string()), ("score", pa.float64()), ("size", pa.int32())]))
+
+    known = documents.where(F.col(language).isNotNull()).select(F.col(language).alias("own"), scored(text).alias("found"))
+    least = F.percentile_approx("found.score", LEAST_LIKELY, 100_000)
+    limits = {r[0]: r[1] for r in known.where("found.lang = own").groupBy("found.size").agg(least).collect()}  # one for each doubling
+    found = free_name(documents.columns, "found")
+    every = [limits[min(limits, key=lambda known: abs(known - size))] if limits else 0.0 for size in range(64)]
+    limit = F.element_at(F.array(*map(F.lit, every)), F.col(f"{found}.size") + 1)
+    judged = documents.withColumn(found, scored(text))
+    return judged.where((F.col(f"{found}.lang") != UNKNOWN) & (F.col(f"{found}.score") >= limit)).drop(found)

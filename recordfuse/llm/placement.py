@@ -15,6 +15,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordfuse.llm.columns import free_name
+
 #: A prime, about a hundred times the number of shards or more, so that loads differ by under 1 %.
 SLOTS = 65_537
 
@@ -46,6 +48,15 @@ def place(documents: DataFrame, shards: Sequence[str], key: str = "doc_id", slot
     broadcast table has `slots` rows whatever the size of `documents`.
     """
     owner = fill_table(shards, slots)
-    table = documents.sparkSession.createDataFrame([(i, shards[o]) for i, o in enumerate(owner.tolist())], f"_slot int, `{name}` string")
+    at = free_name([*documents.columns, name], "slot")
+    table = documents.sparkSession.createDataFrame([(i, shards[o]) for i, o in enumerate(owner.tolist())], f"`{at}` int, `{name}` string")
     slot = F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")
-    return documents.drop(name).withColumn("_slot", slot).join(F.broadcast(table), "_slot").drop("_slot")
+    rest = [c for c in documents.columns if c != name]
+    return documents.withColumn(at, slot).select(*rest, at).join(F.broadcast(table), at).select(*rest, name)
+
+
+def write_shards(documents: DataFrame, shards: Sequence[str], path: str, key: str = "doc_id", name: str = "shard") -> None:
+    """Write whole rows to a new folder `path` with a subfolder for each shard, as `place` deals them. Spark sizes
+    the files by its advisory partition size, so a large shard gets several and a small one isn't scattered."""
+    placed = place(documents, shards, key, name=name)
+    placed.hint("rebalance", name).write.partitionBy(name).parquet(path)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordfuse.llm.columns import free_name
+
 ROUNDS = 10
 #: Dates from 1700 to 2099 are 400 Gregorian years, which are 189 x 773 days.
 FIRST_DATE, DATE_HALVES, YEARS = "1700-01-01", (189, 773), 400
@@ -24,8 +26,10 @@ _TURNS = 100
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,}"
 CARD = r"(?<![\w.-])(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-]|\.\d)"
 # National numbers with spaces: 555 123 4567, 06 12 34 56 78, 020 7946 0958, 612 345 678, 612 34 56 78, 91 123 45 67.
-NATIONAL = r"(?<![\w+.,-])(?<!\d )(?:(?:1 )?\d{3} \d{3}[ -]\d{4}|0[1-9](?:[ .-]\d\d){4}|0[1-9]\d{1,3} \d{3,4}[ -]?\d{3,4}|[6-9]\d\d(?: \d{3}){2}|[6-9]\d\d(?: \d\d){3}|[89]\d \d{3} \d\d \d\d)(?![\w-]| \d|[.,]\d)"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?\d{3,4}[ .-]\d{3,4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\w-])|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)|" + NATIONAL
+# With a currency or unit beside them, they are amounts.
+_UNIT = r"(?! ?(?:[€$£¥%]|(?:EUR|USD|GBP|[Ee]uros?|[Dd]ollars?|d[oó]lares|pesos|km|kg|m²)(?!\w)))"
+NATIONAL = r"(?<![\w+.,-])(?<!\d )(?<![€$£¥] ?)(?:(?:1 )?\d{3} \d{3}[ -]\d{4}|0[1-9](?:[ .-]\d\d){4}|0[1-9]\d{1,3} \d{3,4}[ -]?\d{3,4}|[6-9]\d\d(?: \d{3}){2}|[6-9]\d\d(?: \d\d){3}|[89]\d \d{3} \d\d \d\d)(?![\w-]| \d|[.,]\d)" + _UNIT
+PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?\d{3,4}[ .-]\d{3,4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\w-])|(?<![\w+])\+(?=(?:\d[ .-]?){8,15}(?![ .-]?\d))\d{1,3}(?:[ .-]?\d{1,4}){2,6}(?!\w)|" + NATIONAL
 SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])"
 ADDRESS = r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\w|\.\d)"
 DATE = r"(?<![\w/.-])(?:\d{4}-\d\d?-\d\d?|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4})(?![\w/-]|\.\d)"
@@ -88,11 +92,22 @@ def _card(found: Column, key: str) -> Column:
 
 def _phone(found: Column, key: str) -> Column:
     digits = F.regexp_replace(found, r"\D", "")
-    kept = F.greatest(F.length(digits) - 10, F.lit(0))  # country code
+    kept = F.greatest(F.length(digits) - 9, F.lit(0))  # country code or 0, so that both forms of a number stay linked
     own = permuted_digits(F.substr(digits, kept + 1), key, "phone")
     return _let(F.concat(F.substr(digits, F.lit(1), kept), own), lambda w: _refill(found, w))
 
 
+def _social(digits: Column, key: str) -> Column:
+    """Another valid number: the permutation is repeated until it gives one, which keeps it a permutation."""
+    valid = lambda d: d.rlike("^(?!000|666|9)[0-9]{3}(?!00)[0-9]{2}(?!0000)[0-9]{4}$")
+
+    def turn(s: Column, _: Column) -> Column:
+        return F.when(s.done, s).otherwise(_let(permuted_digits(s.digits, key, "social"), lambda d: F.struct(d.alias("digits"), valid(d).alias("done"))))
+
+    start = F.struct(digits.alias("digits"), F.lit(False).alias("done"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_TURNS)), start, turn, lambda s: s.digits)
+
+
 def _address(found: Column, key: str) -> Column:
     part = [F.split(found, r"\.")[i].cast("int") for i in range(4)]
     side = F.lit(65536)
@@ -168,7 +183,7 @@ def pseudonym(found: Column, key: str) -> Column:
         F.when(whole("email"), _tag(F.lower(found), key, "email"))
         .when(whole("secret"), _secret(found, key))
         .when(whole("date"), _date(found, key))
-        .when(whole("social"), _let(permuted_digits(F.regexp_replace(found, r"\D", ""), key, "social"), lambda w: _refill(found, w)))
+        .when(whole("social"), _let(_social(F.regexp_replace(found, r"\D", ""), key), lambda w: _refill(found, w)))
         .when(whole("address"), _address(found, key))
         .when(whole("card"), _card(found, key))
         .otherwise(_phone(found, key))
@@ -183,12 +198,13 @@ def pseudonymize(documents: DataFrame, key: str, text: str = "text", count: str
     handled one by one, whatever they hold otherwise.
     """
     old = [c for c in documents.columns if c != count]
-    found = documents.select(*old, F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0)).alias("_found"))
-    new = found.withColumn("_new", F.when(F.size("_found") > 0, F.transform("_found", lambda m: pseudonym(m, key))))
+    parts, made = (free_name([*documents.columns, count], name) for name in ("found", "new"))
+    found = documents.select(*old, F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0)).alias(parts))
+    new = found.withColumn(made, F.when(F.size(parts) > 0, F.transform(parts, lambda m: pseudonym(m, key))))
     between = F.split(text, PERSONAL, -1)
-    joined = F.array_join(F.zip_with(between, "_new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    changed = F.size(F.filter(F.zip_with("_found", "_new", lambda a, b: a != b), lambda x: x))
+    joined = F.array_join(F.zip_with(between, made, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    changed = F.size(F.filter(F.zip_with(parts, made, lambda a, b: a != b), lambda x: x))
     return new.select(
-        *[F.when(F.size("_found") > 0, joined).otherwise(F.col(text)).alias(text) if c == text else F.col(c) for c in old],
-        F.when(F.size("_found") > 0, changed).otherwise(0).alias(count),
+        *[F.when(F.size(parts) > 0, joined).otherwise(F.col(text)).alias(text) if c == text else F.col(c) for c in old],
+        F.when(F.size(parts) > 0, changed).otherwise(0).alias(count),
     )

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordfuse.llm.columns import free_name
+from recordfuse.llm.id_filter import only
 from recordfuse.llm.shingles import windows, word_hashes
 from recordfuse.session import materialize
 
@@ -79,9 +81,10 @@ def text_statistics(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     return documents.select(doc_id, text).toDF("doc_id", "text").mapInArrow(run, schema)
 
 
-def base_failed() -> Column:
-    """Fewer than 50 words, or more than half of the words repeated."""
-    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+def base_failed(prefix: str = "") -> Column:
+    """Fewer than 50 words, or more than half of the words repeated; `prefix` leads to the counts."""
+    words = F.col(f"{prefix}n_words")
+    return (words < 50) | (100 * F.col(f"{prefix}n_repeat_words") > 50 * words)
 
 
 def ratios(counts: np.ndarray) -> np.ndarray:
@@ -164,6 +167,14 @@ def fit(counts: np.ndarray, good: np.ndarray) -> IsolationForest | None:
     return IsolationForest(forest.feature, forest.split, forest.child, float((scores[order][best] + below) / 2))
 
 
+def _fit_labelled(counted: DataFrame, labels: DataFrame) -> IsolationForest | None:
+    """A forest from the labelled documents among `counted` that keep the base rules, LABELLED at most."""
+    known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select(F.col("doc_id").alias("_labelled"), "quality")
+    sample = counted.where("NOT base_failed").join(known, F.col("doc_id") == F.col("_labelled")).orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(LABELLED)
+    rows = sample.select("quality", *COUNTS).toPandas().to_numpy(dtype=np.int64).reshape(-1, len(COUNTS) + 1)
+    return fit(rows[:, 1:], rows[:, 0] == 1) if len(rows) else None
+
+
 def judge(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, COUNTS, base_failed, anomaly, kept) per row of `documents`.
 
@@ -172,21 +183,39 @@ def judge(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text:
     null text has no words and fails. Repeated rows get repeated results.
     """
     counted = materialize(text_statistics(documents, doc_id, text).withColumn("base_failed", base_failed()))
-    known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select(F.col("doc_id").alias("_labelled"), "quality")
-    sample = counted.where("NOT base_failed").join(known, F.col("doc_id") == F.col("_labelled")).orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(LABELLED)
-    rows = sample.select("quality", *COUNTS).toPandas().to_numpy(dtype=np.int64).reshape(-1, len(COUNTS) + 1)
-    forest = fit(rows[:, 1:], rows[:, 0] == 1) if len(rows) else None
-    shared = documents.sparkSession.sparkContext.broadcast(forest)
+    shared = documents.sparkSession.sparkContext.broadcast(_fit_labelled(counted, labels))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            trees = shared.value
             counts = np.column_stack([batch.column(c).to_numpy() for c in COUNTS])
-            scores = trees.score(ratios(counts)) if trees else np.zeros(len(counts))
-            failed = batch.column("base_failed").to_numpy(zero_copy_only=False)
-            kept = ~failed & (scores <= (trees.limit if trees else np.inf))
+            scores, usual = _verdicts(shared.value, counts)
+            kept = usual & ~batch.column("base_failed").to_numpy(zero_copy_only=False)
             yield pa.record_batch([*batch.columns, pa.array(scores), pa.array(kept)], names=[*batch.schema.names, "anomaly", "kept"])
 
     kind = documents.schema[doc_id].dataType.simpleString()
     schema = f"doc_id {kind}, " + ", ".join(f"{c} long" for c in COUNTS) + ", base_failed boolean, anomaly double, kept boolean"
     return counted.mapInArrow(run, schema)
+
+
+def _verdicts(forest: IsolationForest | None, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Scores of documents and whether the forest lets them through."""
+    scores = forest.score(ratios(counts)) if forest else np.zeros(len(counts))
+    return scores, scores <= (forest.limit if forest else np.inf)
+
+
+def only_good(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of `documents` that `judge` would keep, unchanged. Each row is judged by its own text, whatever its
+    id; only the texts go through Python."""
+    rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    counted = text_statistics(only(rows, labels)).withColumn("base_failed", base_failed())
+    shared = documents.sparkSession.sparkContext.broadcast(_fit_labelled(counted, labels))
+
+    @F.arrow_udf("struct<" + ", ".join(f"{c}: long" for c in COUNTS) + ", usual: boolean>")
+    def judged(texts: pa.Array) -> pa.Array:
+        counts = np.array([text_counts(t.as_py()) for t in texts], dtype=np.int64).reshape(-1, len(COUNTS))
+        _, usual = _verdicts(shared.value, counts)
+        return pa.StructArray.from_arrays([*map(pa.array, counts.T), pa.array(usual)], names=[*COUNTS, "usual"])
+
+    found = free_name(documents.columns, "found")
+    kept = F.col(f"{found}.usual") & ~base_failed(f"{found}.")
+    return documents.withColumn(found, judged(text)).where(kept).drop(found)

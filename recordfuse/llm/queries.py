@@ -11,6 +11,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from recordfuse.llm import bpe, embedding_links, jaccard_join, language, lexical_search, link_trust, packing, placement, pseudonyms, quality, token_counts, token_files
 from recordfuse.session import scratch_path
@@ -38,8 +39,12 @@ def near_equal_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document."""
-    return placement.place(_table(spark, folder, "documents").select("doc_id"), SHARDS)
+    """All documents written by shard under the checkpoint folder; returns the shard that each was written to."""
+    path = scratch_path(spark, "shards")
+    documents = _table(spark, folder, "documents")
+    placement.write_shards(documents, SHARDS, path)
+    written = spark.read.schema(T.StructType([*documents.schema.fields, T.StructField("shard", T.StringType())])).parquet(path)
+    return written.select("doc_id", "shard")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ def test_links_equal_all_cosines(spark, monkeypatch):
     centres = rng.normal(size=(12, 16))
     x = np.concatenate([c + rng.normal(size=(n, 16)) * s for c, n, s in zip(centres, [200, 90, *[9] * 10], [0.2, 0.4, *[0.3] * 10], strict=True)] + [rng.normal(size=(100, 16))])
     rows = [(i * 3, v.tolist()) for i, v in enumerate(x)]
-    rows += [(1, None), (2, []), (4, [0.0] * 16), (5, [float("nan")] * 16), (7, [float("inf")] + [1.0] * 15), (8, [None] + [1.0] * 15), (10, [1.0, 2.0]), (11, rows[3][1]), rows[5], (None, rows[0][1])]
+    rows += [(1, None), (2, []), (4, [0.0] * 16), (5, [float("nan")] * 16), (7, [float("inf")] + [1.0] * 15), (8, [None] + [1.0] * 15), (10, [1.0, 2.0]), (13, [2.0, 4.1]), (14, [2.0, -1.0]), (16, [1.0]), (11, rows[3][1]), rows[5], (None, rows[0][1])]
     df = spark.createDataFrame([(i, v, "low") for i, v in rows], "vec_id long, embedding array<double>, root string").repartition(4)
     ids = np.array([i * 3 for i in range(len(x))] + [11])
     unit = np.concatenate((x, x[3:4]))
@@ -29,7 +29,7 @@ def test_links_equal_all_cosines(spark, monkeypatch):
             break
         label = new
     want = {int(i): (int(n), int(c), bool(i == c)) for i, n, c in zip(ids, near.sum(axis=1), label, strict=True)}
-    want |= {i: (0, i, True) for i in (1, 2, 4, 5, 7, 8, 10)} | {None: (0, None, False)}
+    want |= {i: (0, i, True) for i in (1, 2, 4, 5, 7, 8, 14, 16)} | {10: (1, 10, True), 13: (1, 10, False)} | {None: (0, None, False)}
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_embeddings(df).collect()}
     assert got == want
 
