@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordfuse.llm import jaccard_join, language, packing, pseudonyms, quality
-from recordfuse.llm.id_filter import without
+from recordfuse.llm.columns import free_name
 from recordfuse.llm.queries import EXAMPLE_KEY
 from recordfuse.session import materialize
 
@@ -25,8 +25,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that break a base rule or look unlike those labelled as good."""
-    judged = quality.judge(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return without(docs, materialize(judged.where("NOT kept").select("doc_id")))
+    return quality.only_good(docs, spark.read.parquet(f"{folder}/labels.parquet"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,8 +35,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put pseudonyms in place of personal data."""
-    changed = pseudonyms.pseudonymize(docs, EXAMPLE_KEY, count="_changed")
-    length = F.when(F.col("_changed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    count = free_name(docs.columns, "changed")
+    changed = pseudonyms.pseudonymize(docs, EXAMPLE_KEY, count=count)
+    length = F.when(F.col(count) > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return changed.withColumn("n_chars", length).select(docs.columns)
 
 
