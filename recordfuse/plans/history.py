@@ -30,17 +30,22 @@ class CompanyHistory:
         self._changes_path = os.path.join(path, "changes")
         self._crawls_path = os.path.join(path, "crawls")
 
+    def _recorded(self) -> list[int]:
+        """The recorded crawls, one for each complete `add`."""
+        if not path_exists(self.spark, self._crawls_path):
+            return []
+        return [r.crawl for r in self.spark.read.schema("crawl int").parquet(self._crawls_path).distinct().collect()]
+
     def last_crawl(self) -> int | None:
         """The newest recorded crawl."""
-        if not path_exists(self.spark, self._crawls_path):
-            return None
-        return self.spark.read.schema("crawl int").parquet(self._crawls_path).agg(F.max("crawl")).first()[0]
+        return max(self._recorded(), default=None)
 
     def _changes(self) -> DataFrame:
-        last = self.last_crawl()
-        if last is None:
+        """The changes of recorded crawls; a stopped run may have left others."""
+        recorded = self._recorded()
+        if not recorded:
             return self.spark.createDataFrame([], _CHANGES)
-        return self.spark.read.schema(_CHANGES).parquet(self._changes_path).where(F.col("crawl") <= last)
+        return self.spark.read.schema(_CHANGES).parquet(self._changes_path).where(F.col("crawl").isin(recorded))
 
     def add(self, sources: C.Sources, crawl: int, opts: C.CompanyOptions = C.DEFAULT) -> bool:
         """Add a full crawl of the three sources. Crawls are numbered upwards; one that is not newer than

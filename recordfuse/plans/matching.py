@@ -58,7 +58,7 @@ def fit(patterns: np.ndarray, pairs: np.ndarray) -> MatchModel:
     return model
 
 
-def _prepared(normalized: DataFrame, *more: str) -> DataFrame:
+def prepared(normalized: DataFrame, *more: str) -> DataFrame:
     """Distinct compared values with their number of rows; stored, so that joins on hot values can be split."""
     values = {"name": F.lower("name"), "phone": last_digits("phone")}
     columns = [values.get(f, F.col(f)).alias(f) for f in FIELDS]
@@ -68,8 +68,8 @@ def _prepared(normalized: DataFrame, *more: str) -> DataFrame:
 def candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct candidate pairs with the state of each field and the number of row pairs they stand for."""
     sources, opts = C.Sources.from_folder(spark, folder), C.CompanyOptions(blanks_as_null=True)
-    d = _prepared(C.normalized_directory(sources.directory, opts)).alias("d")
-    s = _prepared(C.normalized_social(sources.social, opts), "link").alias("s")
+    d = prepared(C.normalized_directory(sources.directory, opts)).alias("d")
+    s = prepared(C.normalized_social(sources.social, opts), "link").alias("s")
     same = {f: F.col(f"d.{f}") == F.col(f"s.{f}") for f in FIELDS}
     by_phone = d.join(s, same["phone"])
     by_name = d.join(s, same["domain"] & same["name"]).where(~F.coalesce(same["phone"], F.lit(False)))
