@@ -13,9 +13,11 @@ from recordfuse.plans.company import COUNT
 from recordfuse.session import materialize
 
 COLUMNS = ("city", "country_code", "country_name", "region_code", "region_name", "zip_code")
+SOURCES = ("directory", "social")
 #: Per cent of the rows that may break a dependency.
 BREAKING = 1
-_SETS = [s for n in range(1, len(COLUMNS)) for s in combinations(COLUMNS, n)]
+_KEYS = ["source", "determinants", "determined", "given"]
+_RULE = "source string, determinants string, determined string, rows long, breaking_rows long"
 
 
 def _places(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,38 +36,53 @@ def _candidate(names: tuple[str, ...], column: str) -> Column:
     return F.when(F.least(*[F.col(c).isNotNull() for c in (*names, column)]), found)
 
 
-def _value_counts(places: DataFrame) -> DataFrame:
-    """For every set, column outside it and values of the set: the rows with each value of the column."""
-    every = F.array(*[_candidate(s, c) for s in _SETS for c in COLUMNS if c not in s])
+def _value_counts(places: DataFrame, candidates: list[tuple[tuple[str, ...], str]]) -> DataFrame:
+    """For every candidate (set, column) and values of the set: the rows with each value of the column."""
+    every = F.array(*[_candidate(names, column) for names, column in candidates])
     found = places.select("source", COUNT, F.explode(every).alias("c")).where("c IS NOT NULL").select("source", COUNT, "c.*")
-    return found.groupBy("source", "determinants", "determined", "given", "value").agg(F.sum(COUNT).alias("n"))
+    return found.groupBy(*_KEYS, "value").agg(F.sum(COUNT).alias("n"))
 
 
-def _dependencies(counts: DataFrame) -> DataFrame:
-    given = counts.groupBy("source", "determinants", "determined", "given").agg(F.sum("n").alias("rows"), F.max("n").alias("kept"))
-    every = given.groupBy("source", "determinants", "determined").agg(F.sum("rows").alias("rows"), (F.sum("rows") - F.sum("kept")).alias("breaking_rows"))
-    # one row at most for each source, set and column, whatever the size of the tables
-    holds = materialize(every.where(100 * F.col("breaking_rows") <= BREAKING * F.col("rows")).coalesce(1))
-    a, b = holds.alias("a"), holds.alias("b")
-    split = lambda c: F.split(c, ",")
-    part = (F.col("a.determinants") != F.col("b.determinants")) & (F.size(F.array_except(split("b.determinants"), split("a.determinants"))) == 0)
-    same = (F.col("a.source") == F.col("b.source")) & (F.col("a.determined") == F.col("b.determined"))
-    return a.join(b, same & part, "left_anti")
+def _dependencies(places: DataFrame) -> list[tuple[str, str, str, int, int]]:
+    """(source, determinants, determined, rows, breaking_rows) of each dependency.
+
+    Sets are tried from the smallest on. A set with a part that determines the column already is not tried for it,
+    which leaves few of the larger sets. There are at most some hundred results, whatever the size of the tables.
+    """
+    holds: list[tuple[str, str, str, int, int]] = []
+
+    def known(source: str, names: tuple[str, ...], column: str) -> bool:
+        return any(r[0] == source and r[2] == column and set(r[1].split(",")) < set(names) for r in holds)
+
+    for size in range(1, len(COLUMNS)):
+        possible = [(names, column) for names in combinations(COLUMNS, size) for column in COLUMNS if column not in names]
+        tried = [c for c in possible if not all(known(source, *c) for source in SOURCES)]
+        if not tried:
+            break
+        given = _value_counts(places, tried).groupBy(*_KEYS).agg(F.sum("n").alias("rows"), F.max("n").alias("kept"))
+        breaking = F.sum("rows") - F.sum("kept")
+        every = given.groupBy(*_KEYS[:3]).agg(F.sum("rows").alias("rows"), breaking.alias("breaking_rows"))
+        found = every.where(100 * F.col("breaking_rows") <= BREAKING * F.col("rows")).collect()
+        holds += [tuple(r) for r in found if not known(r.source, tuple(r.determinants.split(",")), r.determined)]
+    return holds
 
 
 def approximate_dependencies(spark: SparkSession, folder: str) -> DataFrame:
     """The smallest sets of place columns that determine another one in all but BREAKING per cent of a source's rows,
     with the rows that have values in all of them and how many would have to go for the rule to hold exactly."""
-    return _dependencies(_value_counts(_places(spark, folder))).select("source", "determinants", "determined", "rows", "breaking_rows")
+    return spark.createDataFrame(_dependencies(_places(spark, folder)), _RULE)
 
 
 def dependency_breaking_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The values that break each of these dependencies: what the set says, the value found, the value that most rows
     with the same set have (of equally frequent ones the smallest), and the number of rows."""
-    counts = materialize(_value_counts(_places(spark, folder)))
-    rules = _dependencies(counts).select("source", "determinants", "determined")
-    own = counts.join(F.broadcast(rules), ["source", "determinants", "determined"])  # a few hundred rules at most
-    keys = ["source", "determinants", "determined", "given"]
-    usual = own.groupBy(*keys).agg(F.min(F.struct((-F.col("n")).alias("n"), "value")).getField("value").alias("usual_value"))
-    broken = own.join(usual, keys).where("value <> usual_value")
-    return broken.select("source", "determinants", "determined", F.array_join("given", " | ").alias("given"), "value", "usual_value", F.col("n").alias("rows"))
+    places = _places(spark, folder)
+    rules = _dependencies(places)
+    wanted = sorted({(tuple(r[1].split(",")), r[2]) for r in rules})
+    if not wanted:
+        return spark.createDataFrame([], "source string, determinants string, determined string, given string, value string, usual_value string, rows long")
+    holds = F.broadcast(spark.createDataFrame(rules, _RULE).select(*_KEYS[:3]))
+    own = materialize(_value_counts(places, wanted).join(holds, _KEYS[:3]))
+    usual = own.groupBy(*_KEYS).agg(F.min(F.struct((-F.col("n")).alias("n"), "value")).getField("value").alias("usual_value"))
+    broken = own.join(usual, _KEYS).where("value <> usual_value")
+    return broken.select(*_KEYS[:3], F.array_join("given", " | ").alias("given"), "value", "usual_value", F.col("n").alias("rows"))
