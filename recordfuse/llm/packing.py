@@ -24,6 +24,8 @@ END_ID = 0
 TOKENIZER = "byte_bpe_50k.json"
 #: Rests packed together by a task.
 LOT = 16_384
+#: Rows that a task hands over at once.
+ROWS = 2048
 
 
 class RoomTree:
@@ -113,13 +115,14 @@ def pack(
             kinds = [id_type, *[pa.int64()] * 6, pa.binary()]
             return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
-        def packed() -> pa.RecordBatch:
+        def packed() -> Iterator[pa.RecordBatch]:
             nonlocal following
             sequences, offsets, count = best_fit([r[2] for r in rests], length)
-            out = rows([(*r[:5], following + s, o, r[5]) for r, s, o in zip(rests, sequences, offsets, strict=True)])
+            placed = [(*r[:5], following + s, o, r[5]) for r, s, o in zip(rests, sequences, offsets, strict=True)]
             following += count
             rests.clear()
-            return out
+            for at in range(0, len(placed), ROWS):
+                yield rows(placed[at : at + ROWS])
 
         for batch in batches:
             id_type = batch.column(0).type
@@ -140,9 +143,9 @@ def pack(
                     yield rows(full)
                     full.clear()
                 if len(rests) >= LOT:
-                    yield packed()
+                    yield from packed()
         if rests:
-            yield packed()
+            yield from packed()
 
     kind = documents.schema[doc_id].dataType.simpleString()
     schema = f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
