@@ -18,18 +18,30 @@ from recordfuse.llm.queries import EXAMPLE_KEY
 from recordfuse.session import materialize
 
 
+#: Documents that Spark hands to Python at once. Its default of 10,000 whole texts takes much memory on both sides.
+BATCH_ROWS = 1000
+
+
+def _small_batches(spark: SparkSession) -> None:
+    """Set the session to batches of BATCH_ROWS documents."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those unlike every language that the corpus names."""
+    _small_batches(spark)
     return language.in_known_language(docs)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that break a base rule or look unlike those labelled as good."""
+    _small_batches(spark)
     return quality.only_good(docs, spark.read.parquet(f"{folder}/labels.parquet"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    _small_batches(spark)
     return jaccard_join.drop_near_duplicates(docs)
 
 
@@ -43,6 +55,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents, placed in training sequences."""
+    _small_batches(spark)
     return packing.pack(docs)
 
 
