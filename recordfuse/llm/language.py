@@ -157,8 +157,9 @@ def in_known_language(documents: DataFrame, text: str = "text", language: str =
         return pa.array(found, pa.struct([("lang", pa.string()), ("score", pa.float64()), ("size", pa.int32())]))
 
     known = documents.where(F.col(language).isNotNull()).select(F.col(language).alias("own"), scored(text).alias("found"))
-    least = F.percentile_approx("found.score", LEAST_LIKELY, 100_000)
-    limits = {r[0]: r[1] for r in known.where("found.lang = own").groupBy("found.size").agg(least).collect()}  # one for each doubling
+    own_score = F.when(F.expr("found.lang = own"), F.col("found.score"))  # a filter on `found` would score each text twice
+    least = known.groupBy("found.size").agg(F.percentile_approx(own_score, LEAST_LIKELY, 100_000))
+    limits = {size: limit for size, limit in least.collect() if limit is not None}  # one for each doubling
     found = free_name(documents.columns, "found")
     every = [limits[min(limits, key=lambda known: abs(known - size))] if limits else 0.0 for size in range(64)]
     limit = F.element_at(F.array(*map(F.lit, every)), F.col(f"{found}.size") + 1)
