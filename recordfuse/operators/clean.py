@@ -57,10 +57,6 @@ def _single_keys(df: DataFrame, key: str, count_col: str | None) -> DataFrame:
     return key_frequency(df, key, "_rows", count_col).where(F.col("_rows") == 1).select(key)
 
 
-def _shared_keys(df: DataFrame, key: str, count_col: str | None) -> DataFrame:
-    return key_frequency(df, key, "_rows", count_col).where(F.col("_rows") > 1).select(key)
-
-
 def drop_ambiguous(df: DataFrame, key: str, identifier: str, count_col: str | None = None) -> DataFrame:
     """Drop rows whose key is NULL, and rows whose identifier is NULL while their key is
     carried by more than one row. A lone nameless row stays; two nameless rows on one key
@@ -114,8 +110,10 @@ def quarantine(
         return missing.unionByName(shaped(present.where(~has_dot(key)), INVALID_KEY))
     named_invalid = present.where(F.col(identifier).isNotNull() & ~has_dot(key))
     nameless = present.where(F.col(identifier).isNull())
-    shared = nameless.join(_shared_keys(df, key, count_col), key, "left_semi")
-    lone_invalid = nameless.where(~has_dot(key)).join(_single_keys(df, key, count_col), key, "left_semi")
+    # Stored, so that one count serves both joins and the nameless rows of a hot key can be split.
+    counts = materialize(nameless.select(key).distinct().join(key_frequency(df, key, "_rows", count_col), key))
+    shared = nameless.join(counts.where("_rows > 1"), key, "left_semi")
+    lone_invalid = nameless.where(~has_dot(key)).join(counts.where("_rows = 1"), key, "left_semi")
     return (
         missing.unionByName(shaped(shared, NAMELESS_SHARED))
         .unionByName(shaped(named_invalid, INVALID_KEY))

@@ -45,8 +45,8 @@ def expand(df: DataFrame, count_col: str, spread: bool = True) -> DataFrame:
     """Replace each row by `count_col` copies of itself and drop the count column.
 
     Counts are first cut into chunks of at most EXPAND_CHUNK_ROWS; with `spread` the
-    chunks are hash-partitioned on the row and chunk number before expansion, so a huge
-    group of copies is written by many tasks rather than one.
+    chunks are dealt to tasks of even size before expansion, so a huge group of copies, or very
+    many equal rows with small counts, is written by many tasks rather than one.
     """
     data_cols = [c for c in df.columns if c != count_col]
     n = F.col(count_col)
@@ -54,7 +54,7 @@ def expand(df: DataFrame, count_col: str, spread: bool = True) -> DataFrame:
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / EXPAND_CHUNK_ROWS).cast("long")))
     ).withColumn("_take", F.least(F.lit(EXPAND_CHUNK_ROWS).cast("long"), n - F.col("_chunk") * EXPAND_CHUNK_ROWS))
     if spread:
-        chunked = chunked.repartition(F.xxhash64(*data_cols, "_chunk"))
+        chunked = chunked.hint("rebalance", *map(F.col, data_cols), F.col("_chunk"))
     return chunked.select(
         *data_cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_take"))).alias("_copy")
     ).drop("_copy")

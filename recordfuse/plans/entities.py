@@ -22,8 +22,10 @@ MIN_PHONE_DIGITS = 7
 
 
 def _star_edges(memberships: DataFrame, group: str, member: str) -> DataFrame:
-    """Edges (src, dst) joining every member of a group to the group's smallest member."""
-    smallest = memberships.groupBy(group).agg(F.min(member).alias("_hub"))
+    """Edges (src, dst) joining every member of a group to the group's smallest member. Both are stored
+    first: adaptive execution splits a hot group only if no side is an aggregate."""
+    memberships = materialize(memberships)
+    smallest = materialize(memberships.groupBy(group).agg(F.min(member).alias("_hub")))
     return memberships.join(smallest, group).select(F.col(member).alias("src"), F.col("_hub").alias("dst")).where(
         F.col("src") != F.col("dst")
     )

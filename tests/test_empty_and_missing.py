@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from recordfuse.operators.clean import with_key_frequency
+from recordfuse.operators.clean import quarantine, with_key_frequency
 from recordfuse.operators.graph import component_labels
 from recordfuse.plans import reports
+from recordfuse.plans.entities import _star_edges
 from recordfuse.plans.job import SourcePaths, read_sources
 from recordfuse.sources.schema import MissingColumnsError
 from tests.helpers import TABLES
@@ -50,9 +52,10 @@ def test_hot_key_partitions_are_split(spark):
         spark.conf.set(k, v)
     try:
         rows = spark.range(0, 60_000, 1, 16).selectExpr("if(id % 3 = 0, 'hot', concat('k', id)) AS key", "uuid() AS filler")
-        counted = with_key_frequency(rows, "key")
-        counted.collect()
-        assert "skew=true" in counted._jdf.queryExecution().executedPlan().toString()
+        nameless = rows.select("key", F.when(F.col("key") != "hot", F.col("filler")).alias("name"), F.col("filler").alias("note"))
+        for split in (with_key_frequency(rows, "key"), _star_edges(rows, "key", "filler"), quarantine(nameless, "key", "name", "note")):
+            split.collect()
+            assert "skew=true" in split._jdf.queryExecution().executedPlan().toString()
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
