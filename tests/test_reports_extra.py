@@ -174,6 +174,34 @@ def test_words_stay_apart_with_many_labels(spark):
     assert len(found) == 500 and sum(r.predicted_category == r.text.replace("shop word", "label") for r in found) > 400
 
 
+def test_scoring_stores_no_row_for_each_text_and_label(spark, monkeypatch):
+    sizes = []
+
+    def counting(df):
+        stored = materialize(df)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(prediction, "materialize", counting)
+    companies = spark.range(200).select(
+        F.concat(F.lit("shop word"), "id").alias("text"), F.array(F.concat(F.lit("label"), "id")).alias("labels"), F.lit(1).alias(C.COUNT)
+    )
+    model, labels = prediction.fit_category_model(companies)
+    texts = ["", "shop", "shop shop word7", "word7 word8 other", *[f"shop word{i}" for i in range(100)]]
+    found = prediction.predict_categories(model, labels, spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert max(sizes) <= 400
+
+    gains, known = {}, labels.collect()
+    for r in model.collect():
+        gains[r.word, r.label] = r.gain
+    places = {r.text: r.words for r in spark.createDataFrame([(t,) for t in texts], "text string").select("text", prediction._words().alias("words")).collect()}
+    for row in found:
+        scores = {r.label: r.prior + sum(gains.get((w, r.label), 0.0) - r.cost for w in places[row.text]) for r in known}
+        best = max(scores.values())
+        assert abs(scores[row.predicted_category] - best) < 1e-9
+        assert abs(row.confidence - 1 / sum(math.exp(s - best) for s in scores.values())) < 1e-9
+
+
 def test_lineage_rows_are_the_fused_rows_with_their_records(spark, data_root):
     folder = _folder(data_root, "odd")
     lineage = reports.linked_record_lineage(spark, folder)
