@@ -14,10 +14,13 @@ pattern q, the rule holds exactly when the two rows agree on the fields present
 (p AND q). Each left row is therefore emitted once per possible right pattern q, keyed on
 (key, p, q, its values on p AND q), and each right row once per possible left pattern p,
 keyed the same way. Only the patterns the other side actually has on the same key are
-emitted, so most rows produce a single probe. An equi-join on that key returns exactly the pairs that satisfy the
+emitted. An equi-join on that key returns exactly the pairs that satisfy the
 field rules, each once, so the work grows with the number of linked pairs, and hot keys are
 split by value rather than tested pairwise. Either-or groups are applied as a residual
 filter on those candidates.
+
+Keys that few rows of one side carry, which are nearly all, need no probes: their pairs are
+tested directly, with fewer comparisons per row than a row could have probes.
 """
 
 from __future__ import annotations
@@ -108,17 +111,19 @@ def _probes(base: DataFrame, patterns: DataFrame, k: int, extra: list[str], side
     return exploded.select(f"{side}_id", "_key", "_lp", "_rp", *masked, *extra)
 
 
-def key_patterns(lbase: DataFrame, rbase: DataFrame) -> DataFrame:
-    """Per key present on both sides, the distinct null patterns of each side (at most 2^k
-    values each), from one partially aggregated pass over both sides."""
+def key_patterns(lbase: DataFrame, rbase: DataFrame, direct_rows: int) -> DataFrame:
+    """Per key that more than `direct_rows` rows of each side carry, the distinct null patterns of
+    each side (at most 2^k values each), from one partially aggregated pass over both sides."""
     tagged = lbase.select("_key", F.lit(True).alias("_left"), F.col("_lp").alias("_p")).unionByName(
         rbase.select("_key", F.lit(False).alias("_left"), F.col("_rp").alias("_p"))
     )
     sets = tagged.groupBy("_key").agg(
         F.collect_set(F.when(F.col("_left"), F.col("_p"))).alias("_l_patterns"),
         F.collect_set(F.when(~F.col("_left"), F.col("_p"))).alias("_r_patterns"),
+        F.count_if("_left").alias("_l_rows"),
+        F.count_if(~F.col("_left")).alias("_r_rows"),
     )
-    return sets.where((F.size("_l_patterns") > 0) & (F.size("_r_patterns") > 0))
+    return sets.where(F.least("_l_rows", "_r_rows") > direct_rows).drop("_l_rows", "_r_rows")
 
 
 def link_pairs(
@@ -127,13 +132,14 @@ def link_pairs(
     rules: LinkRules,
     left_id: str,
     right_id: str,
+    direct_rows: int | None = None,
 ) -> DataFrame:
-    """All (left_id, right_id) pairs that satisfy `rules`, found by a null-pattern keyed
-    equi-join (see the module notes). Ids must be unique within each table.
+    """All (left_id, right_id) pairs that satisfy `rules`, without testing all pairs of a hot key
+    (see the module notes). Ids must be unique within each table.
 
-    Each row is emitted once per null pattern that the other side actually has on the same
-    key, so a key carried by one row on each side costs one probe per side, while a hot key
-    costs at most 2^k probes per row, each keyed by value.
+    Keys that at most `direct_rows` rows of one side carry (2^k by default) are joined directly. On
+    the other keys each row is emitted once per null pattern that the other side actually has there,
+    at most 2^k times, keyed by value.
     """
     lfields = [a for a, _ in rules.fields]
     rfields = [b for _, b in rules.fields]
@@ -141,19 +147,26 @@ def link_pairs(
     rextra = sorted({b for g in rules.either for _, b in g})
     lbase = _base(left, left_id, rules.key[0], lfields, lextra, "l")
     rbase = _base(right, right_id, rules.key[1], rfields, rextra, "r")
-    patterns = materialize(key_patterns(lbase, rbase))  # stored, so that the joins with hot keys can be split
     k = len(lfields)
+    patterns = materialize(key_patterns(lbase, rbase, 1 << k if direct_rows is None else direct_rows))  # stored, so that the joins with hot keys can be split
+
+    same_key = F.col("l._key") == F.col("r._key")
+    agreeing = same_key
+    for i in range(k):
+        agreeing = agreeing & compatible(F.col(f"l._lv{i}"), F.col(f"r._rv{i}"))
+    hot = patterns.select("_key")
+    direct = lbase.join(hot, "_key", "left_anti").alias("l").join(rbase.join(hot, "_key", "left_anti").alias("r"), agreeing)
+
     lp = _probes(lbase, patterns.select("_key", "_r_patterns"), k, lextra, "l").alias("l")
     rp = _probes(rbase, patterns.select("_key", "_l_patterns"), k, rextra, "r").alias("r")
-    cond = (F.col("l._key") == F.col("r._key")) & (F.col("l._lp") == F.col("r._lp")) & (
-        F.col("l._rp") == F.col("r._rp")
-    )
+    same_probe = same_key & (F.col("l._lp") == F.col("r._lp")) & (F.col("l._rp") == F.col("r._rp"))
     for i in range(k):
-        cond = cond & F.col(f"l._m{i}").eqNullSafe(F.col(f"r._m{i}"))
-    joined = lp.join(rp, cond, "inner")
-    if rules.either:
-        joined = joined.where(_qualified_groups(rules))
-    return joined.select(F.col("l.l_id").alias(left_id), F.col("r.r_id").alias(right_id))
+        same_probe = same_probe & F.col(f"l._m{i}").eqNullSafe(F.col(f"r._m{i}"))
+    probed = lp.join(rp, same_probe)
+
+    ids = [F.col("l.l_id").alias(left_id), F.col("r.r_id").alias(right_id)]
+    groups = _qualified_groups(rules)
+    return direct.where(groups).select(*ids).unionByName(probed.where(groups).select(*ids))
 
 
 def _qualified_groups(rules: LinkRules) -> Column:

@@ -46,18 +46,21 @@ def expand(df: DataFrame, count_col: str, spread: bool = True) -> DataFrame:
 
     Counts are first cut into chunks of at most EXPAND_CHUNK_ROWS; with `spread` the
     chunks are dealt to tasks of even size before expansion, so a huge group of copies, or very
-    many equal rows with small counts, is written by many tasks rather than one.
+    many equal rows with small counts, is written by many tasks rather than one. Rows that stand
+    for themselves alone, usually nearly all, stay where they are.
     """
     data_cols = [c for c in df.columns if c != count_col]
     n = F.col(count_col)
-    chunked = df.withColumn(
+    repeated = df.where(n != 1) if spread else df
+    chunked = repeated.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / EXPAND_CHUNK_ROWS).cast("long")))
     ).withColumn("_take", F.least(F.lit(EXPAND_CHUNK_ROWS).cast("long"), n - F.col("_chunk") * EXPAND_CHUNK_ROWS))
     if spread:
         chunked = chunked.hint("rebalance", *map(F.col, data_cols), F.col("_chunk"))
-    return chunked.select(
+    copies = chunked.select(
         *data_cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_take"))).alias("_copy")
     ).drop("_copy")
+    return df.where(n == 1).select(*data_cols).unionByName(copies) if spread else copies
 
 
 def weighted_count(count_col: str) -> Column:

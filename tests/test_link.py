@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordfuse.operators.link import link_pairs, plain_link
+from recordfuse.operators.multiplicity import expand
 from recordfuse.plans import company as C
 from tests.helpers import multiset
 
@@ -46,6 +47,43 @@ def test_pattern_link_equals_direct_condition(spark, seed, strict):
     assert sum(want.values()) > 0
 
 
+@pytest.mark.parametrize("direct_rows", [0, 5, 1000])
+def test_hot_and_rare_keys_give_the_same_pairs(spark, direct_rows):
+    rng = random.Random(4)
+    dcols = ["name", "zip_code", "address", "phone", "city", "country_name", "country_code", "region_name", "region_code"]
+    left_rows, right_rows = _random_rows(rng, 60, dcols, "domain"), _random_rows(rng, 50, dcols, "domain")
+    for row in left_rows[:12] + right_rows[:4]:
+        row["domain"] = "rare.example"
+    left = _frame(spark, left_rows, dcols, "domain", "d_").withColumnRenamed("id", "l")
+    right = _frame(spark, right_rows, dcols, "domain", "s_").withColumnRenamed("id", "r")
+    got = multiset(link_pairs(left, right, C.DIRECTORY_SOCIAL_RULES, "l", "r", direct_rows).collect())
+    assert got == multiset(plain_link(left, right, C.DIRECTORY_SOCIAL_RULES, "inner").select("l", "r").collect())
+
+
+def test_rows_without_a_side_do_not_meet_in_one_task(spark):
+    ids = spark.range(2000).select(
+        F.struct(F.col("id").alias("a"), F.col("id").alias("b")).alias("d_id"), F.lit(None).cast("struct<a:bigint,b:bigint>").alias("w_id")
+    )
+    table = ids.limit(500).select(F.col("d_id").alias("w_id"), F.lit("x").alias("w_tld"))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        rows = C._attach(ids, table, "w_id").groupBy(F.spark_partition_id(), "w_tld").count().collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum(r["count"] for r in rows) == 2000 and all(r["w_tld"] is None for r in rows)
+    assert max(r["count"] for r in rows) < 1000
+
+
+def test_rows_without_copies_stay_in_their_task(spark):
+    rows = spark.range(0, 400, 1, 4).select("id", F.spark_partition_id().alias("task"), F.when(F.col("id") == 7, 3).otherwise(1).alias("n"))
+    got = expand(rows, "n").select("id", "task", F.spark_partition_id().alias("now")).collect()
+    assert sorted(r["id"] for r in got) == sorted([*range(400), 7, 7])
+    assert all(r["task"] == r["now"] for r in got if r["id"] != 7)
+
+
 def test_website_rules_equal_direct_condition(spark):
     rng = random.Random(7)
     acols = ["city", "phone", "country_name", "region_name", "name"]
