@@ -37,15 +37,24 @@ def linked_rows_by_rule_variant(spark: SparkSession, folder: str) -> DataFrame:
     """For each corrected option, the rows of its fused table and how many it gains and loses against
     the default one. Rows are compared by content id, in one grouping for all variants."""
     sources = Sources.from_folder(spark, folder)
-    collapsed = C.collapsed_sources(sources)
-    counts = None
+    names = ("default", *VARIANTS)
+    # Variants over the same cleaned rows mostly link the same records, which are fused once for all of them.
+    inputs: dict[bool, list[str]] = {False: [], True: []}
     for name, opts in {"default": C.DEFAULT, **VARIANTS}.items():
-        inputs = C.collapsed_sources(sources, opts) if opts.blanks_as_null else collapsed
-        table = C.fused(C.linked_rows(inputs, opts), opts).select(
-            content_id(C.MASTER_COLUMNS).alias("row"), *[(F.col(COUNT) if v == name else F.lit(0)).cast("long").alias(v) for v in ("default", *VARIANTS)]
-        )
+        inputs[opts.blanks_as_null].append(name)
+    counts = None
+    for blanks_as_null, variants in inputs.items():
+        collapsed = C.collapsed_sources(sources, CompanyOptions(blanks_as_null=blanks_as_null))
+        ids = None
+        for name in variants:
+            linked = C.linked_ids(collapsed, VARIANTS.get(name, C.DEFAULT)).select("*", *[F.lit(int(v == name)).alias(v) for v in names])
+            ids = linked if ids is None else ids.unionByName(linked)
+        if len(variants) > 1:
+            ids = materialize(ids.groupBy("d_id", "s_id", "w_id").agg(*[F.max(v).alias(v) for v in names]))
+        rows = C.attach_sides(ids, collapsed)
+        table = C.fused(rows, extra=names).select(content_id(C.MASTER_COLUMNS).alias("row"), *[(F.col(v) * F.col(COUNT)).alias(v) for v in names])
         counts = table if counts is None else counts.unionByName(table)
-    per_row = counts.groupBy("row").agg(*[F.sum(v).alias(v) for v in ("default", *VARIANTS)])
+    per_row = counts.groupBy("row").agg(*[F.sum(v).alias(v) for v in names])
     more = {v: F.col(v) - F.col("default") for v in VARIANTS}
     totals = per_row.agg(
         *[
