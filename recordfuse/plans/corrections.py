@@ -80,17 +80,12 @@ def domain_canonical_forms(spark: SparkSession, folder: str) -> DataFrame:
         social=c.social.withColumn("s_domain", canonical_domain("s_domain")),
         website=c.website.withColumn("w_root_domain", canonical_domain("w_root_domain")),
     )
+    now = C.linked_ids(c).select("*", F.lit(1).alias("now"), F.lit(0).alias("then"))
+    then = C.linked_ids(by_form).select("*", F.lit(0).alias("now"), F.lit(1).alias("then"))
+    ids = materialize(now.unionByName(then).groupBy("d_id", "s_id", "w_id").agg(F.max("now").alias("now"), F.max("then").alias("then")))
     domain = F.coalesce("d_domain", "s_domain", "w_root_domain")
-
-    def links(tables: C.Collapsed, form: F.Column, spelling: F.Column, now: int) -> DataFrame:
-        return C.linked_rows(tables).select(
-            form.alias("domain"), "d_id", "s_id", "w_id", COUNT, spelling.alias("spelling"), F.lit(now).alias("now"), F.lit(1 - now).alias("then")
-        )
-
-    both = links(c, canonical_domain(domain), domain, 1).unionByName(links(by_form, domain, F.lit(None).cast("string"), 0))
-    rows = both.groupBy("domain", "d_id", "s_id", "w_id").agg(
-        F.max(COUNT).alias(COUNT), F.max("spelling").alias("spelling"), F.max("now").alias("now"), F.max("then").alias("then")
-    )
+    spelling = F.when(F.col("now") == 1, domain).alias("spelling")
+    rows = C.attach_sides(ids, c).select(canonical_domain(domain).alias("domain"), spelling, "now", "then", COUNT)
     return rows.groupBy("domain").agg(
         F.countDistinct("spelling").alias("spellings"),
         _total(F.col(COUNT) * F.col("now")).alias("linked_rows"),
