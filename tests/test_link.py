@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from recordfuse.operators.link import link_pairs, plain_link
 from recordfuse.operators.multiplicity import expand
 from recordfuse.plans import company as C
+from recordfuse.session import materialize
 from tests.helpers import multiset
 
 VALUES = [None, None, "a", "b", "", "A"]
@@ -116,6 +117,31 @@ def test_every_cleaned_record_is_in_a_linked_row(spark, data_root):
         assert missing.count() == 0
 
 
+@pytest.mark.parametrize("option", [None, "blanks_as_null", "strict_either", "website_anchor_fallback"])
+def test_busy_and_other_domains_link_alike(spark, data_root, monkeypatch, option):
+    opts = C.CompanyOptions(**({option: True} if option else {}))
+    sources = C.Sources.from_folder(spark, f"{data_root}/odd")
+    want = multiset(expand(C.linked_rows(C.collapsed_sources(sources, opts), opts), C.COUNT).collect())
+    for rows in (2, 10**6):
+        monkeypatch.setattr(C, "DIRECT_ROWS", rows)
+        assert multiset(expand(C.linked_sources(sources, opts), C.COUNT).collect()) == want
+
+
+def test_texts_are_stored_for_busy_domains_only(spark, data_root, monkeypatch):
+    stored = []
+
+    def storing(df):
+        if "d_text" in df.columns:
+            stored.extend(r["d_domain"] for r in df.where("d_domain IS NOT NULL").select("d_domain").collect())
+        return materialize(df)
+
+    monkeypatch.setattr(C, "materialize", storing)
+    sources = C.Sources.from_folder(spark, f"{data_root}/sf0.01")
+    assert C.company_master(sources).count() > 0
+    rows = C.normalized_directory(sources.directory).groupBy("domain").count()
+    assert 0 < len(set(stored)) < rows.where("count > 20").count() + 1
+
+
 def test_result_does_not_depend_on_partitioning(spark, data_root):
     folder = f"{data_root}/sf0.001"
     before = spark.conf.get("spark.sql.shuffle.partitions")
