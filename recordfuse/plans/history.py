@@ -1,6 +1,7 @@
 """The fused company table as it stood at each full crawl.
 
-Only changes are stored: for each crawl the distinct fused rows that appeared and those that vanished.
+Only changes are stored: for each crawl the distinct fused rows that appeared, and the content ids of those
+that vanished.
 A crawl counts once it is recorded, after its changes are complete, so a stopped run can be repeated."""
 
 from __future__ import annotations
@@ -13,12 +14,12 @@ from pyspark.sql import types as T
 
 from recordfuse.operators.multiplicity import content_id
 from recordfuse.plans import company as C
-from recordfuse.plans.store import change_log
 from recordfuse.session import path_exists, stage_scope
 
 _CHANGES = T.StructType(
     [T.StructField(c, T.StringType()) for c in C.SCALAR_COLUMNS]
     + [T.StructField("categories", T.ArrayType(T.StringType())), T.StructField("change", T.StringType()), T.StructField("crawl", T.IntegerType())]
+    + [T.StructField("row", T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())]))]
 )
 
 
@@ -54,12 +55,21 @@ class CompanyHistory:
         if last is not None and crawl <= last:
             return False
         with stage_scope(self.spark):
-            now = C.company_master_weighted(sources, opts).select(*C.MASTER_COLUMNS).distinct()
-            changes = change_log(self.at_last_crawl().withColumn(C.COUNT, F.lit(1)), now.withColumn(C.COUNT, F.lit(1)))
-            changes.drop("rows").write.mode("overwrite").parquet(os.path.join(self._changes_path, f"crawl={crawl}"))
+            now = C.company_master_weighted(sources, opts).select(*C.MASTER_COLUMNS, content_id(C.MASTER_COLUMNS).alias("row"))
+            now = now.dropDuplicates(["row"]).withColumn("change", F.lit("added"))
+            both = now.join(self._held().withColumnRenamed("row", "held"), F.col("row") == F.col("held"), "full")
+            changes = both.where(F.col("row").isNull() | F.col("held").isNull()).select(
+                *C.MASTER_COLUMNS, F.coalesce("change", F.lit("removed")).alias("change"), F.coalesce("row", "held").alias("row")
+            )
+            changes.write.mode("overwrite").option("compression", "zstd").parquet(os.path.join(self._changes_path, f"crawl={crawl}"))
             self.spark.createDataFrame([(crawl,)], "crawl int").write.mode("append").parquet(self._crawls_path)
         return True
 
+    def _held(self) -> DataFrame:
+        """The content ids (`row`) of the newest crawl's rows."""
+        newest = self._changes().groupBy("row").agg(F.max_by("change", "crawl").alias("change"))
+        return newest.where(F.col("change") == "added").select("row")
+
     def at_last_crawl(self) -> DataFrame:
         """The distinct fused rows of the newest crawl."""
         return self.history().where(F.col("valid_to").isNull()).select(*C.MASTER_COLUMNS)
@@ -67,6 +77,6 @@ class CompanyHistory:
     def history(self) -> DataFrame:
         """One row per distinct fused row and unbroken run of crawls that held it: valid_from, its first
         crawl, and valid_to, the crawl after its last one (NULL while it lasts)."""
-        changes_of_row = Window.partitionBy(content_id(C.MASTER_COLUMNS)).orderBy("crawl")
+        changes_of_row = Window.partitionBy("row").orderBy("crawl")
         runs = self._changes().withColumn("valid_to", F.lead("crawl").over(changes_of_row))
         return runs.where(F.col("change") == "added").select(*C.MASTER_COLUMNS, F.col("crawl").alias("valid_from"), "valid_to")
