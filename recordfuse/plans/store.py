@@ -54,14 +54,16 @@ def change_log(before: DataFrame, after: DataFrame, columns=C.MASTER_COLUMNS, co
     )
 
 
-def write_partitions(df: DataFrame, path: str, *partitions: str) -> None:
-    """Replace the partitions present in `df` under `path`, leaving others as they are. Rows are
-    rebalanced on the partition columns first, so each partition is written as a few files while
-    adaptive execution still splits a large one over several tasks."""
+def write_partitions(df: DataFrame, path: str, *partitions: str, spread: bool = True) -> None:
+    """Replace the partitions present in `df` under `path`, leaving others as they are. With `spread`, rows
+    are rebalanced on the partition columns first, so each partition is written as a few files while
+    adaptive execution still splits a large one over several tasks. Rows of a single partition need no
+    such move."""
     (
-        df.hint("rebalance", *partitions)
+        (df.hint("rebalance", *partitions) if spread else df)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "zstd")
         .partitionBy(*partitions)
         .parquet(path)
     )
@@ -118,9 +120,13 @@ class CompanyStore:
         return materialize(mentioned.groupBy(KEY).agg(F.max_by(BATCH, VERSION).alias(BATCH)))
 
     def _current(self, fields: list[T.StructField], *names: str, newest: DataFrame | None = None) -> DataFrame:
-        """The rows of a result table that no later batch has replaced."""
+        """The rows of a result table that no later batch has replaced. All rows of the last batch are
+        current, so only those of earlier ones are looked up."""
+        columns = [f.name for f in fields]
         rows = self._read(fields + _strings([KEY, BATCH]), *names)
-        return rows.join(self._newest() if newest is None else newest, [KEY, BATCH], "left_semi").select(*[f.name for f in fields])
+        last = F.lit(self._applied().agg(F.max_by(BATCH, VERSION)).first()[0])
+        earlier = rows.where(F.col(BATCH) != last).join(self._newest() if newest is None else newest, [KEY, BATCH], "left_semi")
+        return rows.where(F.col(BATCH) == last).select(*columns).unionByName(earlier.select(*columns))
 
     def _stored_rows(self, source: str, batch_id: str | None = None) -> DataFrame:
         """Normalised rows of the recorded batches, and of `batch_id` while it is being applied."""
@@ -131,7 +137,7 @@ class CompanyStore:
         return rows.join(batches, BATCH, "left_semi")
 
     def master_weighted(self) -> DataFrame:
-        """The stored fused table as distinct rows with copy counts."""
+        """The stored fused table with copy counts; equal rows may still occur several times."""
         return self._current(_MASTER, "master")
 
     def master(self) -> DataFrame:
@@ -202,37 +208,42 @@ class CompanyStore:
             write_partitions(rows, self._at("sources", source), "bucket", BATCH)
             stored = self._stored_rows(source, batch_id).where((F.col(BATCH) == batch_id) & (F.col("bucket") != NO_DOMAIN))
             mentioned = mentioned.unionByName(stored.select(F.col(key).alias(KEY)))
-        write_partitions(mentioned.distinct().withColumn(BATCH, F.lit(batch_id)), self._at("domains"), BATCH)
+        write_partitions(mentioned.distinct().withColumn(BATCH, F.lit(batch_id)), self._at("domains"), BATCH, spread=False)
         return self._read(_strings([KEY, BATCH]), "domains").where(F.col(BATCH) == batch_id).select(KEY)
 
     def _write_results(self, batch: C.Sources, batch_id: str, log_changes: bool, quarantine: bool, link_types: bool) -> None:
         if not path_exists(self.spark, self._at("meta", "_SUCCESS")):
             self.spark.createDataFrame([(self.buckets,)], "buckets int").write.mode("overwrite").parquet(self._at("meta"))
+        first = self._applied().isEmpty()
         domains = self._add_sources(batch, batch_id)
         buckets = [r[0] for r in domains.select(self._bucket(KEY)).distinct().collect()]  # `self.buckets` numbers at most
 
         def of_domains(rows: DataFrame, key: str) -> DataFrame:
             return rows.join(domains.select(F.col(KEY).alias(key)), key, "left_semi")
 
+        def concerned(source: str) -> DataFrame:
+            """The stored rows of the batch's domains: all that have one in a first batch. Others are picked
+            once, since several results are made from them."""
+            rows = self._stored_rows(source, batch_id).where(F.col("bucket").isin(buckets)).select(*_source_columns(source))
+            return rows if first else materialize(of_domains(rows, SOURCE_KEYS[source]))
+
         def add(rows: DataFrame, *names: str) -> None:
-            write_partitions(rows.withColumn(BATCH, F.lit(batch_id)), self._at(*names), BATCH)
+            write_partitions(rows.withColumn(BATCH, F.lit(batch_id)), self._at(*names), BATCH, spread=False)
 
-        sources = C.Sources(
-            *[
-                of_domains(self._stored_rows(s, batch_id).where(F.col("bucket").isin(buckets)), SOURCE_KEYS[s]).select(*_source_columns(s))
-                for s in SPECS
-            ]
-        )
-        linked = materialize(C.linked_rows(C.collapsed_sources(sources, self.opts), self.opts))
-        fresh = C.fused(linked, self.opts)
-        if log_changes:
-            add(change_log(of_domains(self.master_weighted(), "domain"), fresh), "changes")
+        sources = C.Sources(*[concerned(s) for s in SPECS])
+        linked = C.linked_sources(sources, self.opts)
         if link_types:
-            key = F.coalesce("d_domain", "w_root_domain", "s_domain").alias(KEY)
-            counts = linked.groupBy(key, C.link_type(linked).alias("link_type")).agg(F.sum(C.COUNT).cast("long").alias("rows"))
+            fresh = materialize(C.fused(linked.withColumn("link_type", C.link_type(linked)), self.opts, ("link_type",)))
+            counts = fresh.groupBy(F.col("domain").alias(KEY), "link_type").agg(F.sum(C.COUNT).cast("long").alias("rows"))
             add(counts, "link_types")
+            fresh = fresh.drop("link_type")
+        else:
+            fresh = C.fused(linked, self.opts)
+        add(fresh.withColumn(KEY, F.col("domain")), "master")
+        if log_changes:
+            written = self._read(_MASTER + _strings([BATCH]), "master").where(F.col(BATCH) == batch_id)
+            add(change_log(of_domains(self.master_weighted(), "domain"), written), "changes")
         if quarantine:
             for source, table in zip(SPECS, (sources.directory, sources.social, sources.website)):
                 add(CLEANED[source](table).withColumn(KEY, F.col(SOURCE_KEYS[source])), "kept", source)
             add(C.quarantined(sources, self.opts).withColumn(KEY, F.col("domain")), "quarantine")
-        add(fresh.withColumn(KEY, F.col("domain")), "master")

@@ -10,8 +10,9 @@ from pyspark.sql import types as T
 
 from recordfuse.plans import company as C
 from recordfuse.plans import reports
+from recordfuse.plans import store as store_module
 from recordfuse.plans.store import CompanyStore
-from recordfuse.session import checkpoint_dir, stage_scope
+from recordfuse.session import checkpoint_dir, materialize, stage_scope
 from recordfuse.streaming.company import run_company_stream
 from tests.helpers import multiset
 
@@ -53,6 +54,16 @@ def test_a_later_row_replaces_earlier_results_of_its_domain(spark):
     assert reopened.buckets == 8
 
 
+def test_linked_rows_are_not_stored_with_the_columns_of_all_sides(spark, tmp_path, monkeypatch):
+    stored = []
+    for module in (C, store_module):
+        monkeypatch.setattr(module, "materialize", lambda df: stored.append(set(df.columns)) or materialize(df))
+    store = CompanyStore(spark, str(tmp_path / "store"), buckets=4)
+    assert store.apply(_sources(spark, d=[{"city": "x"}], s=[{"name": "B"}]), "first", quarantine=True, link_types=True)
+    assert stored and not any({"d_text", "s_description"} <= columns for columns in stored)
+    assert multiset(store.link_type_counts().collect()) == multiset([("D+S", 1)])
+
+
 def test_a_stopped_batch_changes_nothing_until_it_is_repeated(spark, tmp_path, monkeypatch):
     store = CompanyStore(spark, str(tmp_path / "store"), buckets=4)
     store.apply(_sources(spark, d=[{"city": "x"}]), "first")
