@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from recordfuse.operators.link import link_pairs, plain_link
 from recordfuse.operators.multiplicity import expand
 from recordfuse.plans import company as C
+from recordfuse.plans import reports
 from recordfuse.session import materialize
 from tests.helpers import multiset
 
@@ -142,6 +143,26 @@ def test_texts_are_stored_for_busy_domains_only(spark, data_root, monkeypatch):
     assert 0 < len(set(stored)) < rows.where("count > 20").count() + 1
 
 
+def test_pairs_of_a_hot_domain_are_made_by_several_tasks(spark, monkeypatch):
+    def table(side, rows):
+        domain = F.when(F.col("id") < rows - 3, F.lit("hot.example")).otherwise(F.lit("rare.example"))
+        return spark.range(rows).select(F.col("id").alias(f"{side}_id"), domain.alias(f"{side}_domain"))
+
+    d, s = table("d", 60), table("s", 40)
+    monkeypatch.setattr(reports, "PAIRED_ROWS", 10)
+    monkeypatch.setattr(reports, "materialize", lambda df: df)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        pairs = reports._domain_pairs(d, s).select("d_id", "s_id", "d_domain", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert multiset((p.d_id, p.s_id) for p in pairs) == multiset(d.join(s, F.col("d_domain") == F.col("s_domain")).select("d_id", "s_id").collect())
+    assert len({p.task for p in pairs if p.d_domain == "hot.example"}) > 1
+
+
 def test_result_does_not_depend_on_partitioning(spark, data_root):
     folder = f"{data_root}/sf0.001"
     before = spark.conf.get("spark.sql.shuffle.partitions")
