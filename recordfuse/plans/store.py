@@ -3,10 +3,10 @@
 Links, the nameless-row rule and fusion only involve rows with the same normalised domain, so a
 batch of new source rows can only change the results of the domains it mentions. The store never
 rewrites anything. Applying a batch
-  1. adds the batch's normalised source rows, partitioned by a hash bucket of the domain, and the
+  1. adds the batch's normalised source rows, each file sorted by a hash bucket of the domain, and the
      list of its domains;
   2. recomputes the results of the batch's domains from all stored source rows of those domains,
-     reading only their buckets;
+     reading only the pages of the files that hold their buckets;
   3. adds these results under the batch's id;
   4. records the id with the next version number.
 Readers take each domain's rows from the newest recorded batch that mentions it. The record of step 4
@@ -107,8 +107,9 @@ class CompanyStore:
         return self.spark.read.schema(schema).parquet(path) if path_exists(self.spark, path) else self.spark.createDataFrame([], schema)
 
     def _applied(self) -> DataFrame:
-        """The recorded batches with their version numbers, one row each."""
-        return self._read([T.StructField(BATCH, T.StringType()), T.StructField(VERSION, T.LongType())], "batches")
+        """The recorded batches with their version numbers, one row each. Joins send this short list to the
+        other rows, which stay where they are."""
+        return F.broadcast(self._read([T.StructField(BATCH, T.StringType()), T.StructField(VERSION, T.LongType())], "batches"))
 
     def is_applied(self, batch_id: str) -> bool:
         return not self._applied().where(F.col(BATCH) == batch_id).isEmpty()
@@ -134,7 +135,7 @@ class CompanyStore:
         batches = self._applied().select(BATCH)
         if batch_id is not None:
             batches = batches.unionByName(self.spark.range(1).select(F.lit(batch_id).alias(BATCH)))
-        return rows.join(batches, BATCH, "left_semi")
+        return rows.join(F.broadcast(batches), BATCH, "left_semi")
 
     def master_weighted(self) -> DataFrame:
         """The stored fused table with copy counts; equal rows may still occur several times."""
@@ -205,7 +206,7 @@ class CompanyStore:
         for source, rows in normalized.items():
             key = SOURCE_KEYS[source]
             rows = rows.withColumn("bucket", self._bucket(key)).withColumn(BATCH, F.lit(batch_id))
-            write_partitions(rows, self._at("sources", source), "bucket", BATCH)
+            write_partitions(rows.sortWithinPartitions("bucket"), self._at("sources", source), BATCH, spread=False)
             stored = self._stored_rows(source, batch_id).where((F.col(BATCH) == batch_id) & (F.col("bucket") != NO_DOMAIN))
             mentioned = mentioned.unionByName(stored.select(F.col(key).alias(KEY)))
         write_partitions(mentioned.distinct().withColumn(BATCH, F.lit(batch_id)), self._at("domains"), BATCH, spread=False)

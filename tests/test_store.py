@@ -64,6 +64,20 @@ def test_linked_rows_are_not_stored_with_the_columns_of_all_sides(spark, tmp_pat
     assert multiset(store.link_type_counts().collect()) == multiset([("D+S", 1)])
 
 
+def test_source_rows_are_not_moved_to_be_stored_or_picked_by_batch(spark, tmp_path):
+    store = CompanyStore(spark, str(tmp_path / "store"), buckets=4)
+    batch = _sources(spark, d=[{"domain": f"{i}.example"} for i in range(40)])
+    batch.directory = batch.directory.coalesce(1)
+    picked = store._stored_rows("directory", "first")  # no batch is recorded yet
+    assert store.apply(batch, "first", link_types=True)
+    for rows in (picked, store._stored_rows("directory")):
+        assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+    files = [os.path.join(folder, f) for folder, _, names in os.walk(tmp_path / "store" / "sources" / "directory") for f in names if f.endswith(".parquet")]
+    assert len(files) == 1
+    buckets = [r[0] for r in spark.read.parquet(files[0]).select("bucket").collect()]
+    assert len(buckets) == 40 and len(set(buckets)) > 1 and buckets == sorted(buckets)
+
+
 def test_a_stopped_batch_changes_nothing_until_it_is_repeated(spark, tmp_path, monkeypatch):
     store = CompanyStore(spark, str(tmp_path / "store"), buckets=4)
     store.apply(_sources(spark, d=[{"city": "x"}]), "first")
