@@ -233,16 +233,13 @@ class CompanyStore:
 
         sources = C.Sources(*[concerned(s) for s in SPECS])
         linked = C.linked_sources(sources, self.opts)
-        if link_types:
-            fresh = materialize(C.fused(linked.withColumn("link_type", C.link_type(linked)), self.opts, ("link_type",)))
-            counts = fresh.groupBy(F.col("domain").alias(KEY), "link_type").agg(F.sum(C.COUNT).cast("long").alias("rows"))
-            add(counts, "link_types")
-            fresh = fresh.drop("link_type")
-        else:
-            fresh = C.fused(linked, self.opts)
+        extra = ("link_type",) if link_types else ()  # stored with the rows, so that they are counted without a copy
+        fresh = C.fused(linked.withColumn("link_type", C.link_type(linked)), self.opts, extra)
         add(fresh.withColumn(KEY, F.col("domain")), "master")
+        written = self._read(_MASTER + _strings([*extra, KEY, BATCH]), "master").where(F.col(BATCH) == batch_id)
+        if link_types:
+            add(written.groupBy(KEY, "link_type").agg(F.sum(C.COUNT).cast("long").alias("rows")), "link_types")
         if log_changes:
-            written = self._read(_MASTER + _strings([BATCH]), "master").where(F.col(BATCH) == batch_id)
             add(change_log(of_domains(self.master_weighted(), "domain"), written), "changes")
         if quarantine:
             for source, table in zip(SPECS, (sources.directory, sources.social, sources.website)):
