@@ -16,6 +16,9 @@ COLUMNS = ("city", "country_code", "country_name", "region_code", "region_name",
 SOURCES = ("directory", "social")
 #: Per cent of the rows that may break a dependency.
 BREAKING = 1
+#: Most sets determine nothing, which one of so many parts of their values already proves.
+PARTS = 8
+Candidate = tuple[tuple[str, ...], str]  # a set of columns and the one that it may determine
 _KEYS = ["source", "determinants", "determined", "given"]
 _RULE = "source string, determinants string, determined string, rows long, breaking_rows long"
 
@@ -29,20 +32,46 @@ def _places(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(rows.groupBy("source", *COLUMNS).agg(F.count(F.lit(1)).alias(COUNT)))
 
 
-def _candidate(names: tuple[str, ...], column: str) -> Column:
+def _present(names: tuple[str, ...], column: str) -> Column:
+    return F.least(*[F.col(c).isNotNull() for c in (*names, column)])
+
+
+def _candidate(names: tuple[str, ...], column: str, parts: int) -> Column:
     """One possible dependency for a place: the values of the set and the one they may determine; NULL if any of
-    them is."""
+    them is, or if the set's values aren't in the first of `parts` parts."""
     found = F.struct(F.lit(",".join(names)).alias("determinants"), F.lit(column).alias("determined"), F.array(*names).alias("given"), F.col(column).alias("value"))
-    return F.when(F.least(*[F.col(c).isNotNull() for c in (*names, column)]), found)
+    return F.when(_present(names, column) & (F.pmod(F.xxhash64(*names), F.lit(parts)) == 0), found)
 
 
-def _value_counts(places: DataFrame, candidates: list[tuple[tuple[str, ...], str]]) -> DataFrame:
-    """For every candidate (set, column) and values of the set: the rows with each value of the column."""
-    every = F.array(*[_candidate(names, column) for names, column in candidates])
+def _value_counts(places: DataFrame, candidates: list[Candidate], parts: int = 1) -> DataFrame:
+    """For every candidate and values of the set: the rows with each value of the column."""
+    every = F.array(*[_candidate(names, column, parts) for names, column in candidates])
     found = places.select("source", COUNT, F.explode(every).alias("c")).where("c IS NOT NULL").select("source", COUNT, "c.*")
     return found.groupBy(*_KEYS, "value").agg(F.sum(COUNT).alias("n"))
 
 
+def _judged(places: DataFrame, candidates: list[Candidate], parts: int = 1) -> DataFrame:
+    """(source, determinants, determined, rows, breaking_rows) of every candidate, over the first part of the sets' values."""
+    given = _value_counts(places, candidates, parts).groupBy(*_KEYS).agg(F.sum("n").alias("rows"), F.max("n").alias("kept"))
+    breaking = F.sum("rows") - F.sum("kept")
+    return given.groupBy(*_KEYS[:3]).agg(F.sum("rows").alias("rows"), breaking.alias("breaking_rows"))
+
+
+def _undecided(places: DataFrame, candidates: list[Candidate]) -> list[Candidate]:
+    """The candidates that may hold in some source. Rows that break one in a part of the values break it in the whole,
+    so one with too many of them there is out for certain."""
+    counts = [F.sum(F.when(_present(*c), F.col(COUNT))).alias(str(i)) for i, c in enumerate(candidates)]
+    rows = {r.source: r for r in places.groupBy("source").agg(*counts).collect()}
+    breaking = {tuple(r[:3]): r.breaking_rows for r in _judged(places, candidates, PARTS).collect()}
+
+    def may_hold(source: str, i: int) -> bool:
+        names, column = candidates[i]
+        total = rows[source][str(i)] or 0
+        return total > 0 and 100 * breaking.get((source, ",".join(names), column), 0) <= BREAKING * total
+
+    return [c for i, c in enumerate(candidates) if any(may_hold(source, i) for source in rows)]
+
+
 def _dependencies(places: DataFrame) -> list[tuple[str, str, str, int, int]]:
     """(source, determinants, determined, rows, breaking_rows) of each dependency.
 
@@ -59,10 +88,10 @@ def _dependencies(places: DataFrame) -> list[tuple[str, str, str, int, int]]:
         tried = [c for c in possible if not all(known(source, *c) for source in SOURCES)]
         if not tried:
             break
-        given = _value_counts(places, tried).groupBy(*_KEYS).agg(F.sum("n").alias("rows"), F.max("n").alias("kept"))
-        breaking = F.sum("rows") - F.sum("kept")
-        every = given.groupBy(*_KEYS[:3]).agg(F.sum("rows").alias("rows"), breaking.alias("breaking_rows"))
-        found = every.where(100 * F.col("breaking_rows") <= BREAKING * F.col("rows")).collect()
+        left = _undecided(places, tried)
+        if not left:
+            continue
+        found = _judged(places, left).where(100 * F.col("breaking_rows") <= BREAKING * F.col("rows")).collect()
         holds += [tuple(r) for r in found if not known(r.source, tuple(r.determinants.split(",")), r.determined)]
     return holds
 

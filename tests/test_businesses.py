@@ -137,3 +137,17 @@ def test_dependencies(spark, folder):
     for row in places.dependency_breaking_rows(spark, folder).collect():
         found[tuple(row[:3])] += row.rows
     assert found == +breaking
+
+
+def test_only_dependencies_that_may_hold_are_judged_over_all_values(spark, monkeypatch):
+    rows = [("directory", f"city {i // 2}", None, None, None, None, f"zip {i}", 1) for i in range(400)]
+    table = spark.createDataFrame(rows, "source string, " + ", ".join(f"{c} string" for c in places.COLUMNS) + f", {places.COUNT} long")
+    judged, value_counts = [], places._value_counts
+
+    def counted(table, candidates, parts=1):
+        judged.extend(candidates if parts == 1 else [])
+        return value_counts(table, candidates, parts)
+
+    monkeypatch.setattr(places, "_value_counts", counted)
+    assert places._dependencies(table) == [("directory", "zip_code", "city", 400, 0)]
+    assert judged == [(("zip_code",), "city")]
