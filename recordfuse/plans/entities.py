@@ -9,12 +9,14 @@ domain, not one per pair.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordfuse.functions.arrays import split_values
 from recordfuse.functions.text import digits_only
-from recordfuse.operators.graph import connected_components
+from recordfuse.operators.graph import component_labels, connected_components
 from recordfuse.plans import company as C
 from recordfuse.session import materialize
 
@@ -63,13 +65,17 @@ def _records(c: C.Collapsed) -> DataFrame:
     )
 
 
+def _link_edges(c: C.Collapsed) -> DataFrame:
+    """(src, dst) for every two records that the company rules link."""
+    linked = F.coalesce(C.record_key("s"), C.record_key("w"))
+    return C.source_pairs(c).select(C.record_key("d").alias("src"), linked.alias("dst"))
+
+
 def record_clusters(c: C.Collapsed) -> DataFrame:
     """(record, cluster, cluster_records) for every distinct cleaned record: records joined
     by any link of the company rules fall in one cluster, transitively."""
-    linked = F.coalesce(C.record_key("s"), C.record_key("w"))
-    edges = C.source_pairs(c).select(C.record_key("d").alias("src"), linked.alias("dst"))
     nodes = _records(c).select(F.col("record").alias("node"))
-    comp = connected_components(nodes, edges)
+    comp = connected_components(nodes, _link_edges(c))
     return comp.select(F.col("node").alias("record"), F.col("component").alias("cluster"), F.col("size").alias("cluster_records"))
 
 
@@ -84,45 +90,76 @@ def entity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _linked_records(c: C.Collapsed) -> DataFrame:
+    """(record, cluster) of the records that link to another one; all others are clusters of their own."""
+    return component_labels(_link_edges(c)).select(F.col("node").alias("record"), F.col("component").alias("cluster"))
+
+
+def _own_candidates(side: str) -> dict[str, list[tuple[int, str]]]:
+    """The columns of one side that a fused field may be taken from, with their priorities, best first."""
+    return {field: [(rank, c) for rank, c in enumerate(candidates) if c.startswith(f"{side}_")] for field, candidates in C.FUSED_FIELDS}
+
+
+def _lone_bests(rows: DataFrame, side: str) -> DataFrame:
+    """The best records of clusters of one record: its own values, without a vote."""
+    values = [
+        (F.coalesce(*[F.col(c) for _, c in own]) if own else F.lit(None).cast("string")).alias(field)
+        for field, own in _own_candidates(side).items()
+    ]
+    categories = F.array_sort(F.array_distinct("own_categories"))
+    return rows.select(
+        F.col("record").alias("cluster_id"), *values,
+        F.when(F.size(categories) > 0, categories).alias("categories"), F.lit(1).cast("long").alias("records"),
+    )
+
+
+def _candidate_values(rows: DataFrame, side: str) -> DataFrame:
+    """(cluster, w, field, rank, value) of every value that a record brings into its cluster."""
+    found = F.array(*[
+        F.struct(F.lit(field).alias("field"), F.lit(rank).alias("rank"), F.col(c).alias("value"))
+        for field, own in _own_candidates(side).items() for rank, c in own
+    ])
+    values = rows.select("cluster", F.col(f"{side}_n").alias("w"), F.explode(found).alias("c"))
+    return values.select("cluster", "w", "c.*").where(F.col("value").isNotNull())
+
+
+def _voted_bests(values: DataFrame, categories: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The best records of clusters of several records."""
+    scored = values.groupBy("cluster", "field", "value").agg(F.min("rank").alias("rank"), F.sum("w").alias("w"))
+    # The best priority, then the most rows, then the smallest value.
+    order = F.struct("rank", (-F.col("w")).alias("w"), "value")
+    fields = [f for f, _ in C.FUSED_FIELDS]
+    wide = scored.groupBy("cluster").agg(*[F.min(F.when(F.col("field") == f, order)).getField("value").alias(f) for f in fields])
+    lists = categories.groupBy("cluster").agg(F.array_sort(F.collect_set("category")).alias("categories"))
+    sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("records"))
+    out = sizes.join(wide, "cluster", "left").join(lists, "cluster", "left")
+    return out.select(F.col("cluster").alias("cluster_id"), *fields, "categories", "records")
+
+
 def golden_records(spark: SparkSession, folder: str) -> DataFrame:
     """One best record per business cluster. Each field takes, among all records of the
     cluster, the value from the highest-priority candidate column of the fused table's
     survivorship rules; ties go to the value carried by more source rows, then the smallest
-    value. categories is the sorted set of all categories in the cluster."""
+    value. categories is the sorted set of all categories in the cluster.
+
+    Most records link to nothing. Their values are taken as they are; only those of linked records are
+    moved to be compared with each other."""
     c = C.collapsed_sources(C.Sources.from_folder(spark, folder))
-    clusters = materialize(record_clusters(c))
+    clusters = _linked_records(c)
     sides = {
-        "d": (c.directory, "d_n"),
-        "s": (c.social, "s_n"),
-        "w": (c.website, "w_n"),
+        "d": (c.directory, F.array("d_category")),
+        "s": (c.social, split_values(F.col("s_categories"), "|")),
+        "w": (c.website, F.array("w_s_category")),
     }
-    values = None
-    cats = None
-    for side, (table, n_col) in sides.items():
-        t = table.withColumn("record", C.record_key(side)).join(clusters, "record")
-        cands = []
-        for field, candidates in C.FUSED_FIELDS:
-            for rank, cand in enumerate(candidates):
-                if cand.startswith(side + "_"):
-                    cands.append(F.struct(F.lit(field).alias("field"), F.lit(rank).alias("rank"), F.col(cand).alias("value")))
-        v = t.select("cluster", F.col(n_col).alias("w"), F.explode(F.array(*cands)).alias("c")).select(
-            "cluster", "w", "c.field", "c.rank", "c.value"
-        ).where(F.col("value").isNotNull())
-        values = v if values is None else values.unionByName(v)
-        if side == "s":
-            cat = t.select("cluster", F.explode(split_values(F.col("s_categories"), "|")).alias("category"))
-        elif side == "d":
-            cat = t.select("cluster", F.col("d_category").alias("category"))
-        else:
-            cat = t.select("cluster", F.col("w_s_category").alias("category"))
-        cat = cat.where(F.col("category").isNotNull() & (F.trim("category") != "")).select("cluster", F.trim("category").alias("category"))
-        cats = cat if cats is None else cats.unionByName(cat)
-    scored = values.groupBy("cluster", "field", "value").agg(F.min("rank").alias("rank"), F.sum("w").alias("w"))
-    # The best priority, then the most rows, then the smallest value.
-    best = scored.groupBy("cluster", "field").agg(F.min(F.struct("rank", (-F.col("w")).alias("w"), "value")).getField("value").alias("value"))
-    fields = [f for f, _ in C.FUSED_FIELDS]
-    wide = best.groupBy("cluster").pivot("field", fields).agg(F.first("value"))
-    cat_lists = cats.groupBy("cluster").agg(F.array_sort(F.collect_set("category")).alias("categories"))
-    sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("records"))
-    out = sizes.join(wide, "cluster", "left").join(cat_lists, "cluster", "left")
-    return out.select(F.col("cluster").alias("cluster_id"), *fields, "categories", F.col("records").cast("long"))
+    lone, values, categories = [], [], []
+    for side, (table, listed) in sides.items():
+        used = [column for own in _own_candidates(side).values() for _, column in own]
+        present = F.filter(F.transform(listed, lambda v: F.trim(v)), lambda v: v.isNotNull() & (v != ""))
+        own = table.select(C.record_key(side).alias("record"), f"{side}_n", *used, present.alias("own_categories"))
+        rows = materialize(own.join(clusters, "record", "left"))  # read by both ways below
+        linked = rows.where(F.col("cluster").isNotNull())
+        lone.append(_lone_bests(rows.where(F.col("cluster").isNull()), side))
+        values.append(_candidate_values(linked, side))
+        categories.append(linked.select("cluster", F.explode("own_categories").alias("category")))
+    voted = _voted_bests(reduce(DataFrame.unionByName, values), reduce(DataFrame.unionByName, categories), clusters)
+    return reduce(DataFrame.unionByName, lone, voted)
